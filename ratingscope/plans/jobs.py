@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import round_doubles
 from ..functions.metrics import mae, rmse
-from ..operators import bias_model, bootstrap, cleaning, evaluation, splitting
+from ..operators import (alternating, bias_model, bootstrap, catalogue, cleaning, evaluation, factorization,
+                         profiling, ranking, recommend, splitting)
+from ..sources import dat
+from ..sources.tables import read_table_stream
+from ..streaming import feed, refresh
 from .workspace import Workspace
 
 
@@ -269,3 +273,389 @@ def snapshot_to_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     if lam is not None:
         model_terms_table(ws, "model_tuned", bias_model.fit(train_table(ws), lam))
     return leaderboard(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- profiling
+
+def enriched_table(ws: Workspace) -> DataFrame:
+    return catalogue.enrich_ratings(clean_ratings_table(ws), ws.source("movies"))
+
+
+def enrich_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings with title and genres; unlisted movies kept."""
+    return _out(enriched_table(_ws(spark, tables_dir)))
+
+
+def distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (movie, title) pairs among rated movies."""
+    return profiling.distinct_titles(enriched_table(_ws(spark, tables_dir)))
+
+
+def time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last rating dates and the seconds between them."""
+    return profiling.time_span(clean_ratings_table(_ws(spark, tables_dir)))
+
+
+def ratings_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings per UTC year."""
+    return profiling.ratings_per_year(clean_ratings_table(_ws(spark, tables_dir)))
+
+
+def yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, mean, half-star share, users and movies per UTC year."""
+    return _out(profiling.yearly_rating_stats(clean_ratings_table(_ws(spark, tables_dir))))
+
+
+def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings per rating value, with log10 of the count."""
+    return _out(profiling.rating_distribution(clean_ratings_table(_ws(spark, tables_dir))))
+
+
+def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct movies and users among current ratings."""
+    return profiling.distinct_counts(clean_ratings_table(_ws(spark, tables_dir)))
+
+
+def movie_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings per movie."""
+    return profiling.movie_activity(clean_ratings_table(_ws(spark, tables_dir)))
+
+
+def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings per user."""
+    return profiling.user_activity(clean_ratings_table(_ws(spark, tables_dir)))
+
+
+def sparse_movie_share(spark: SparkSession, tables_dir: str, below: int = 10) -> DataFrame:
+    """Percent of rated movies with fewer than ``below`` ratings."""
+    return _out(profiling.sparse_movie_share(clean_ratings_table(_ws(spark, tables_dir)), below))
+
+
+def sparse_user_share(spark: SparkSession, tables_dir: str, below: int = 20) -> DataFrame:
+    """Percent of users with fewer than ``below`` ratings, two decimals."""
+    return _out(profiling.sparse_user_share(clean_ratings_table(_ws(spark, tables_dir)), below))
+
+
+def user_mean_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 1) -> DataFrame:
+    """Mean rating per user with at least ``min_ratings`` ratings."""
+    return _out(profiling.user_mean_rating(clean_ratings_table(_ws(spark, tables_dir)), min_ratings))
+
+
+def movie_activity_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
+    """Movies by log10 rating count."""
+    activity = profiling.movie_activity(clean_ratings_table(_ws(spark, tables_dir)))
+    return _out(profiling.histogram(activity, "n", bins, log10=True))
+
+
+def user_activity_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
+    """Users by log10 rating count."""
+    activity = profiling.user_activity(clean_ratings_table(_ws(spark, tables_dir)))
+    return _out(profiling.histogram(activity, "n", bins, log10=True))
+
+
+def movie_effect_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Unregularized movie effects in equal-width bins."""
+    effects = bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), 0.0)
+    return _out(profiling.histogram(effects, "b_i", bins))
+
+
+def user_mean_histogram(spark: SparkSession, tables_dir: str, bins: int = 30, min_users: int = 100) -> DataFrame:
+    """Users' mean training ratings in equal-width bins, if enough users qualify."""
+    means = profiling.require_min_rows(profiling.user_mean_rating(train_table(_ws(spark, tables_dir)), 1), min_users)
+    return _out(profiling.histogram(means, "mean_rating", bins))
+
+
+def snapshot_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of headline figures on the training ratings."""
+    ws = _ws(spark, tables_dir)
+    train = train_table(ws)
+    genres = (train.select("movie_id").distinct().join(ws.source("movies"), "movie_id")
+              .agg(F.count_distinct("genres").alias("n_genres")))
+    base = train.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"),
+                     F.count_distinct("movie_id").alias("n_movies"), F.min("ts").alias("lo"),
+                     F.max("ts").alias("hi"), F.avg("rating").alias("mean_rating"))
+    movies_pct = profiling.sparse_movie_share(train, 10).select(F.col("pct").alias("pct_sparse_movies"))
+    users_pct = profiling.sparse_user_share(train, 20).select(F.col("pct").alias("pct_sparse_users"))
+    from ..functions.columns import date_of_epoch_seconds
+    row = base.crossJoin(genres).crossJoin(movies_pct).crossJoin(users_pct)
+    return _out(row.select("n_rows", "n_users", "n_movies", "n_genres",
+                           date_of_epoch_seconds("lo").alias("first_date"), date_of_epoch_seconds("hi").alias("last_date"),
+                           "mean_rating", "pct_sparse_movies", "pct_sparse_users"))
+
+
+def presence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sampled users rated which sampled movies."""
+    return ranking.presence_matrix(clean_ratings_table(_ws(spark, tables_dir)))
+
+
+def sample_users(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 1) -> DataFrame:
+    """A reproducible uniform sample of distinct users."""
+    return splitting.sample_keys(clean_ratings_table(_ws(spark, tables_dir)), "user_id", k, seed)
+
+
+def preview_latest(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most recent current ratings."""
+    return _out(ranking.preview_latest(clean_ratings_table(_ws(spark, tables_dir)), k))
+
+
+def top_genres(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Most-rated whole genre strings."""
+    return catalogue.top_genres(enriched_table(_ws(spark, tables_dir)), k)
+
+
+def top_title_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Busiest (day, title) pairs."""
+    return catalogue.top_title_days(enriched_table(_ws(spark, tables_dir)), k)
+
+
+def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings count and mean per single genre."""
+    ws = _ws(spark, tables_dir)
+    return _out(catalogue.genre_rating_stats(clean_ratings_table(ws), ws.source("movies")))
+
+
+def title_year_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue titles split into name and release year."""
+    return catalogue.title_year_parse(_ws(spark, tables_dir).source("movies"))
+
+
+# ---------------------------------------------------------------- rankings
+
+def _train_titles(ws: Workspace) -> DataFrame:
+    return ws.source("movies").select("movie_id", "title")
+
+
+def best_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Movies with the highest unregularized effect."""
+    ws = _ws(spark, tables_dir)
+    effects = bias_model.regularized_movie_effects(train_table(ws), 0.0)
+    return _out(ranking.extreme_movies(effects, _train_titles(ws), k, best=True))
+
+
+def worst_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Movies with the lowest unregularized effect."""
+    ws = _ws(spark, tables_dir)
+    effects = bias_model.regularized_movie_effects(train_table(ws), 0.0)
+    return _out(ranking.extreme_movies(effects, _train_titles(ws), k, best=False))
+
+
+def best_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Training counts of the movies with the highest effect."""
+    ws = _ws(spark, tables_dir)
+    train = train_table(ws)
+    effects = bias_model.regularized_movie_effects(train, 0.0)
+    return _out(ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=True))
+
+
+def worst_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Training counts of the movies with the lowest effect."""
+    ws = _ws(spark, tables_dir)
+    train = train_table(ws)
+    effects = bias_model.regularized_movie_effects(train, 0.0)
+    return _out(ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=False))
+
+
+def _tuned_predictions(ws: Workspace) -> DataFrame:
+    lam = tuned_lambda(ws)
+    model = bias_model.fit(train_table(ws), 0.0 if lam is None else lam)
+    return bias_model.predict(model, validation_table(ws))
+
+
+def best_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Validation rows with the highest tuned prediction."""
+    ws = _ws(spark, tables_dir)
+    return _out(ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=True))
+
+
+def worst_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Validation rows with the lowest tuned prediction."""
+    ws = _ws(spark, tables_dir)
+    return _out(ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=False))
+
+
+# ---------------------------------------------------------------- archive lines
+
+def parsed_rating_lines_table(ws: Workspace) -> DataFrame:
+    return ws.table("parsed_rating_lines",
+                    lambda: dat.parse_rating_lines(ws.source("dat_lines"))
+                    .withColumn("status", F.when(F.col("reason").isNull(), "good").otherwise("bad")),
+                    partition_by=["status"])
+
+
+def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed ratings from raw ratings.dat lines; writes typed and quarantine tables."""
+    ws = _ws(spark, tables_dir)
+    parsed_rating_lines_table(ws)
+    return _out(dat.good_rating_lines(ws.part("parsed_rating_lines", "status", "good")))
+
+
+def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ratings.dat lines that cannot become a rating, with the first reason."""
+    ws = _ws(spark, tables_dir)
+    parsed_rating_lines_table(ws)
+    return dat.bad_rating_lines(ws.part("parsed_rating_lines", "status", "bad"))
+
+
+def parsed_movie_lines_table(ws: Workspace) -> DataFrame:
+    return ws.table("parsed_movie_lines", lambda: dat.parse_movie_lines(ws.source("dat_lines")),
+                    partition_by=["id_ok"])
+
+
+def ingest_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows from raw movies.dat lines; writes parsed lines and sets bad ids aside."""
+    ws = _ws(spark, tables_dir)
+    parsed = parsed_movie_lines_table(ws)
+    return parsed.filter(F.col("id_ok")).select("line_id", "movie_id", "title", "genres")
+
+
+def catalogue_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue with parsed movies.dat lines upserted; writes the merged catalogue."""
+    ws = _ws(spark, tables_dir)
+    lines = ingest_movie_lines(spark, tables_dir)
+    return ws.table("merged_catalogue", lambda: catalogue.catalogue_merge(ws.source("movies"), lines))
+
+
+def pattern_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rating fields that do not start with a digit."""
+    return dat.pattern_check(_ws(spark, tables_dir).source("dat_lines"))
+
+
+# ---------------------------------------------------------------- live feed
+
+def landed_feed_table(ws: Workspace) -> DataFrame:
+    """The feed, read as a stream and landed once per run."""
+    path = ws.path("feed_landed")
+    if not ws.has("feed_landed"):
+        query = feed.land_feed(read_table_stream(ws.spark, ws.tables_dir, "rating_feed"), path,
+                               ws.path("_checkpoints/feed_landed"))
+        feed.run_to_end(query)
+        ws.mark("feed_landed", path, feed.FEED_COLUMNS)
+    return feed.read_landed(ws.spark, path)
+
+
+def dedup_feed_table(ws: Workspace) -> DataFrame:
+    return ws.table("feed_events", lambda: feed.dedup_events(landed_feed_table(ws)))
+
+
+def feed_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per feed event, the earliest copy."""
+    return _out(dedup_feed_table(_ws(spark, tables_dir)))
+
+
+def feed_quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed events that cannot be applied; writes the quarantine table."""
+    ws = _ws(spark, tables_dir)
+    return ws.table("feed_quarantine", lambda: feed.quarantine_events(dedup_feed_table(ws)))
+
+
+def feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed events per UTC hour of event time, by operation."""
+    return feed.hourly_counts(dedup_feed_table(_ws(spark, tables_dir)))
+
+
+def feed_late_events(spark: SparkSession, tables_dir: str, limit_seconds: float = 600.0) -> DataFrame:
+    """Feed events that arrived more than ten minutes late."""
+    return _out(feed.late_events(dedup_feed_table(_ws(spark, tables_dir)), limit_seconds))
+
+
+def trending_movies_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per day, the movies with the most valid upserts."""
+    return feed.trending_daily(dedup_feed_table(_ws(spark, tables_dir)), k)
+
+
+def after_feed_table(ws: Workspace) -> DataFrame:
+    return ws.table("ratings_after_feed", lambda: feed.apply_changes(
+        clean_ratings_table(ws), feed.latest_changes(dedup_feed_table(ws))))
+
+
+def feed_upsert_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings with the feed's upserts and deletes applied; writes the table."""
+    ws = _ws(spark, tables_dir)
+    feed_quarantine_events(spark, tables_dir)
+    return _out(after_feed_table(ws))
+
+
+def refreshed_model(ws: Workspace, lam: float = 3.0) -> bias_model.BiasModel:
+    """The model kept current by the refresh stream over the feed."""
+    root = ws.path(f"model_refresh_{lam:g}")
+    if not ws.has(root):
+        query = refresh.start_model_refresh(read_table_stream(ws.spark, ws.tables_dir, "rating_feed"),
+                                            clean_ratings_table(ws), root, ws.path(f"_checkpoints/refresh_{lam:g}"), lam)
+        feed.run_to_end(query)
+        ws.mark(root, root, [])
+    model = refresh.latest_model(ws.spark, root, lam)
+    return model if model is not None else bias_model.fit(clean_ratings_table(ws), lam)
+
+
+def incremental_effects_refresh(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
+    """The bias model after the whole feed, kept current batch by batch."""
+    return _out(refreshed_model(_ws(spark, tables_dir), lam).terms())
+
+
+def score_requests_batch(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
+    """Every scoring request scored by the model after the feed; writes the scores."""
+    ws = _ws(spark, tables_dir)
+    model = refreshed_model(ws, lam)
+    from ..operators.scoring import score_requests
+    return _out(ws.table("scored_requests", lambda: score_requests(ws.source("score_requests"), model)))
+
+
+def approx_top_movies_feed(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The most active movies of the feed, every copy counted."""
+    return feed.approx_top_movies(landed_feed_table(_ws(spark, tables_dir)), k)
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active users per day of the feed."""
+    return feed.approx_daily_active_users(landed_feed_table(_ws(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- further models
+
+def recommend_top_movies(spark: SparkSession, tables_dir: str, lam: float = 3.0, k: int = 10) -> DataFrame:
+    """Per user, the top unrated movies under the model fitted on all current ratings."""
+    ws = _ws(spark, tables_dir)
+    current = clean_ratings_table(ws)
+    model = bias_model.fit(current, lam)
+    return _out(ws.table(f"recommendations_{k}", lambda: recommend.recommend_top_movies(model, current, k)))
+
+
+def approx_movie_median_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 20) -> DataFrame:
+    """Approximate median rating of movies with enough ratings."""
+    current = clean_ratings_table(_ws(spark, tables_dir))
+    return (current.groupBy("movie_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("rating", 0.5, 10000).alias("median_approx"))
+            .filter(F.col("n") >= min_ratings))
+
+
+def alternating_bias_fit(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
+    """Movie and user effects fitted jointly by alternating updates."""
+    mu, b_i, b_u, _ = alternating.alternating_bias_fit(train_table(_ws(spark, tables_dir)), lam)
+    return _out(bias_model.BiasModel(mu, lam, b_i, b_u).terms().filter(F.col("kind") != "mean"))
+
+
+def matrix_factorization(spark: SparkSession, tables_dir: str, rank: int = 10, reg: float = 0.1) -> DataFrame:
+    """Validation predicted by the tuned bias model plus rank-``rank`` factors; writes the factor tables."""
+    ws = _ws(spark, tables_dir)
+    train = train_table(ws)
+    lam = tuned_lambda(ws)
+    bias = bias_model.fit(train, 0.0 if lam is None else lam)
+    model = factorization.fit_factors(train, bias, rank=rank, reg=reg)
+    ws.table(f"factors_r{rank}/users", model.user_factors)
+    ws.table(f"factors_r{rank}/movies", model.movie_factors)
+    return _out(factorization.predict_factors(model, validation_table(ws).select("user_id", "movie_id", "rating")))
+
+
+def lambda_tuning_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune lambda on a split of training only, then test once on validation."""
+    ws = _ws(spark, tables_dir)
+    train = train_table(ws)
+    inner = ws.table("inner_split", lambda: splitting.warm_split(train, seed=2), partition_by=["split"])
+    inner_train = ws.part("inner_split", "split", "train").drop("split")
+    inner_val = ws.part("inner_split", "split", "validation").drop("split")
+    del inner
+    best = evaluation.best_lambda(evaluation.lambda_sweep(inner_train, inner_val)).first()
+    if best is None:
+        return spark.createDataFrame([], "lam double, tune_rmse double, rmse double")
+    final = evaluation.evaluate_lambda(train, validation_table(ws), best["lam"])
+    return _out(final.select("lam", F.lit(best["rmse"]).cast("double").alias("tune_rmse"), "rmse"))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_folder
+from ..session import run_folder, ship_package
 from ..sources.tables import read_table
 
 
@@ -36,6 +36,7 @@ class Workspace:
         key_dir = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
         key = (run_folder(spark), key_dir)
         if key not in cls._open:
+            ship_package(spark)
             cls._open[key] = cls(spark, key_dir)
         return cls._open[key]
 
@@ -61,6 +62,10 @@ class Workspace:
         path, columns = self._written[name]
         return self.spark.read.parquet(path).select(*columns)
 
+    def mark(self, name: str, path: str, columns: list[str]) -> None:
+        """Record a table written by other means (a stream) under ``name``."""
+        self._written[name] = (path, columns)
+
     def part(self, name: str, column: str, value: str) -> DataFrame:
         """The rows of a published table with one value in its partition column."""
         path, columns = self._written[name]

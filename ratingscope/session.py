@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,27 @@ def run_folder(spark: SparkSession) -> str:
         os.makedirs(folder, exist_ok=True)
     spark.conf.set(key, folder)
     return folder
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Python steps (``mapInPandas``, ``applyInPandas``) refer to functions of
+    this package, which each worker must import.  The package is zipped once
+    per application into the run folder and added with ``addPyFile``, as
+    ``spark-submit --py-files`` would.
+    """
+    key = "ratingscope.package.shipped"
+    if spark.conf.get(key, None) == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{run_folder(spark)}/ratingscope-package.zip"
+    if "://" not in target:
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for here, _dirs, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(here, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        spark.sparkContext.addPyFile(target)
+    spark.conf.set(key, "true")
