@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The rating scale: half stars from 0.5 to 5.
 RATING_LEVELS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
@@ -72,11 +71,3 @@ def epoch_seconds_of_timestamp(c: str | Column) -> Column:
 def tie_safe(c: str | Column, digits: int = 9) -> Column:
     """A score rounded for ordering, so summation noise does not decide ties."""
     return F.round(col(c), digits)
-
-
-def round_doubles(df: DataFrame, digits: int = 6) -> DataFrame:
-    """Round every double column, for publishing results that compare across engines."""
-    return df.select(*[
-        F.round(F.col(f.name), digits).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-        for f in df.schema.fields
-    ])

@@ -1,45 +1,97 @@
-"""Joint fit of regularized movie and user effects by alternating updates.
+"""Joint fit of regularized movie and user effects.
 
 With ``mu`` fixed, the effects minimise ``sum (rating - mu - b_i - b_u)^2 +
-lam (sum b_i^2 + sum b_u^2)``.  Each round solves exactly for all movie
-effects given the user effects, then for all user effects given the movie
-effects: two grouped aggregates over the training rows.  The one-pass
-sequential fit is the starting point.  Each round's effects are written to
-the checkpoint directory, which cuts the lineage and survives executor loss;
-the round stops when no effect moves by more than ``tol``.
+lam (sum b_i^2 + sum b_u^2)``.  The minimiser solves the normal equations
+``Q x = s`` with
+
+* ``(Q x)_i = (n_i + lam) b_i + sum of b_u over the movie's rows``,
+* ``(Q x)_u = (n_u + lam) b_u + sum of b_i over the user's rows``,
+* ``s_i``, ``s_u`` the sums of ``rating - mu`` over the movie's or user's rows.
+
+Alternating updates (solve all movies given users, then all users given
+movies) converge to it, but slowly when a few movies or users hold much of the
+data.  Here the same system is solved by conjugate gradients preconditioned
+with the diagonal ``n + lam``: the preconditioned residual ``z`` is exactly
+the change one simultaneous alternating update would make, so the fit stops
+when no such update would move any effect by more than ``tol``.
+
+Movie and user terms live in one state table ``kind, id, n, x, res, p``.  Each
+step costs one pass over the ratings (two keyed joins and two grouped sums)
+and two scalar aggregates; the state is checkpointed to the shared checkpoint
+folder after every step, which keeps each step's plan one step deep and
+survives the loss of executors.  The one-pass sequential fit is the start.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bias_model import check_lambda, fit
 
 
+def _apply_q(rows: DataFrame, state: DataFrame, col: str, lam: float) -> DataFrame:
+    """``state`` plus ``q = (Q v)`` for the vector in column ``col``."""
+    v_users = state.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col(col).alias("_v"))
+    v_movies = state.filter(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.col(col).alias("_v"))
+    to_movies = (rows.join(v_users, "user_id").groupBy("movie_id").agg(F.sum("_v").alias("_cross"))
+                 .select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "_cross"))
+    to_users = (rows.join(v_movies, "movie_id").groupBy("user_id").agg(F.sum("_v").alias("_cross"))
+                .select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "_cross"))
+    cross = to_movies.unionByName(to_users)
+    q = (F.col("n") + F.lit(lam)) * F.col(col) + F.coalesce(F.col("_cross"), F.lit(0.0))
+    return state.join(cross, ["kind", "id"], "left").withColumn("q", q).drop("_cross")
+
+
+def _scalars(state: DataFrame, exprs: dict) -> dict:
+    row = state.agg(*[e.alias(k) for k, e in exprs.items()]).first()
+    return {k: (row[k] or 0.0) for k in exprs}
+
+
 def alternating_bias_fit(train: DataFrame, lam: float = 3.0, tol: float = 1e-9,
                          max_rounds: int = 200) -> tuple[float | None, DataFrame, DataFrame, int]:
-    """Returns ``(mu, movie_effects, user_effects, rounds)``."""
+    """Returns ``(mu, movie_effects, user_effects, rounds)`` with columns
+    ``movie_id, b_i`` and ``user_id, b_u``."""
     lam = check_lambda(lam)
     if lam <= 0:
         raise ValueError("the joint fit needs lam > 0 for a unique minimiser")
     start = fit(train, lam)
     mu = start.mu
-    resid = train.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("r"))
-    b_i = start.movie_effects.checkpoint()
-    b_u = start.user_effects.checkpoint()
+    centred = train.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("r"))
+    s_i = (centred.groupBy("movie_id").agg(F.sum("r").alias("s"), F.count(F.lit(1)).alias("n"))
+           .join(start.movie_effects, "movie_id")
+           .select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "n", "s", F.col("b_i").alias("x")))
+    s_u = (centred.groupBy("user_id").agg(F.sum("r").alias("s"), F.count(F.lit(1)).alias("n"))
+           .join(start.user_effects, "user_id")
+           .select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "n", "s", F.col("b_u").alias("x")))
+    rows = train.select("user_id", "movie_id")
+    diag = F.col("n") + F.lit(lam)
+    z = F.col("res") / diag
+
+    # res = s - Q x, p = z
+    state = (_apply_q(rows, s_i.unionByName(s_u), "x", lam)
+             .select("kind", "id", "n", "x", (F.col("s") - F.col("q")).alias("res"))
+             .withColumn("p", z)).checkpoint()
+    stats = _scalars(state, {"rho": F.sum(F.col("res") * z), "max_z": F.max(F.abs(z))})
     rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        new_i = (resid.join(b_u, "user_id").groupBy("movie_id")
-                 .agg((F.sum(F.col("r") - F.col("b_u")) / (F.count(F.lit(1)) + F.lit(lam))).alias("b_i")))
-        new_i = new_i.checkpoint()
-        new_u = (resid.join(new_i, "movie_id").groupBy("user_id")
-                 .agg((F.sum(F.col("r") - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(lam))).alias("b_u")))
-        new_u = new_u.checkpoint()
-        d_i = new_i.join(b_i.withColumnRenamed("b_i", "old"), "movie_id").select(F.abs(F.col("b_i") - F.col("old")).alias("d"))
-        d_u = new_u.join(b_u.withColumnRenamed("b_u", "old"), "user_id").select(F.abs(F.col("b_u") - F.col("old")).alias("d"))
-        change = d_i.unionByName(d_u).agg(F.max("d").alias("d")).first()["d"]
-        b_i, b_u = new_i, new_u
-        if change is None or change <= tol:
+    while stats["max_z"] > tol and rounds < max_rounds:
+        rounds += 1
+        with_q = _apply_q(rows, state, "p", lam).persist(StorageLevel.MEMORY_AND_DISK)
+        pq = _scalars(with_q, {"pq": F.sum(F.col("p") * F.col("q"))})["pq"]
+        if pq <= 0:
+            with_q.unpersist()
             break
+        alpha = stats["rho"] / pq
+        moved = with_q.select("kind", "id", "n", (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+                              (F.col("res") - F.lit(alpha) * F.col("q")).alias("res"), "p")
+        moved = moved.persist(StorageLevel.MEMORY_AND_DISK)
+        new_stats = _scalars(moved, {"rho": F.sum(F.col("res") * z), "max_z": F.max(F.abs(z))})
+        beta = new_stats["rho"] / stats["rho"] if stats["rho"] else 0.0
+        state = moved.select("kind", "id", "n", "x", "res", (z + F.lit(beta) * F.col("p")).alias("p")).checkpoint()
+        moved.unpersist()
+        with_q.unpersist()
+        stats = new_stats
+    b_i = state.filter(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.col("x").alias("b_i"))
+    b_u = state.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("x").alias("b_u"))
     return mu, b_i, b_u, rounds

@@ -4,8 +4,7 @@ Each job takes a Spark session and the folder holding ``ratings``, ``movies``,
 ``dat_lines``, ``rating_feed`` and ``score_requests`` (Parquet), runs one
 question end to end and returns its result.  Shared inputs (clean ratings,
 splits, the lambda sweep, model tables) are published once per run through a
-``Workspace``.  Published doubles are rounded to six decimals so that results
-compare across engines; the library functions themselves never round.
+``Workspace``.  Doubles are published unrounded.
 """
 
 from __future__ import annotations
@@ -13,13 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import round_doubles
 from ..functions.metrics import mae, rmse
 from ..operators import (alternating, bias_model, bootstrap, catalogue, cleaning, evaluation, factorization,
                          profiling, ranking, recommend, splitting)
 from ..sources import dat
 from ..sources.tables import read_table_stream
 from ..streaming import feed, refresh
+from ..functions.columns import RATING_LEVELS as _LEVELS
+from ..functions.sqltext import with_views
+from ..operators.cleaning import (CURRENT_RATINGS_SQL, MISSING_CHECK_SQL, RATING_LEVELS_SQL,
+                                  TABLE_SHAPE_SQL, VALIDATE_RATINGS_SNAPSHOT_SQL)
+from ..operators.splitting import (HOLDOUT_UNSEEN_ROWS_SQL, SAMPLE_USERS_SQL, STRATIFIED_HOLDOUT_SQL,
+                                   WARM_SPLIT_SQL, split_views)
+from ..sources.dat import (INGEST_MOVIE_LINES_SQL, INGEST_RATING_LINES_SQL, PATTERN_CHECK_SQL,
+                           QUARANTINE_RATING_LINES_SQL)
 from .workspace import Workspace
 
 
@@ -27,10 +33,6 @@ def _ws(spark: SparkSession, tables_dir: str) -> Workspace:
     return Workspace.of(spark, tables_dir)
 
 
-def _out(df: DataFrame) -> DataFrame:
-    return round_doubles(df, 6)
-
-
 # ---------------------------------------------------------------- shared tables
 
 def clean_ratings_table(ws: Workspace) -> DataFrame:
@@ -80,13 +82,13 @@ def random_predictions_table(ws: Workspace) -> DataFrame:
 
 def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One valid current rating per (user, movie); writes the clean table."""
-    return _out(clean_ratings_table(_ws(spark, tables_dir)))
+    return (clean_ratings_table(_ws(spark, tables_dir)))
 
 
 def validate_ratings_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts of the raw snapshot; writes the rule table."""
     ws = _ws(spark, tables_dir)
-    return _out(ws.table("snapshot_rules",
+    return (ws.table("snapshot_rules",
                          lambda: cleaning.validate_ratings_snapshot(ws.source("ratings"), ws.source("movies"))))
 
 
@@ -97,7 +99,7 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rating values of the raw snapshot, ascending."""
-    return _out(cleaning.rating_levels(_ws(spark, tables_dir).source("ratings")))
+    return (cleaning.rating_levels(_ws(spark, tables_dir).source("ratings")))
 
 
 def missing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,23 +111,23 @@ def missing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plain stratified 10% holdout of the current ratings."""
-    return _out(holdout_table(_ws(spark, tables_dir)))
+    return (holdout_table(_ws(spark, tables_dir)))
 
 
 def warm_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 90/10 warm split; writes the train and validation tables."""
-    return _out(split_table(_ws(spark, tables_dir)))
+    return (split_table(_ws(spark, tables_dir)))
 
 
 def holdout_unseen_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out rows with a user or movie missing from the plain training part."""
-    return _out(splitting.unseen_holdout_rows(holdout_table(_ws(spark, tables_dir))))
+    return (splitting.unseen_holdout_rows(holdout_table(_ws(spark, tables_dir))))
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, users, movies and mean rating per side of the warm split."""
     split = split_table(_ws(spark, tables_dir))
-    return _out(split.groupBy("split").agg(
+    return (split.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),
@@ -141,48 +143,48 @@ def _scoring_columns(df: DataFrame) -> DataFrame:
 def predict_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every validation rating predicted by the training mean."""
     ws = _ws(spark, tables_dir)
-    return _out(_scoring_columns(bias_model.predict_mean(train_table(ws), validation_table(ws))))
+    return (_scoring_columns(bias_model.predict_mean(train_table(ws), validation_table(ws))))
 
 
 def movie_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unregularized movie effects on the training part."""
-    return _out(bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), 0.0))
+    return (bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), 0.0))
 
 
 def user_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unregularized user effects on the training part."""
-    return _out(bias_model.fit(train_table(_ws(spark, tables_dir)), 0.0).user_effects)
+    return (bias_model.fit(train_table(_ws(spark, tables_dir)), 0.0).user_effects)
 
 
 def predict_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation predicted by mean plus movie effect."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), 0.0)
-    return _out(_scoring_columns(bias_model.predict(model, validation_table(ws), use_user=False)))
+    return (_scoring_columns(bias_model.predict(model, validation_table(ws), use_user=False)))
 
 
 def predict_movie_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation predicted by mean plus unregularized movie and user effects."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), 0.0)
-    return _out(_scoring_columns(bias_model.predict(model, validation_table(ws))))
+    return (_scoring_columns(bias_model.predict(model, validation_table(ws))))
 
 
 def regularized_movie_effects(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Movie effects shrunk by ``lam`` on the training part."""
-    return _out(bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), lam))
+    return (bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), lam))
 
 
 def regularized_user_effects(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """User effects on the residuals of regularized movie effects."""
-    return _out(bias_model.fit(train_table(_ws(spark, tables_dir)), lam).user_effects)
+    return (bias_model.fit(train_table(_ws(spark, tables_dir)), lam).user_effects)
 
 
 def predict_regularized(spark: SparkSession, tables_dir: str, lam: float = 3.0, cold: str = "null") -> DataFrame:
     """Validation predicted by the regularized model."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), lam)
-    return _out(_scoring_columns(bias_model.predict(model, validation_table(ws), cold=cold)))
+    return (_scoring_columns(bias_model.predict(model, validation_table(ws), cold=cold)))
 
 
 def attach_effects(spark: SparkSession, tables_dir: str, lam: float = 0.0) -> DataFrame:
@@ -191,14 +193,14 @@ def attach_effects(spark: SparkSession, tables_dir: str, lam: float = 0.0) -> Da
     train = holdout.filter(F.col("split") == "train")
     held = holdout.filter(F.col("split") == "holdout").select("user_id", "movie_id", "rating")
     model = bias_model.fit(train, lam)
-    return _out(bias_model.attach_effects(held, model).select("user_id", "movie_id", "rating", "b_i", "b_u"))
+    return (bias_model.attach_effects(held, model).select("user_id", "movie_id", "rating", "b_i", "b_u"))
 
 
 def fit_bias_model(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """The regularized model fitted on all current ratings; writes the model tables."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(clean_ratings_table(ws), lam)
-    return _out(model_terms_table(ws, "model_current", model))
+    return (model_terms_table(ws, "model_current", model))
 
 
 def model_terms_table(ws: Workspace, name: str, model: bias_model.BiasModel) -> DataFrame:
@@ -215,52 +217,52 @@ def rmse_error(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFr
     """RMSE of the regularized predictions on validation."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), lam)
-    return _out(rmse(bias_model.predict(model, validation_table(ws))))
+    return (rmse(bias_model.predict(model, validation_table(ws))))
 
 
 def mae_error(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """MAE of the regularized predictions on validation."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), lam)
-    return _out(mae(bias_model.predict(model, validation_table(ws))))
+    return (mae(bias_model.predict(model, validation_table(ws))))
 
 
 def evaluate_lambda(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Validation RMSE of the model fitted at one lambda."""
     ws = _ws(spark, tables_dir)
-    return _out(evaluation.evaluate_lambda(train_table(ws), validation_table(ws), lam))
+    return (evaluation.evaluate_lambda(train_table(ws), validation_table(ws), lam))
 
 
 def lambda_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE over the lambda grid; writes the sweep table."""
-    return _out(sweep_table(_ws(spark, tables_dir)))
+    return (sweep_table(_ws(spark, tables_dir)))
 
 
 def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lambda with the lowest validation RMSE."""
-    return _out(evaluation.best_lambda(sweep_table(_ws(spark, tables_dir))))
+    return (evaluation.best_lambda(sweep_table(_ws(spark, tables_dir))))
 
 
 def final_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit at the best lambda and compare validation RMSE with the target."""
     ws = _ws(spark, tables_dir)
-    return _out(evaluation.final_validation(train_table(ws), validation_table(ws), sweep=sweep_table(ws)))
+    return (evaluation.final_validation(train_table(ws), validation_table(ws), sweep=sweep_table(ws)))
 
 
 def rating_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bootstrap estimate of each rating level's share in training."""
-    return _out(shares_table(_ws(spark, tables_dir)))
+    return (shares_table(_ws(spark, tables_dir)))
 
 
 def predict_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random baseline predictions for validation."""
-    return _out(random_predictions_table(_ws(spark, tables_dir)))
+    return (random_predictions_table(_ws(spark, tables_dir)))
 
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target and all five predictors by validation RMSE; writes the table."""
     ws = _ws(spark, tables_dir)
-    return _out(ws.table("leaderboard", lambda: evaluation.leaderboard(
+    return (ws.table("leaderboard", lambda: evaluation.leaderboard(
         train_table(ws), validation_table(ws), rmse(random_predictions_table(ws)), sweep=sweep_table(ws))))
 
 
@@ -283,7 +285,7 @@ def enriched_table(ws: Workspace) -> DataFrame:
 
 def enrich_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings with title and genres; unlisted movies kept."""
-    return _out(enriched_table(_ws(spark, tables_dir)))
+    return (enriched_table(_ws(spark, tables_dir)))
 
 
 def distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,12 +305,12 @@ def ratings_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume, mean, half-star share, users and movies per UTC year."""
-    return _out(profiling.yearly_rating_stats(clean_ratings_table(_ws(spark, tables_dir))))
+    return (profiling.yearly_rating_stats(clean_ratings_table(_ws(spark, tables_dir))))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings per rating value, with log10 of the count."""
-    return _out(profiling.rating_distribution(clean_ratings_table(_ws(spark, tables_dir))))
+    return (profiling.rating_distribution(clean_ratings_table(_ws(spark, tables_dir))))
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,41 +330,41 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sparse_movie_share(spark: SparkSession, tables_dir: str, below: int = 10) -> DataFrame:
     """Percent of rated movies with fewer than ``below`` ratings."""
-    return _out(profiling.sparse_movie_share(clean_ratings_table(_ws(spark, tables_dir)), below))
+    return (profiling.sparse_movie_share(clean_ratings_table(_ws(spark, tables_dir)), below))
 
 
 def sparse_user_share(spark: SparkSession, tables_dir: str, below: int = 20) -> DataFrame:
     """Percent of users with fewer than ``below`` ratings, two decimals."""
-    return _out(profiling.sparse_user_share(clean_ratings_table(_ws(spark, tables_dir)), below))
+    return (profiling.sparse_user_share(clean_ratings_table(_ws(spark, tables_dir)), below))
 
 
 def user_mean_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 1) -> DataFrame:
     """Mean rating per user with at least ``min_ratings`` ratings."""
-    return _out(profiling.user_mean_rating(clean_ratings_table(_ws(spark, tables_dir)), min_ratings))
+    return (profiling.user_mean_rating(clean_ratings_table(_ws(spark, tables_dir)), min_ratings))
 
 
 def movie_activity_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
     """Movies by log10 rating count."""
     activity = profiling.movie_activity(clean_ratings_table(_ws(spark, tables_dir)))
-    return _out(profiling.histogram(activity, "n", bins, log10=True))
+    return (profiling.histogram(activity, "n", bins, log10=True))
 
 
 def user_activity_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
     """Users by log10 rating count."""
     activity = profiling.user_activity(clean_ratings_table(_ws(spark, tables_dir)))
-    return _out(profiling.histogram(activity, "n", bins, log10=True))
+    return (profiling.histogram(activity, "n", bins, log10=True))
 
 
 def movie_effect_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Unregularized movie effects in equal-width bins."""
     effects = bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), 0.0)
-    return _out(profiling.histogram(effects, "b_i", bins))
+    return (profiling.histogram(effects, "b_i", bins))
 
 
 def user_mean_histogram(spark: SparkSession, tables_dir: str, bins: int = 30, min_users: int = 100) -> DataFrame:
     """Users' mean training ratings in equal-width bins, if enough users qualify."""
     means = profiling.require_min_rows(profiling.user_mean_rating(train_table(_ws(spark, tables_dir)), 1), min_users)
-    return _out(profiling.histogram(means, "mean_rating", bins))
+    return (profiling.histogram(means, "mean_rating", bins))
 
 
 def snapshot_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,7 +380,7 @@ def snapshot_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     users_pct = profiling.sparse_user_share(train, 20).select(F.col("pct").alias("pct_sparse_users"))
     from ..functions.columns import date_of_epoch_seconds
     row = base.crossJoin(genres).crossJoin(movies_pct).crossJoin(users_pct)
-    return _out(row.select("n_rows", "n_users", "n_movies", "n_genres",
+    return (row.select("n_rows", "n_users", "n_movies", "n_genres",
                            date_of_epoch_seconds("lo").alias("first_date"), date_of_epoch_seconds("hi").alias("last_date"),
                            "mean_rating", "pct_sparse_movies", "pct_sparse_users"))
 
@@ -395,7 +397,7 @@ def sample_users(spark: SparkSession, tables_dir: str, k: int = 100, seed: int =
 
 def preview_latest(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The most recent current ratings."""
-    return _out(ranking.preview_latest(clean_ratings_table(_ws(spark, tables_dir)), k))
+    return (ranking.preview_latest(clean_ratings_table(_ws(spark, tables_dir)), k))
 
 
 def top_genres(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -411,7 +413,7 @@ def top_title_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings count and mean per single genre."""
     ws = _ws(spark, tables_dir)
-    return _out(catalogue.genre_rating_stats(clean_ratings_table(ws), ws.source("movies")))
+    return (catalogue.genre_rating_stats(clean_ratings_table(ws), ws.source("movies")))
 
 
 def title_year_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,14 +431,14 @@ def best_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Movies with the highest unregularized effect."""
     ws = _ws(spark, tables_dir)
     effects = bias_model.regularized_movie_effects(train_table(ws), 0.0)
-    return _out(ranking.extreme_movies(effects, _train_titles(ws), k, best=True))
+    return (ranking.extreme_movies(effects, _train_titles(ws), k, best=True))
 
 
 def worst_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Movies with the lowest unregularized effect."""
     ws = _ws(spark, tables_dir)
     effects = bias_model.regularized_movie_effects(train_table(ws), 0.0)
-    return _out(ranking.extreme_movies(effects, _train_titles(ws), k, best=False))
+    return (ranking.extreme_movies(effects, _train_titles(ws), k, best=False))
 
 
 def best_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -444,7 +446,7 @@ def best_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     ws = _ws(spark, tables_dir)
     train = train_table(ws)
     effects = bias_model.regularized_movie_effects(train, 0.0)
-    return _out(ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=True))
+    return (ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=True))
 
 
 def worst_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -452,7 +454,7 @@ def worst_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     ws = _ws(spark, tables_dir)
     train = train_table(ws)
     effects = bias_model.regularized_movie_effects(train, 0.0)
-    return _out(ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=False))
+    return (ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=False))
 
 
 def _tuned_predictions(ws: Workspace) -> DataFrame:
@@ -464,13 +466,13 @@ def _tuned_predictions(ws: Workspace) -> DataFrame:
 def best_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Validation rows with the highest tuned prediction."""
     ws = _ws(spark, tables_dir)
-    return _out(ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=True))
+    return (ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=True))
 
 
 def worst_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Validation rows with the lowest tuned prediction."""
     ws = _ws(spark, tables_dir)
-    return _out(ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=False))
+    return (ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=False))
 
 
 # ---------------------------------------------------------------- archive lines
@@ -486,7 +488,7 @@ def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ratings from raw ratings.dat lines; writes typed and quarantine tables."""
     ws = _ws(spark, tables_dir)
     parsed_rating_lines_table(ws)
-    return _out(dat.good_rating_lines(ws.part("parsed_rating_lines", "status", "good")))
+    return (dat.good_rating_lines(ws.part("parsed_rating_lines", "status", "good")))
 
 
 def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -504,8 +506,8 @@ def parsed_movie_lines_table(ws: Workspace) -> DataFrame:
 def ingest_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows from raw movies.dat lines; writes parsed lines and sets bad ids aside."""
     ws = _ws(spark, tables_dir)
-    parsed = parsed_movie_lines_table(ws)
-    return parsed.filter(F.col("id_ok")).select("line_id", "movie_id", "title", "genres")
+    parsed_movie_lines_table(ws)
+    return ws.part("parsed_movie_lines", "id_ok", "true").select("line_id", "movie_id", "title", "genres")
 
 
 def catalogue_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -539,7 +541,7 @@ def dedup_feed_table(ws: Workspace) -> DataFrame:
 
 def feed_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per feed event, the earliest copy."""
-    return _out(dedup_feed_table(_ws(spark, tables_dir)))
+    return (dedup_feed_table(_ws(spark, tables_dir)))
 
 
 def feed_quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -555,7 +557,7 @@ def feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_late_events(spark: SparkSession, tables_dir: str, limit_seconds: float = 600.0) -> DataFrame:
     """Feed events that arrived more than ten minutes late."""
-    return _out(feed.late_events(dedup_feed_table(_ws(spark, tables_dir)), limit_seconds))
+    return (feed.late_events(dedup_feed_table(_ws(spark, tables_dir)), limit_seconds))
 
 
 def trending_movies_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -572,7 +574,7 @@ def feed_upsert_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings with the feed's upserts and deletes applied; writes the table."""
     ws = _ws(spark, tables_dir)
     feed_quarantine_events(spark, tables_dir)
-    return _out(after_feed_table(ws))
+    return (after_feed_table(ws))
 
 
 def refreshed_model(ws: Workspace, lam: float = 3.0) -> bias_model.BiasModel:
@@ -589,7 +591,7 @@ def refreshed_model(ws: Workspace, lam: float = 3.0) -> bias_model.BiasModel:
 
 def incremental_effects_refresh(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """The bias model after the whole feed, kept current batch by batch."""
-    return _out(refreshed_model(_ws(spark, tables_dir), lam).terms())
+    return (refreshed_model(_ws(spark, tables_dir), lam).terms())
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
@@ -597,7 +599,7 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, lam: float = 3.0)
     ws = _ws(spark, tables_dir)
     model = refreshed_model(ws, lam)
     from ..operators.scoring import score_requests
-    return _out(ws.table("scored_requests", lambda: score_requests(ws.source("score_requests"), model)))
+    return (ws.table("scored_requests", lambda: score_requests(ws.source("score_requests"), model)))
 
 
 def approx_top_movies_feed(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -617,7 +619,7 @@ def recommend_top_movies(spark: SparkSession, tables_dir: str, lam: float = 3.0,
     ws = _ws(spark, tables_dir)
     current = clean_ratings_table(ws)
     model = bias_model.fit(current, lam)
-    return _out(ws.table(f"recommendations_{k}", lambda: recommend.recommend_top_movies(model, current, k)))
+    return (ws.table(f"recommendations_{k}", lambda: recommend.recommend_top_movies(model, current, k)))
 
 
 def approx_movie_median_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 20) -> DataFrame:
@@ -631,7 +633,7 @@ def approx_movie_median_rating(spark: SparkSession, tables_dir: str, min_ratings
 def alternating_bias_fit(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Movie and user effects fitted jointly by alternating updates."""
     mu, b_i, b_u, _ = alternating.alternating_bias_fit(train_table(_ws(spark, tables_dir)), lam)
-    return _out(bias_model.BiasModel(mu, lam, b_i, b_u).terms().filter(F.col("kind") != "mean"))
+    return (bias_model.BiasModel(mu, lam, b_i, b_u).terms().filter(F.col("kind") != "mean"))
 
 
 def matrix_factorization(spark: SparkSession, tables_dir: str, rank: int = 10, reg: float = 0.1) -> DataFrame:
@@ -643,7 +645,7 @@ def matrix_factorization(spark: SparkSession, tables_dir: str, rank: int = 10, r
     model = factorization.fit_factors(train, bias, rank=rank, reg=reg)
     ws.table(f"factors_r{rank}/users", model.user_factors)
     ws.table(f"factors_r{rank}/movies", model.movie_factors)
-    return _out(factorization.predict_factors(model, validation_table(ws).select("user_id", "movie_id", "rating")))
+    return (factorization.predict_factors(model, validation_table(ws).select("user_id", "movie_id", "rating")))
 
 
 def lambda_tuning_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -658,4 +660,399 @@ def lambda_tuning_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame
     if best is None:
         return spark.createDataFrame([], "lam double, tune_rmse double, rmse double")
     final = evaluation.evaluate_lambda(train, validation_table(ws), best["lam"])
-    return _out(final.select("lam", F.lit(best["rmse"]).cast("double").alias("tune_rmse"), "rmse"))
+    return (final.select("lam", F.lit(best["rmse"]).cast("double").alias("tune_rmse"), "rmse"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Plain-SQL definitions of the jobs over the same tables (registered as views
+# under their names), written for DuckDB.  They state what each job returns;
+# the tests compare every job with its text.  Parameters are the jobs'
+# defaults.
+
+_LEVEL_LIST = ", ".join(str(v) for v in _LEVELS)
+_CLEAN = (("current_ratings", CURRENT_RATINGS_SQL),)
+_SPLIT = split_views()
+
+
+def _date_of_seconds(expr: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(({expr}) / 86400) AS INTEGER))"
+
+
+def _date_of_timestamp(expr: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(epoch_us({expr}) / 86400000000) AS INTEGER))"
+
+
+def _bias_views(source: str, lam: float, prefix: str = "") -> tuple[tuple[str, str], ...]:
+    """mu, b_i(lam) and b_u(lam) fitted on the view ``source``."""
+    return (
+        (f"{prefix}mu", f"SELECT avg(rating) AS mu FROM {source}"),
+        (f"{prefix}bi", f"SELECT movie_id, sum(rating - mu) / (count(*) + {lam}) AS b_i "
+                        f"FROM {source}, {prefix}mu GROUP BY movie_id"),
+        (f"{prefix}bu", f"SELECT t.user_id, sum(t.rating - mu - b_i) / (count(*) + {lam}) AS b_u "
+                        f"FROM {source} t JOIN {prefix}bi USING (movie_id), {prefix}mu GROUP BY t.user_id"),
+    )
+
+
+CURRENT_RATINGS_REFERENCE_SQL = CURRENT_RATINGS_SQL
+STRATIFIED_HOLDOUT_REFERENCE_SQL = with_views(STRATIFIED_HOLDOUT_SQL, *_CLEAN)
+WARM_SPLIT_REFERENCE_SQL = with_views(WARM_SPLIT_SQL, *_SPLIT[:2])
+HOLDOUT_UNSEEN_ROWS_REFERENCE_SQL = with_views(HOLDOUT_UNSEEN_ROWS_SQL, *_SPLIT[:2])
+SAMPLE_USERS_REFERENCE_SQL = with_views(SAMPLE_USERS_SQL, *_CLEAN)
+
+SPLIT_SUMMARY_SQL = with_views("""
+SELECT split, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       avg(rating) AS mean_rating
+FROM warm_split GROUP BY split
+""", *_SPLIT[:3])
+
+PREDICT_MEAN_SQL = with_views(
+    "SELECT user_id, movie_id, rating, (SELECT avg(rating) FROM train) AS pred FROM validation", *_SPLIT)
+
+MOVIE_EFFECTS_SQL = with_views("SELECT movie_id, b_i FROM bi", *_SPLIT, *_bias_views("train", 0.0))
+USER_EFFECTS_SQL = with_views("SELECT user_id, b_u FROM bu", *_SPLIT, *_bias_views("train", 0.0))
+REGULARIZED_MOVIE_EFFECTS_SQL = with_views("SELECT movie_id, b_i FROM bi", *_SPLIT, *_bias_views("train", 3.0))
+REGULARIZED_USER_EFFECTS_SQL = with_views("SELECT user_id, b_u FROM bu", *_SPLIT, *_bias_views("train", 3.0))
+
+PREDICT_MOVIE_SQL = with_views("""
+SELECT v.user_id, v.movie_id, v.rating, mu + b_i AS pred
+FROM validation v LEFT JOIN bi USING (movie_id), mu
+""", *_SPLIT, *_bias_views("train", 0.0))
+
+_PREDICT_ALL = """
+SELECT v.user_id, v.movie_id, v.rating, mu + b_i + b_u AS pred
+FROM validation v LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id), mu
+"""
+PREDICT_MOVIE_USER_SQL = with_views(_PREDICT_ALL, *_SPLIT, *_bias_views("train", 0.0))
+PREDICT_REGULARIZED_SQL = with_views(_PREDICT_ALL, *_SPLIT, *_bias_views("train", 3.0))
+
+ATTACH_EFFECTS_SQL = with_views("""
+SELECT h.user_id, h.movie_id, h.rating, b_i, b_u
+FROM (SELECT * FROM stratified_holdout WHERE split = 'holdout') h
+LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id)
+""", *_SPLIT[:2], ("plain_train", "SELECT * FROM stratified_holdout WHERE split = 'train'"),
+    *_bias_views("plain_train", 0.0))
+
+_TERMS = """
+SELECT 'mean' AS kind, CAST(NULL AS BIGINT) AS id, mu AS value FROM mu
+UNION ALL SELECT 'movie', movie_id, b_i FROM bi
+UNION ALL SELECT 'user', user_id, b_u FROM bu
+"""
+FIT_BIAS_MODEL_SQL = with_views(_TERMS, *_CLEAN, *_bias_views("current_ratings", 3.0))
+
+_ERRORS = f"""
+SELECT CASE WHEN count(*) = 0 OR count_if(rating IS NULL OR pred IS NULL) > 0 THEN NULL
+            ELSE {{expr}} END AS {{name}}
+FROM ({_PREDICT_ALL})
+"""
+RMSE_ERROR_SQL = with_views(_ERRORS.format(expr="sqrt(avg((rating - pred) ^ 2))", name="rmse"),
+                            *_SPLIT, *_bias_views("train", 3.0))
+MAE_ERROR_SQL = with_views(_ERRORS.format(expr="avg(abs(rating - pred))", name="mae"),
+                           *_SPLIT, *_bias_views("train", 3.0))
+
+# The sweep in one text: the effects for every grid value side by side.
+_GRID = "SELECT CAST(g AS DOUBLE) / 4 AS lam FROM range(0, 41) t(g)"
+LAMBDA_SWEEP_SQL = with_views("""
+SELECT gbi.lam AS lam, sqrt(avg((v.rating - (mu + b_i + b_u)) ^ 2)) AS rmse
+FROM validation v
+JOIN gbi USING (movie_id)
+JOIN gbu ON gbu.user_id = v.user_id AND gbu.lam = gbi.lam, mu
+GROUP BY gbi.lam
+""", *_SPLIT,
+    ("grid", _GRID),
+    ("mu", "SELECT avg(rating) AS mu FROM train"),
+    ("gbi", "SELECT lam, movie_id, sum(rating - mu) / (count(*) + lam) AS b_i FROM train, mu, grid GROUP BY lam, movie_id"),
+    ("gbu", "SELECT gbi.lam, t.user_id, sum(t.rating - mu - b_i) / (count(*) + gbi.lam) AS b_u "
+            "FROM train t JOIN gbi USING (movie_id), mu GROUP BY gbi.lam, t.user_id"))
+
+EVALUATE_LAMBDA_SQL = with_views("""
+SELECT CAST(3.0 AS DOUBLE) AS lam, sqrt(avg((v.rating - (mu + b_i + b_u)) ^ 2)) AS rmse
+FROM validation v JOIN bi USING (movie_id) JOIN bu USING (user_id), mu
+""", *_SPLIT, *_bias_views("train", 3.0))
+
+_BEST = "SELECT lam, rmse FROM sweep WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), lam LIMIT 1"
+BEST_LAMBDA_SQL = with_views(_BEST, ("sweep", LAMBDA_SWEEP_SQL))
+FINAL_VALIDATION_SQL = with_views("""
+SELECT lam, rmse, CAST(0.8649 AS DOUBLE) AS target, rmse < 0.8649 AS goal_met FROM best
+""", ("sweep", LAMBDA_SWEEP_SQL), ("best", _BEST))
+
+ENRICH_RATINGS_SQL = with_views("""
+SELECT c.user_id, c.movie_id, c.rating, c.ts, m.title, m.genres
+FROM current_ratings c LEFT JOIN movies m USING (movie_id)
+""", *_CLEAN)
+_ENRICHED = _CLEAN + (("enriched", ENRICH_RATINGS_SQL),)
+
+DISTINCT_TITLES_SQL = with_views("SELECT DISTINCT movie_id, title FROM enriched", *_ENRICHED)
+
+TIME_SPAN_SQL = with_views(f"""
+SELECT {_date_of_seconds('min(ts)')} AS first_date, {_date_of_seconds('max(ts)')} AS last_date,
+       max(ts) - min(ts) AS period_seconds
+FROM current_ratings
+""", *_CLEAN)
+
+RATINGS_PER_YEAR_SQL = with_views(f"""
+SELECT CAST(year({_date_of_seconds('ts')}) AS INTEGER) AS year, count(*) AS n FROM current_ratings GROUP BY 1
+""", *_CLEAN)
+
+YEARLY_RATING_STATS_SQL = with_views(f"""
+SELECT CAST(year({_date_of_seconds('ts')}) AS INTEGER) AS year, count(*) AS n, avg(rating) AS mean_rating,
+       avg(CASE WHEN rating <> floor(rating) THEN 1.0 ELSE 0.0 END) AS half_share,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
+FROM current_ratings GROUP BY 1
+""", *_CLEAN)
+
+RATING_DISTRIBUTION_SQL = with_views(
+    "SELECT rating, count(*) AS n, log10(count(*)) AS log10_n FROM current_ratings GROUP BY rating", *_CLEAN)
+
+DISTINCT_COUNTS_SQL = with_views(
+    "SELECT count(DISTINCT movie_id) AS n_movies, count(DISTINCT user_id) AS n_users FROM current_ratings", *_CLEAN)
+
+MOVIE_ACTIVITY_SQL = with_views("SELECT movie_id, count(*) AS n FROM current_ratings GROUP BY movie_id", *_CLEAN)
+USER_ACTIVITY_SQL = with_views("SELECT user_id, count(*) AS n FROM current_ratings GROUP BY user_id", *_CLEAN)
+
+SPARSE_MOVIE_SHARE_SQL = with_views("""
+SELECT 100.0 * avg(CASE WHEN n < 10 THEN 1.0 ELSE 0.0 END) AS pct
+FROM (SELECT movie_id, count(*) AS n FROM current_ratings GROUP BY movie_id)
+""", *_CLEAN)
+
+# Two decimals with halves to even: shift, round to even, shift back.
+SPARSE_USER_SHARE_SQL = with_views("""
+SELECT round_even(100.0 * avg(CASE WHEN n < 20 THEN 1.0 ELSE 0.0 END), 2) AS pct
+FROM (SELECT user_id, count(*) AS n FROM current_ratings GROUP BY user_id)
+""", *_CLEAN)
+
+USER_MEAN_RATING_SQL = with_views(
+    "SELECT user_id, avg(rating) AS mean_rating FROM current_ratings GROUP BY user_id HAVING count(*) >= 1", *_CLEAN)
+
+
+def _histogram_sql(values: str, bins: int, min_rows: int = 0) -> str:
+    """Equal-width bins over ``values`` (a query with column x), empty bins kept."""
+    return f"""
+WITH vals AS (SELECT CAST(x AS DOUBLE) AS x FROM ({values}) WHERE x IS NOT NULL),
+st AS (SELECT min(x) AS lo0, max(x) AS hi0, count(*) AS total FROM vals),
+binned AS (
+  SELECT CASE WHEN hi0 = lo0 THEN 0
+              ELSE CAST(least({bins - 1}, floor((x - lo0) / (hi0 - lo0) * {bins} + 1e-9)) AS INTEGER) END AS bin
+  FROM vals, st
+),
+counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin),
+grid AS (
+  SELECT CAST(b AS INTEGER) AS bin, lo0, hi0,
+         CASE WHEN hi0 > lo0 THEN (hi0 - lo0) / {bins} ELSE 0.0 END AS w
+  FROM range(0, {bins}) t(b), st
+  WHERE total > 0 AND total >= {min_rows} AND (hi0 > lo0 OR b = 0)
+)
+SELECT grid.bin, lo0 + grid.bin * w AS lo, lo0 + grid.bin * w + w AS hi, CAST(coalesce(n, 0) AS BIGINT) AS n
+FROM grid LEFT JOIN counts USING (bin)
+"""
+
+
+MOVIE_ACTIVITY_HISTOGRAM_SQL = with_views(_histogram_sql(
+    "SELECT log10(count(*)) AS x FROM current_ratings GROUP BY movie_id", 30), *_CLEAN)
+USER_ACTIVITY_HISTOGRAM_SQL = with_views(_histogram_sql(
+    "SELECT log10(count(*)) AS x FROM current_ratings GROUP BY user_id", 30), *_CLEAN)
+MOVIE_EFFECT_HISTOGRAM_SQL = with_views(_histogram_sql("SELECT b_i AS x FROM bi", 10),
+                                        *_SPLIT, *_bias_views("train", 0.0))
+USER_MEAN_HISTOGRAM_SQL = with_views(_histogram_sql(
+    "SELECT avg(rating) AS x FROM train GROUP BY user_id", 30, min_rows=100), *_SPLIT)
+
+SNAPSHOT_PROFILE_REPORT_SQL = with_views(f"""
+SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       (SELECT count(DISTINCT genres) FROM movies WHERE movie_id IN (SELECT movie_id FROM train)) AS n_genres,
+       {_date_of_seconds('min(ts)')} AS first_date, {_date_of_seconds('max(ts)')} AS last_date,
+       avg(rating) AS mean_rating,
+       (SELECT 100.0 * avg(CASE WHEN n < 10 THEN 1.0 ELSE 0.0 END)
+          FROM (SELECT count(*) AS n FROM train GROUP BY movie_id)) AS pct_sparse_movies,
+       (SELECT round_even(100.0 * avg(CASE WHEN n < 20 THEN 1.0 ELSE 0.0 END), 2)
+          FROM (SELECT count(*) AS n FROM train GROUP BY user_id)) AS pct_sparse_users
+FROM train
+""", *_SPLIT)
+
+PRESENCE_MATRIX_SQL = with_views("""
+WITH users AS (
+  SELECT user_id FROM (SELECT DISTINCT user_id FROM current_ratings)
+  ORDER BY md5(concat_ws(':', 'sample_keys', '1', user_id)), user_id LIMIT 100
+), movies_rated AS (
+  SELECT DISTINCT movie_id FROM current_ratings WHERE user_id IN (SELECT user_id FROM users)
+), sampled AS (
+  SELECT movie_id FROM movies_rated
+  ORDER BY md5(concat_ws(':', 'sample_keys', '1', movie_id)), movie_id LIMIT 100
+)
+SELECT u.user_id, s.movie_id, CASE WHEN c.user_id IS NOT NULL THEN 1 END AS rated
+FROM users u CROSS JOIN sampled s
+LEFT JOIN current_ratings c ON c.user_id = u.user_id AND c.movie_id = s.movie_id
+""", *_CLEAN)
+
+PREVIEW_LATEST_SQL = with_views(
+    "SELECT * FROM current_ratings ORDER BY ts DESC, user_id, movie_id LIMIT 10", *_CLEAN)
+
+TOP_GENRES_SQL = with_views("""
+SELECT genres, count(*) AS n FROM enriched GROUP BY genres ORDER BY n DESC, genres ASC NULLS FIRST LIMIT 20
+""", *_ENRICHED)
+
+TOP_TITLE_DAYS_SQL = with_views(f"""
+SELECT {_date_of_seconds('ts')} AS date, title, count(*) AS n FROM enriched GROUP BY 1, 2
+ORDER BY n DESC, date, title ASC NULLS FIRST LIMIT 10
+""", *_ENRICHED)
+
+GENRE_RATING_STATS_SQL = with_views("""
+WITH tokens AS (
+  SELECT movie_id, trim(tok) AS token
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS tok FROM movies WHERE genres IS NOT NULL)
+), kept AS (
+  SELECT movie_id, token, lower(token) AS key FROM tokens
+  WHERE token <> '' AND lower(token) <> '(no genres listed)'
+), spelling AS (
+  SELECT key, token AS genre FROM (
+    SELECT key, token, row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, token) AS rk
+    FROM kept GROUP BY key, token) WHERE rk = 1
+), movie_genre AS (SELECT DISTINCT movie_id, key FROM kept)
+SELECT genre, count(*) AS n, avg(c.rating) AS mean_rating
+FROM current_ratings c JOIN movie_genre USING (movie_id) JOIN spelling USING (key)
+GROUP BY genre
+""", *_CLEAN)
+
+TITLE_YEAR_PARSE_SQL = r"""
+WITH t AS (
+  SELECT movie_id, regexp_replace(title, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS tt FROM movies
+)
+SELECT movie_id,
+       CASE WHEN regexp_matches(tt, '^(.*)\(([0-9]{4})\)$', 's')
+            THEN regexp_replace(regexp_extract(tt, '^(.*)\(([0-9]{4})\)$', 1, 's'), '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')
+            ELSE tt END AS name,
+       CASE WHEN regexp_matches(tt, '^(.*)\(([0-9]{4})\)$', 's')
+            THEN CAST(regexp_extract(tt, '^(.*)\(([0-9]{4})\)$', 2, 's') AS INTEGER) END AS year
+FROM t
+"""
+
+
+def _extreme_movies_sql(best: bool, support: bool) -> str:
+    order = "round(b_i, 9) DESC NULLS LAST" if best else "round(b_i, 9) ASC NULLS LAST"
+    extra = ", n" if support else ""
+    return with_views(f"""
+SELECT bi.movie_id, m.title, bi.b_i{extra}
+FROM bi LEFT JOIN movies m USING (movie_id)
+JOIN (SELECT movie_id, count(*) AS n FROM train GROUP BY movie_id) USING (movie_id)
+ORDER BY {order}, movie_id LIMIT 10
+""", *_SPLIT, *_bias_views("train", 0.0))
+
+
+BEST_MOVIES_SQL = _extreme_movies_sql(True, False)
+WORST_MOVIES_SQL = _extreme_movies_sql(False, False)
+BEST_MOVIES_SUPPORT_SQL = _extreme_movies_sql(True, True)
+WORST_MOVIES_SUPPORT_SQL = _extreme_movies_sql(False, True)
+
+
+def _extreme_predictions_sql(best: bool) -> str:
+    order = "round(pred, 9) DESC NULLS LAST" if best else "round(pred, 9) ASC NULLS LAST"
+    return with_views(f"""
+SELECT p.user_id, p.movie_id, m.title, p.pred
+FROM (
+  SELECT v.user_id, v.movie_id, mu + b_i + b_u AS pred
+  FROM validation v LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id), mu
+  ORDER BY {order}, user_id, movie_id LIMIT 10
+) p LEFT JOIN movies m USING (movie_id)
+""", *_SPLIT, ("sweep", LAMBDA_SWEEP_SQL), ("best", _BEST),
+        ("mu", "SELECT avg(rating) AS mu FROM train"),
+        ("bi", "SELECT movie_id, sum(rating - mu) / (count(*) + (SELECT lam FROM best)) AS b_i "
+               "FROM train, mu GROUP BY movie_id"),
+        ("bu", "SELECT t.user_id, sum(t.rating - mu - b_i) / (count(*) + (SELECT lam FROM best)) AS b_u "
+               "FROM train t JOIN bi USING (movie_id), mu GROUP BY t.user_id"))
+
+
+BEST_PREDICTIONS_SQL = _extreme_predictions_sql(True)
+WORST_PREDICTIONS_SQL = _extreme_predictions_sql(False)
+
+CATALOGUE_MERGE_SQL = with_views("""
+SELECT coalesce(l.movie_id, m.movie_id) AS movie_id,
+       CASE WHEN l.movie_id IS NOT NULL THEN l.title ELSE m.title END AS title,
+       CASE WHEN l.movie_id IS NOT NULL THEN l.genres ELSE m.genres END AS genres,
+       CASE WHEN l.movie_id IS NOT NULL THEN 'lines' ELSE 'catalogue' END AS source
+FROM movies m
+FULL OUTER JOIN (SELECT movie_id, arg_max(title, line_id) AS title, arg_max(genres, line_id) AS genres
+                 FROM ingested GROUP BY movie_id) l USING (movie_id)
+""", ("ingested", INGEST_MOVIE_LINES_SQL))
+
+# The live feed, one copy per event: the earliest arrival.
+_DEDUP = """
+SELECT event_id, user_id, movie_id, rating, op, event_time, arrived_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, user_id, movie_id, rating, op,
+                                                              event_time) AS rn
+  FROM rating_feed) WHERE rn = 1
+"""
+FEED_DEDUP_EVENTS_SQL = _DEDUP
+_FEED = (("events", _DEDUP),)
+
+_REASON = f"""
+CASE WHEN lower(trim(op)) NOT IN ('upsert', 'delete') OR op IS NULL THEN 'bad_op'
+     WHEN lower(trim(op)) = 'upsert' AND NOT coalesce(rating IN ({_LEVEL_LIST}), false) THEN 'bad_rating' END
+"""
+FEED_QUARANTINE_EVENTS_SQL = with_views(
+    f"SELECT event_id, reason, op FROM (SELECT *, {_REASON} AS reason FROM events) WHERE reason IS NOT NULL", *_FEED)
+
+FEED_HOURLY_COUNTS_SQL = with_views("""
+SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 3600000000) * 3600000000 AS BIGINT)) AS window_start,
+       count_if(lower(trim(op)) = 'upsert') AS n_upserts,
+       count_if(lower(trim(op)) = 'delete') AS n_deletes,
+       count_if(op IS NULL OR lower(trim(op)) NOT IN ('upsert', 'delete')) AS n_other,
+       count(DISTINCT user_id) AS n_users
+FROM events GROUP BY 1
+""", *_FEED)
+
+FEED_LATE_EVENTS_SQL = with_views("""
+SELECT event_id, movie_id, event_time, arrived_at, (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM events WHERE (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 > 600
+""", *_FEED)
+
+_VALID = f"SELECT *, lower(trim(op)) AS nop FROM events WHERE ({_REASON}) IS NULL"
+
+TRENDING_MOVIES_DAILY_SQL = with_views(f"""
+SELECT date, CAST(rk AS INTEGER) AS rank, movie_id, n FROM (
+  SELECT date, movie_id, n, row_number() OVER (PARTITION BY date ORDER BY n DESC, movie_id) AS rk
+  FROM (SELECT {_date_of_timestamp('event_time')} AS date, movie_id, count(*) AS n
+        FROM valid WHERE nop = 'upsert' GROUP BY 1, 2))
+WHERE rk <= 10
+""", *_FEED, ("valid", _VALID))
+
+FEED_UPSERT_RATINGS_SQL = with_views("""
+WITH last AS (
+  SELECT user_id, movie_id, nop, rating, CAST(floor(epoch_us(event_time) / 1000000) AS BIGINT) AS ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY event_time DESC, event_id DESC) AS rn
+    FROM valid) WHERE rn = 1
+)
+SELECT c.user_id, c.movie_id, c.rating, c.ts FROM current_ratings c
+WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.user_id = c.user_id AND l.movie_id = c.movie_id)
+UNION ALL
+SELECT user_id, movie_id, rating, ts FROM last WHERE nop = 'upsert'
+""", *_CLEAN, *_FEED, ("valid", _VALID))
+
+_AFTER_FEED = _CLEAN + (("after_feed", FEED_UPSERT_RATINGS_SQL),)
+INCREMENTAL_EFFECTS_REFRESH_SQL = with_views(_TERMS, *_AFTER_FEED, *_bias_views("after_feed", 3.0))
+
+SCORE_REQUESTS_BATCH_SQL = with_views("""
+SELECT request_id, user_id, movie_id,
+       CASE WHEN movie_id IS NULL THEN 'no_movie'
+            WHEN b_i IS NULL AND b_u IS NULL THEN 'unknown_both'
+            WHEN b_u IS NULL THEN 'unknown_user'
+            WHEN b_i IS NULL THEN 'unknown_movie' ELSE 'ok' END AS status,
+       CASE WHEN movie_id IS NOT NULL AND b_i IS NOT NULL AND b_u IS NOT NULL THEN mu + b_i + b_u END AS pred
+FROM score_requests LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id), mu
+""", *_AFTER_FEED, *_bias_views("after_feed", 3.0))
+
+RECOMMEND_TOP_MOVIES_SQL = with_views("""
+SELECT user_id, CAST(rk AS INTEGER) AS rank, movie_id, pred FROM (
+  SELECT u.user_id, bi.movie_id, mu + b_i + b_u AS pred,
+         row_number() OVER (PARTITION BY u.user_id ORDER BY round(mu + b_i + b_u, 9) DESC, bi.movie_id) AS rk
+  FROM bu u CROSS JOIN bi, mu
+  WHERE NOT EXISTS (SELECT 1 FROM current_ratings c WHERE c.user_id = u.user_id AND c.movie_id = bi.movie_id))
+WHERE rk <= 10
+""", *_CLEAN, *_bias_views("current_ratings", 3.0))
+
+INGEST_RATING_LINES_REFERENCE_SQL = INGEST_RATING_LINES_SQL
+QUARANTINE_RATING_LINES_REFERENCE_SQL = QUARANTINE_RATING_LINES_SQL
+INGEST_MOVIE_LINES_REFERENCE_SQL = INGEST_MOVIE_LINES_SQL
+PATTERN_CHECK_REFERENCE_SQL = PATTERN_CHECK_SQL
+VALIDATE_RATINGS_SNAPSHOT_REFERENCE_SQL = VALIDATE_RATINGS_SNAPSHOT_SQL
+TABLE_SHAPE_REFERENCE_SQL = TABLE_SHAPE_SQL
+RATING_LEVELS_REFERENCE_SQL = RATING_LEVELS_SQL
+MISSING_CHECK_REFERENCE_SQL = MISSING_CHECK_SQL
