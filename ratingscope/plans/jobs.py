@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.metrics import mae, rmse
 from ..operators import (alternating, bias_model, bootstrap, catalogue, cleaning, evaluation, factorization,
-                         profiling, ranking, recommend, splitting)
+                         profiling, ranking, recommend, similarity, splitting)
 from ..sources import dat
 from ..sources.tables import read_table_stream
 from ..streaming import feed, refresh
@@ -648,6 +648,22 @@ def matrix_factorization(spark: SparkSession, tables_dir: str, rank: int = 10, r
     return (factorization.predict_factors(model, validation_table(ws).select("user_id", "movie_id", "rating")))
 
 
+def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, rank: int = 10, lam: float = 3.0,
+                   reg: float = 0.1) -> DataFrame:
+    """Per rated movie, the ``k`` movies most alike in who rated them and how.
+
+    ALS factors of the bias model's residuals on all current ratings describe
+    each movie by the users who rated it above or below what the mean and the
+    two effects predict; movies are compared by the cosine of those factors,
+    exactly over every pair, and the table is written.
+    """
+    ws = _ws(spark, tables_dir)
+    current = clean_ratings_table(ws)
+    model = factorization.fit_factors(current, bias_model.fit(current, lam), rank=rank, reg=reg)
+    vectors = ws.table(f"movie_factors_r{rank}", model.movie_factors)
+    return ws.table(f"similar_movies_{k}", lambda: similarity.most_similar(vectors, k))
+
+
 def lambda_tuning_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune lambda on a split of training only, then test once on validation."""
     ws = _ws(spark, tables_dir)
