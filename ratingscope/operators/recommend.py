@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import tie_safe
 from .bias_model import BiasModel
+from .numbering import number_rows
 
 
 def global_ranks(movie_effects: DataFrame) -> DataFrame:
     """``movie_id, b_i, g``: dense 1-based rank by rounded b_i descending, then
-    movie_id.  Ranks come from a distributed sort and ``zipWithIndex``."""
-    spark = movie_effects.sparkSession
-    ordered = movie_effects.select("movie_id", "b_i").orderBy(tie_safe("b_i").desc_nulls_last(), F.asc("movie_id"))
-    indexed = ordered.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1] + 1))
-    return spark.createDataFrame(indexed, "movie_id long, b_i double, g long")
+    movie_id, numbered from a range-partitioned sort."""
+    order = [tie_safe("b_i").desc_nulls_last(), F.asc("movie_id")]
+    return number_rows(movie_effects.select("movie_id", "b_i"), order, "g").select("movie_id", "b_i", "g")
 
 
 def recommend_top_movies(model: BiasModel, rated: DataFrame, k: int = 10) -> DataFrame:
