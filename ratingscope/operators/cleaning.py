@@ -27,15 +27,21 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     then the larger rating.
 
     Usable means a rating on the half-star scale and a ts inside the snapshot
-    span.  The reduction is a single grouped ``max`` over a struct, so partial
-    aggregation collapses repeats before the shuffle.
+    span; both tests are plain comparisons, so Parquet row groups can be
+    skipped on their statistics.  ``(ts, rating)`` is packed into one long,
+    ``ts * 16 + 2 * rating`` (twice a rating is 1 to 10), whose maximum is the
+    latest ts and then the larger rating: a single fixed-width ``max``, so the
+    reduction is a hash aggregate with partial aggregation before the shuffle.
     """
-    latest = F.max(F.struct("ts", "rating")).alias("latest")
+    usable = F.col("rating").isin(RATING_LEVELS) & F.col("ts").between(TS_FIRST, TS_LAST)
+    packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("long")
     return (ratings
-            .filter(is_rating_level("rating") & is_usable_ts("ts"))
+            .filter(usable)
             .groupBy("user_id", "movie_id")
-            .agg(latest)
-            .select("user_id", "movie_id", F.col("latest.rating").alias("rating"), F.col("latest.ts").alias("ts")))
+            .agg(F.max(packed).alias("_latest"))
+            .select("user_id", "movie_id",
+                    (F.col("_latest").bitwiseAND(15).cast("double") / 2).alias("rating"),
+                    F.shiftright("_latest", 4).alias("ts")))
 
 
 CURRENT_RATINGS_SQL = f"""
