@@ -57,12 +57,17 @@ SELECT user_id, movie_id, rating, ts FROM (
 def validate_ratings_snapshot(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows breaking each data-quality rule: ``rule, n_rows, ok``.
 
-    Identical rows are first counted as copies (partial aggregation absorbs a
-    hot group of copies), then pairs are summarised.  The unknown-movie check
-    joins per-movie counts, not rows, to the catalogue keys.
+    One pass over the snapshot: each row is flagged as listed or not against
+    the distinct catalogue keys (a broadcast when the catalogue is small, a
+    skew-split join otherwise), identical rows are counted as copies (partial
+    aggregation absorbs a hot group of copies), then pairs are summarised and
+    summed into one row.
     """
     r, ts = F.col("rating"), F.col("ts")
-    copies = ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(F.count(F.lit(1)).alias("copies"))
+    listed = movies.select("movie_id").distinct().withColumn("_listed", F.lit(True))
+    flagged = ratings.join(listed, "movie_id", "left")
+    copies = (flagged.groupBy("user_id", "movie_id", "rating", "ts")
+              .agg(F.count(F.lit(1)).alias("copies"), F.max(F.col("_listed").isNotNull()).alias("listed")))
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("copies")).otherwise(0))
@@ -76,18 +81,15 @@ def validate_ratings_snapshot(ratings: DataFrame, movies: DataFrame) -> DataFram
         weighted(ts.isNull()).alias("ts_null"),
         weighted(ts > MILLIS_THRESHOLD).alias("ts_millis"),
         weighted((ts <= MILLIS_THRESHOLD) & ((ts < TS_FIRST) | (ts > TS_LAST))).alias("ts_out_of_span"),
+        weighted(~F.col("listed")).alias("unknown_movie"),
     ))
-    pair_totals = pairs.agg(
+    wide = pairs.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in
-          ["rating_null", "rating_nan", "rating_out_of_scale", "ts_null", "ts_millis", "ts_out_of_span"]],
+          ["rating_null", "rating_nan", "rating_out_of_scale", "ts_null", "ts_millis", "ts_out_of_span",
+           "unknown_movie"]],
         F.coalesce(F.sum("repeats"), F.lit(0)).cast("long").alias("exact_repeat"),
         F.count_if(F.col("versions") >= 2).cast("long").alias("rerated_pair"),
     )
-    listed = movies.select("movie_id").distinct()
-    per_movie = copies.groupBy("movie_id").agg(F.sum("copies").alias("n"))
-    unknown = (per_movie.join(listed, "movie_id", "left_anti")
-               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("unknown_movie")))
-    wide = pair_totals.crossJoin(unknown)
     stacked = ", ".join(f"'{name}', {name}" for name in RULES)
     return (wide.selectExpr(f"stack({len(RULES)}, {stacked}) AS (rule, n_rows)")
             .withColumn("ok", F.col("n_rows") == 0))
