@@ -109,15 +109,17 @@ def latest_changes(events: DataFrame) -> DataFrame:
 
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     """The ratings after the changes: an upsert sets rating and ts, a delete
-    removes the pair, pairs without changes keep their row."""
-    c = changes.select("user_id", "movie_id", F.col("op").alias("_op"), F.col("rating").alias("_rating"),
-                       F.col("ts").alias("_ts"))
-    merged = current.join(c, ["user_id", "movie_id"], "full_outer")
-    changed = F.col("_op").isNotNull()
-    return (merged.filter(~changed | (F.col("_op") == "upsert"))
-            .select("user_id", "movie_id",
-                    F.when(changed, F.col("_rating")).otherwise(F.col("rating")).alias("rating"),
-                    F.when(changed, F.col("_ts")).otherwise(F.col("ts")).alias("ts")))
+    removes the pair, pairs without changes keep their row.
+
+    Written as ``current`` without the changed pairs, plus the upserts.  The
+    anti join lets Spark broadcast the changes (a month of feed against years
+    of ratings) so the current table is filtered where it lies instead of
+    being shuffled; large changes fall back to a shuffled join.
+    """
+    keys = changes.select("user_id", "movie_id")
+    kept = current.select("user_id", "movie_id", "rating", "ts").join(keys, ["user_id", "movie_id"], "left_anti")
+    upserts = changes.filter(F.col("op") == "upsert").select("user_id", "movie_id", "rating", "ts")
+    return kept.unionByName(upserts)
 
 
 def approx_top_movies(events: DataFrame, k: int = 20) -> DataFrame:
