@@ -137,3 +137,36 @@ def leaderboard(train: DataFrame, validation: DataFrame, random_rmse: DataFrame,
     entries = [F.struct(F.lit(step + 1).alias("step"), F.lit(name).alias("method"), c.cast("double").alias("rmse"))
                for step, (name, c) in enumerate(zip(LEADERBOARD_METHODS, cols))]
     return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.step", "e.method", "e.rmse")
+
+
+# Lower edges of the user-activity buckets: training ratings per user.
+ACTIVITY_EDGES = [1, 10, 20, 50, 100, 200, 500, 1000]
+
+
+def error_by_activity(train: DataFrame, scored: DataFrame, edges: list[int] | None = None) -> DataFrame:
+    """Error of scored rows by how many training ratings their user has:
+    ``bucket, min_ratings, below, n_users, n_rows, rmse, mae``.
+
+    Bucket ``i`` holds users with ``edges[i] <= n < edges[i + 1]`` training
+    ratings (``below`` is null for the last); only buckets with scored rows
+    appear.  Users are counted once per pass over the training rows, and
+    the scored rows are summed per bucket after a keyed join.
+    """
+    edges = sorted(set(ACTIVITY_EDGES if edges is None else edges))
+    n = F.col("n_train")
+    bucket = F.lit(-1)
+    for i, lo in enumerate(edges):
+        bucket = F.when(n >= lo, F.lit(i)).otherwise(bucket)
+    per_user = (train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train"))
+                .withColumn("bucket", bucket).filter(F.col("bucket") >= 0).select("user_id", "bucket"))
+    rows = scored.filter(F.col("pred").isNotNull() & F.col("rating").isNotNull()).join(per_user, "user_id")
+    lo = F.element_at(F.array(*[F.lit(e).cast("long") for e in edges]), F.col("bucket") + 1)
+    hi = F.element_at(F.array(*[F.lit(e).cast("long") for e in edges[1:]] + [F.lit(None).cast("long")]),
+                      F.col("bucket") + 1)
+    return (rows.groupBy("bucket").agg(
+                F.count_distinct("user_id").alias("n_users"),
+                F.count(F.lit(1)).alias("n_rows"),
+                F.sqrt(F.avg(F.pow(F.col("rating") - F.col("pred"), 2))).alias("rmse"),
+                F.avg(F.abs(F.col("rating") - F.col("pred"))).alias("mae"))
+            .select(F.col("bucket").cast("int"), lo.alias("min_ratings"), hi.alias("below"),
+                    "n_users", "n_rows", "rmse", "mae"))

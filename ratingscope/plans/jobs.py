@@ -463,6 +463,17 @@ def _tuned_predictions(ws: Workspace) -> DataFrame:
     return bias_model.predict(model, validation_table(ws))
 
 
+def rmse_by_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation error of the tuned model by users' training activity.
+
+    The project's exploration finds many users with few ratings, the case
+    regularization is for; this shows how the tuned model's error falls as a
+    user's training ratings grow.
+    """
+    ws = _ws(spark, tables_dir)
+    return evaluation.error_by_activity(train_table(ws), _tuned_predictions(ws))
+
+
 def best_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Validation rows with the highest tuned prediction."""
     ws = _ws(spark, tables_dir)
@@ -1072,3 +1083,30 @@ VALIDATE_RATINGS_SNAPSHOT_REFERENCE_SQL = VALIDATE_RATINGS_SNAPSHOT_SQL
 TABLE_SHAPE_REFERENCE_SQL = TABLE_SHAPE_SQL
 RATING_LEVELS_REFERENCE_SQL = RATING_LEVELS_SQL
 MISSING_CHECK_REFERENCE_SQL = MISSING_CHECK_SQL
+
+_TUNED = (*_SPLIT, ("sweep", LAMBDA_SWEEP_SQL), ("best", _BEST),
+          ("mu", "SELECT avg(rating) AS mu FROM train"),
+          ("bi", "SELECT movie_id, sum(rating - mu) / (count(*) + (SELECT lam FROM best)) AS b_i "
+                 "FROM train, mu GROUP BY movie_id"),
+          ("bu", "SELECT t.user_id, sum(t.rating - mu - b_i) / (count(*) + (SELECT lam FROM best)) AS b_u "
+                 "FROM train t JOIN bi USING (movie_id), mu GROUP BY t.user_id"))
+
+_EDGES = evaluation.ACTIVITY_EDGES
+_BUCKET = " ".join(f"WHEN n_train >= {lo} THEN {len(_EDGES) - 1 - j}"
+                   for j, lo in enumerate(reversed(_EDGES)))
+RMSE_BY_USER_ACTIVITY_SQL = with_views(f"""
+WITH per_user AS (
+  SELECT user_id, CASE {_BUCKET} END AS bucket FROM (SELECT user_id, count(*) AS n_train FROM train GROUP BY user_id)
+), scored AS (
+  SELECT v.user_id, v.rating, mu + b_i + b_u AS pred
+  FROM validation v LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id), mu
+)
+SELECT CAST(bucket AS INTEGER) AS bucket,
+       CAST(list_extract([{", ".join(str(e) for e in _EDGES)}], bucket + 1) AS BIGINT) AS min_ratings,
+       CAST(list_extract([{", ".join(str(e) for e in _EDGES[1:])}, NULL], bucket + 1) AS BIGINT) AS below,
+       count(DISTINCT s.user_id) AS n_users, count(*) AS n_rows,
+       sqrt(avg((rating - pred) ^ 2)) AS rmse, avg(abs(rating - pred)) AS mae
+FROM scored s JOIN per_user USING (user_id)
+WHERE pred IS NOT NULL AND rating IS NOT NULL AND bucket IS NOT NULL
+GROUP BY bucket
+""", *_TUNED)
