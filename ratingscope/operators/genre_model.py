@@ -1,0 +1,41 @@
+"""A genre effect on top of the bias model.
+
+After ``mu + b_i + b_u`` the training residuals are averaged per genre
+combination (the whole pipe-separated string, as the project's exploration
+groups them), shrunk by the same penalty:
+
+    b_g(lam) = sum(rating - mu - b_i - b_u) / (n_g + lam)
+
+over the training ratings of movies whose catalogue genres equal ``g``.
+Movies without a catalogue entry or genres get no genre effect (0).  The
+grouping is by genre string, so the hot movie's combination is one group;
+partial aggregation sums it before the shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .bias_model import BiasModel, check_lambda, predict
+
+
+def _with_genres(df: DataFrame, movies: DataFrame) -> DataFrame:
+    return df.join(movies.select("movie_id", "genres"), "movie_id", "left")
+
+
+def genre_effects(train: DataFrame, movies: DataFrame, model: BiasModel, lam: float) -> DataFrame:
+    """``genres, n, b_g`` for every genre string among the training ratings."""
+    lam = check_lambda(lam)
+    scored = predict(model, train.select("user_id", "movie_id", "rating"), cold="drop")
+    return (_with_genres(scored, movies).filter(F.col("genres").isNotNull())
+            .groupBy("genres").agg(F.count(F.lit(1)).alias("n"),
+                                   F.sum(F.col("rating") - F.col("pred")).alias("_s"))
+            .select("genres", "n", (F.col("_s") / (F.col("n") + F.lit(lam))).alias("b_g")))
+
+
+def predict_with_genre(model: BiasModel, effects: DataFrame, movies: DataFrame, df: DataFrame) -> DataFrame:
+    """``df`` plus ``pred`` (bias model) and ``pred_genre`` (plus the genre effect)."""
+    base = predict(model, df)
+    return (_with_genres(base, movies).join(effects.select("genres", "b_g"), "genres", "left")
+            .select(*df.columns, "pred", (F.col("pred") + F.coalesce(F.col("b_g"), F.lit(0.0))).alias("pred_genre")))

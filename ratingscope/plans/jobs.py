@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.metrics import mae, rmse
+from ..functions.metrics import mae, rmse, rmse_col
 from ..operators import (alternating, bias_model, bootstrap, catalogue, cleaning, evaluation, factorization,
-                         profiling, ranking, recommend, similarity, splitting)
+                         genre_model, profiling, ranking, recommend, similarity, splitting)
 from ..sources import dat
 from ..sources.tables import read_table_stream
 from ..streaming import feed, refresh
@@ -474,6 +474,30 @@ def rmse_by_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.error_by_activity(train_table(ws), _tuned_predictions(ws))
 
 
+def _tuned_genre_model(ws: Workspace):
+    lam = tuned_lambda(ws)
+    lam = 0.0 if lam is None else lam
+    model = bias_model.fit(train_table(ws), lam)
+    effects = ws.table("genre_effects", lambda: genre_model.genre_effects(train_table(ws), ws.source("movies"), model, lam))
+    return lam, model, effects
+
+
+def genre_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre-combination effects on the tuned model's training residuals; writes the table."""
+    _, _, effects = _tuned_genre_model(_ws(spark, tables_dir))
+    return effects
+
+
+def genre_effect_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation RMSE of the tuned model without and with the genre effect."""
+    ws = _ws(spark, tables_dir)
+    lam, model, effects = _tuned_genre_model(ws)
+    scored = genre_model.predict_with_genre(model, effects, ws.source("movies"),
+                                            validation_table(ws).select("user_id", "movie_id", "rating"))
+    return scored.agg(F.lit(float(lam)).alias("lam"), rmse_col("rating", "pred").alias("rmse_movie_user"),
+                      rmse_col("rating", "pred_genre").alias("rmse_movie_user_genre"))
+
+
 def best_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Validation rows with the highest tuned prediction."""
     ws = _ws(spark, tables_dir)
@@ -1110,3 +1134,24 @@ FROM scored s JOIN per_user USING (user_id)
 WHERE pred IS NOT NULL AND rating IS NOT NULL AND bucket IS NOT NULL
 GROUP BY bucket
 """, *_TUNED)
+
+GENRE_EFFECTS_SQL = with_views("""
+SELECT m.genres, count(*) AS n, sum(t.rating - (mu + b_i + b_u)) / (count(*) + (SELECT lam FROM best)) AS b_g
+FROM train t JOIN bi USING (movie_id) JOIN bu USING (user_id) JOIN movies m USING (movie_id), mu
+WHERE m.genres IS NOT NULL
+GROUP BY m.genres
+""", *_TUNED)
+
+GENRE_EFFECT_RMSE_SQL = with_views("""
+WITH scored AS (
+  SELECT v.rating, mu + b_i + b_u AS pred, mu + b_i + b_u + coalesce(g.b_g, 0) AS pred_genre
+  FROM validation v LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id)
+  LEFT JOIN movies m USING (movie_id) LEFT JOIN genre_effects g ON g.genres = m.genres, mu
+)
+SELECT (SELECT lam FROM best) AS lam,
+       CASE WHEN count(*) = 0 OR count_if(rating IS NULL OR pred IS NULL) > 0 THEN NULL
+            ELSE sqrt(avg((rating - pred) ^ 2)) END AS rmse_movie_user,
+       CASE WHEN count(*) = 0 OR count_if(rating IS NULL OR pred_genre IS NULL) > 0 THEN NULL
+            ELSE sqrt(avg((rating - pred_genre) ^ 2)) END AS rmse_movie_user_genre
+FROM scored
+""", *_TUNED, ("genre_effects", GENRE_EFFECTS_SQL))

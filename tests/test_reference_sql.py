@@ -53,6 +53,8 @@ PAIRS = [
     ("rating_levels", jobs.RATING_LEVELS_REFERENCE_SQL),
     ("recommend_top_movies", jobs.RECOMMEND_TOP_MOVIES_SQL),
     ("rmse_by_user_activity", jobs.RMSE_BY_USER_ACTIVITY_SQL),
+    ("genre_effects", jobs.GENRE_EFFECTS_SQL),
+    ("genre_effect_rmse", jobs.GENRE_EFFECT_RMSE_SQL),
     ("regularized_movie_effects", jobs.REGULARIZED_MOVIE_EFFECTS_SQL),
     ("regularized_user_effects", jobs.REGULARIZED_USER_EFFECTS_SQL),
     ("rmse_error", jobs.RMSE_ERROR_SQL),
