@@ -57,9 +57,9 @@ def presence_matrix(df: DataFrame, n_users: int = 100, n_movies: int = 100, seed
     users = sample_keys(df, "user_id", n_users, seed)
     rated_by_sample = df.join(F.broadcast(users), "user_id", "left_semi")
     movie_ids = [r["movie_id"] for r in sample_keys(rated_by_sample, "movie_id", n_movies, seed).collect()]
-    pairs = df.select("user_id", "movie_id").distinct().withColumn("rated", F.lit(1))
+    pairs = rated_by_sample.select("user_id", "movie_id").distinct().withColumn("rated", F.lit(1))
     if not movie_ids:
         return users.select("user_id", F.lit(None).cast("long").alias("movie_id"), F.lit(None).cast("int").alias("rated")).limit(0)
     grid = users.select("user_id", F.explode(F.array(*[F.lit(m).cast("long") for m in movie_ids])).alias("movie_id"))
-    return grid.join(pairs.join(F.broadcast(users), "user_id", "left_semi"), ["user_id", "movie_id"], "left").select(
+    return grid.join(pairs, ["user_id", "movie_id"], "left").select(
         "user_id", "movie_id", F.col("rated").cast("int").alias("rated"))
