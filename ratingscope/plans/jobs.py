@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.metrics import mae, rmse, rmse_col
 from ..operators import (alternating, bias_model, bootstrap, catalogue, cleaning, evaluation, factorization,
-                         genre_model, profiling, ranking, recommend, similarity, splitting)
+                         profiling, ranking, recommend, residual_effects, similarity, splitting)
 from ..sources import dat
 from ..sources.tables import read_table_stream
 from ..streaming import feed, refresh
@@ -478,7 +478,7 @@ def _tuned_genre_model(ws: Workspace):
     lam = tuned_lambda(ws)
     lam = 0.0 if lam is None else lam
     model = bias_model.fit(train_table(ws), lam)
-    effects = ws.table("genre_effects", lambda: genre_model.genre_effects(train_table(ws), ws.source("movies"), model, lam))
+    effects = ws.table("genre_effects", lambda: residual_effects.genre_effects(train_table(ws), ws.source("movies"), model, lam))
     return lam, model, effects
 
 
@@ -492,12 +492,36 @@ def genre_effect_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the tuned model without and with the genre effect."""
     ws = _ws(spark, tables_dir)
     lam, model, effects = _tuned_genre_model(ws)
-    scored = genre_model.predict_with_genre(model, effects, ws.source("movies"),
+    scored = residual_effects.predict_with_genre(model, effects, ws.source("movies"),
                                             validation_table(ws).select("user_id", "movie_id", "rating"))
     return scored.agg(F.lit(float(lam)).alias("lam"), rmse_col("rating", "pred").alias("rmse_movie_user"),
                       rmse_col("rating", "pred_genre").alias("rmse_movie_user_genre"))
 
 
+def _tuned_week_model(ws: Workspace):
+    lam = tuned_lambda(ws)
+    lam = 0.0 if lam is None else lam
+    model = bias_model.fit(train_table(ws), lam)
+    effects = ws.table("week_effects", lambda: residual_effects.week_effects(train_table(ws), model, lam))
+    return lam, model, effects
+
+
+def week_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar-week effects on the tuned model's training residuals; writes the table."""
+    _, _, effects = _tuned_week_model(_ws(spark, tables_dir))
+    return effects
+
+
+def week_effect_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation RMSE of the tuned model without and with the week effect."""
+    ws = _ws(spark, tables_dir)
+    lam, model, effects = _tuned_week_model(ws)
+    scored = residual_effects.predict_with_week(model, effects,
+                                                validation_table(ws).select("user_id", "movie_id", "rating", "ts"))
+    return scored.agg(F.lit(float(lam)).alias("lam"), rmse_col("rating", "pred").alias("rmse_movie_user"),
+                      rmse_col("rating", "pred_week").alias("rmse_movie_user_week"))
+
+
 def best_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Validation rows with the highest tuned prediction."""
     ws = _ws(spark, tables_dir)
@@ -1155,3 +1179,24 @@ SELECT (SELECT lam FROM best) AS lam,
             ELSE sqrt(avg((rating - pred_genre) ^ 2)) END AS rmse_movie_user_genre
 FROM scored
 """, *_TUNED, ("genre_effects", GENRE_EFFECTS_SQL))
+
+WEEK_EFFECTS_SQL = with_views("""
+SELECT CAST(floor(t.ts / 604800) AS BIGINT) AS week, count(*) AS n,
+       sum(t.rating - (mu + b_i + b_u)) / (count(*) + (SELECT lam FROM best)) AS b_t
+FROM train t JOIN bi USING (movie_id) JOIN bu USING (user_id), mu
+GROUP BY 1
+""", *_TUNED)
+
+WEEK_EFFECT_RMSE_SQL = with_views("""
+WITH scored AS (
+  SELECT v.rating, mu + b_i + b_u AS pred, mu + b_i + b_u + coalesce(w.b_t, 0) AS pred_week
+  FROM validation v LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id)
+  LEFT JOIN week_effects w ON w.week = CAST(floor(v.ts / 604800) AS BIGINT), mu
+)
+SELECT (SELECT lam FROM best) AS lam,
+       CASE WHEN count(*) = 0 OR count_if(rating IS NULL OR pred IS NULL) > 0 THEN NULL
+            ELSE sqrt(avg((rating - pred) ^ 2)) END AS rmse_movie_user,
+       CASE WHEN count(*) = 0 OR count_if(rating IS NULL OR pred_week IS NULL) > 0 THEN NULL
+            ELSE sqrt(avg((rating - pred_week) ^ 2)) END AS rmse_movie_user_week
+FROM scored
+""", *_TUNED, ("week_effects", WEEK_EFFECTS_SQL))

@@ -55,6 +55,8 @@ PAIRS = [
     ("rmse_by_user_activity", jobs.RMSE_BY_USER_ACTIVITY_SQL),
     ("genre_effects", jobs.GENRE_EFFECTS_SQL),
     ("genre_effect_rmse", jobs.GENRE_EFFECT_RMSE_SQL),
+    ("week_effects", jobs.WEEK_EFFECTS_SQL),
+    ("week_effect_rmse", jobs.WEEK_EFFECT_RMSE_SQL),
     ("regularized_movie_effects", jobs.REGULARIZED_MOVIE_EFFECTS_SQL),
     ("regularized_user_effects", jobs.REGULARIZED_USER_EFFECTS_SQL),
     ("rmse_error", jobs.RMSE_ERROR_SQL),
