@@ -695,16 +695,71 @@ def alternating_bias_fit(spark: SparkSession, tables_dir: str, lam: float = 3.0)
     return (bias_model.BiasModel(mu, lam, b_i, b_u).terms().filter(F.col("kind") != "mean"))
 
 
-def matrix_factorization(spark: SparkSession, tables_dir: str, rank: int = 10, reg: float = 0.1) -> DataFrame:
-    """Validation predicted by the tuned bias model plus rank-``rank`` factors; writes the factor tables."""
+def inner_split_tables(ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """A warm split of the training part (its own seed): tuning data that
+    never touches validation."""
+    ws.table("inner_split", lambda: splitting.warm_split(train_table(ws), seed=2), partition_by=["split"])
+    return (ws.part("inner_split", "split", "train").drop("split"),
+            ws.part("inner_split", "split", "validation").drop("split"))
+
+
+# ALS penalties tried on the inner split; the one with the lowest inner RMSE is used.
+FACTOR_PENALTIES = [0.1, 0.3, 1.0]
+
+
+def factor_penalty(ws: Workspace, rank: int = 10) -> float:
+    """The ALS penalty with the lowest RMSE on the inner split, ties to the smaller."""
+    inner_train, inner_val = inner_split_tables(ws)
+    lam = evaluation.best_lambda(evaluation.lambda_sweep(inner_train, inner_val)).first()
+    bias = bias_model.fit(inner_train, 0.0 if lam is None else lam["lam"])
+    scored = []
+    for reg in FACTOR_PENALTIES:
+        model = factorization.fit_factors(inner_train, bias, rank=rank, reg=reg)
+        value = rmse(factorization.predict_factors(model, inner_val.select("user_id", "movie_id", "rating"))).first()
+        if value is not None and value["rmse"] is not None:
+            scored.append((round(value["rmse"], 9), reg))
+    return min(scored)[1] if scored else FACTOR_PENALTIES[0]
+
+
+def factor_predictions_table(ws: Workspace, rank: int = 10, reg: float | None = None) -> DataFrame:
+    """Validation predictions of the tuned bias model plus ALS factors,
+    fitted once per run; the factor tables are written beside them.  Without
+    ``reg`` the penalty is chosen on the inner split of the training part."""
+    def build() -> DataFrame:
+        train = train_table(ws)
+        lam = tuned_lambda(ws)
+        bias = bias_model.fit(train, 0.0 if lam is None else lam)
+        penalty = factor_penalty(ws, rank) if reg is None else reg
+        model = factorization.fit_factors(train, bias, rank=rank, reg=penalty)
+        ws.table(f"factors_r{rank}/users", model.user_factors)
+        ws.table(f"factors_r{rank}/movies", model.movie_factors)
+        return factorization.predict_factors(model, validation_table(ws).select("user_id", "movie_id", "rating"))
+    name = f"factor_predictions_r{rank}" + ("" if reg is None else f"_reg{reg:g}")
+    return ws.table(name, build)
+
+
+def matrix_factorization(spark: SparkSession, tables_dir: str, rank: int = 10, reg: float | None = None) -> DataFrame:
+    """Validation predicted by the tuned bias model plus rank-``rank`` factors; writes the factor tables.
+    The ALS penalty is chosen on a split of the training part unless given."""
+    return factor_predictions_table(_ws(spark, tables_dir), rank, reg)
+
+
+def extended_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model comparison extended by the genre effect, the week effect and
+    the rank-10 factors, each on top of the tuned bias model and scored on the
+    same validation rows: ``step, method, rmse``."""
     ws = _ws(spark, tables_dir)
-    train = train_table(ws)
-    lam = tuned_lambda(ws)
-    bias = bias_model.fit(train, 0.0 if lam is None else lam)
-    model = factorization.fit_factors(train, bias, rank=rank, reg=reg)
-    ws.table(f"factors_r{rank}/users", model.user_factors)
-    ws.table(f"factors_r{rank}/movies", model.movie_factors)
-    return (factorization.predict_factors(model, validation_table(ws).select("user_id", "movie_id", "rating")))
+    genre = genre_effect_rmse(spark, tables_dir).select(F.col("rmse_movie_user_genre").alias("rmse"))
+    week = week_effect_rmse(spark, tables_dir).select(F.col("rmse_movie_user_week").alias("rmse"))
+    factors = rmse(factor_predictions_table(ws))
+    extra = [("Regularized bi and bu + genre", genre), ("Regularized bi and bu + week", week),
+             ("Regularized bi and bu + rank-10 factors", factors)]
+    board = leaderboard(spark, tables_dir)
+    first = len(evaluation.LEADERBOARD_METHODS) + 1
+    for offset, (method, row) in enumerate(extra):
+        board = board.unionByName(row.select(F.lit(first + offset).alias("step"), F.lit(method).alias("method"),
+                                             F.col("rmse").cast("double").alias("rmse")))
+    return board
 
 
 def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, rank: int = 10, lam: float = 3.0,
@@ -727,10 +782,7 @@ def lambda_tuning_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame
     """Tune lambda on a split of training only, then test once on validation."""
     ws = _ws(spark, tables_dir)
     train = train_table(ws)
-    inner = ws.table("inner_split", lambda: splitting.warm_split(train, seed=2), partition_by=["split"])
-    inner_train = ws.part("inner_split", "split", "train").drop("split")
-    inner_val = ws.part("inner_split", "split", "validation").drop("split")
-    del inner
+    inner_train, inner_val = inner_split_tables(ws)
     best = evaluation.best_lambda(evaluation.lambda_sweep(inner_train, inner_val)).first()
     if best is None:
         return spark.createDataFrame([], "lam double, tune_rmse double, rmse double")

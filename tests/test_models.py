@@ -189,3 +189,18 @@ def test_recommendations_exclude_rated_movies(spark, small_dir):
     rated = jobs.clean_ratings_table(jobs._ws(spark, small_dir))
     assert recs.join(rated, ["user_id", "movie_id"]).count() == 0
     assert recs.groupBy("user_id").agg(F.max("rank").alias("r")).filter(F.col("r") > 10).count() == 0
+
+
+def test_extended_leaderboard_agrees_with_its_parts(spark, small_dir):
+    board = {r["step"]: r for r in jobs.extended_leaderboard(spark, small_dir).collect()}
+    base = {r["step"]: r for r in jobs.leaderboard(spark, small_dir).collect()}
+    assert sorted(board) == list(range(1, 11))
+    for step, row in base.items():
+        assert board[step]["method"] == row["method"] and board[step]["rmse"] == row["rmse"]
+    genre = jobs.genre_effect_rmse(spark, small_dir).first()
+    week = jobs.week_effect_rmse(spark, small_dir).first()
+    factors = jobs.matrix_factorization(spark, small_dir)
+    factor_rmse = factors.selectExpr("sqrt(avg(pow(rating - pred, 2))) AS r").first()["r"]
+    assert abs(board[8]["rmse"] - genre["rmse_movie_user_genre"]) < 1e-12
+    assert abs(board[9]["rmse"] - week["rmse_movie_user_week"]) < 1e-12
+    assert abs(board[10]["rmse"] - factor_rmse) < 1e-12
