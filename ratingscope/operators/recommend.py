@@ -9,6 +9,13 @@ ranks.  That range always holds at least ``k`` unrated movies, and the extra
 ``k`` ranks keep near-ties on the rounded prediction exact.  The candidate
 rows number ``2k`` per user plus at most one per rating, and no user's
 candidates exceed the catalogue.
+
+Hot groups are split.  Every user's candidates start at rank 1, so the first
+ranks are keys shared by all users: ranks up to ``HEAD_RANKS`` (a table of at
+most that many rows) are joined by broadcast and only the tail is shuffled.
+A user holding a large share of all ratings has that many candidates, so the
+top ``k`` is taken in two steps: within (user, salt) sub-groups of the
+user's candidates, then over the at most ``SALTS * k`` survivors per user.
 """
 
 from __future__ import annotations
@@ -20,6 +27,12 @@ from ..functions.columns import tie_safe
 from .bias_model import BiasModel
 from .numbering import number_rows
 
+# Ranks joined by broadcast: a bounded head shared by every user's candidates.
+HEAD_RANKS = 4096
+
+# Sub-groups per user for the first step of the top-k.
+SALTS = 16
+
 
 def global_ranks(movie_effects: DataFrame) -> DataFrame:
     """``movie_id, b_i, g``: dense 1-based rank by rounded b_i descending, then
@@ -40,14 +53,21 @@ def recommend_top_movies(model: BiasModel, rated: DataFrame, k: int = 10) -> Dat
     c_u = (rated_ranks.join(n_u, "user_id")
            .filter(F.col("g") <= F.col("n_u") + k)
            .groupBy("user_id").agg(F.count(F.lit(1)).alias("c_u")))
-    bound = (n_u.join(c_u, "user_id", "left").crossJoin(F.broadcast(n_movies))
-             .select("user_id", F.least(F.col("m"), F.lit(2 * k) + F.coalesce(F.col("c_u"), F.lit(0))).alias("top")))
-    candidates = (bound.filter(F.col("top") >= 1)
-                  .select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("top"))).alias("g"))
-                  .join(rated_ranks, ["user_id", "g"], "left_anti")
-                  .join(ranks, "g")
-                  .join(model.user_effects, "user_id")
-                  .withColumn("pred", F.lit(model.mu) + F.col("b_i") + F.col("b_u")))
-    w = Window.partitionBy("user_id").orderBy(tie_safe("pred").desc(), F.asc("movie_id"))
-    return (candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    top = F.least(F.col("m"), F.lit(2 * k) + F.coalesce(F.col("c_u"), F.lit(0)))
+    bound = (n_u.join(c_u, "user_id", "left").join(model.user_effects, "user_id")
+             .crossJoin(F.broadcast(n_movies)).select("user_id", "b_u", top.alias("top")))
+    wanted = (bound.filter(F.col("top") >= 1)
+              .select("user_id", "b_u", F.explode(F.sequence(F.lit(1).cast("long"), F.col("top"))).alias("g"))
+              .join(rated_ranks, ["user_id", "g"], "left_anti"))
+    head = ranks.filter(F.col("g") <= HEAD_RANKS)
+    tail = ranks.filter(F.col("g") > HEAD_RANKS)
+    named = (wanted.filter(F.col("g") <= HEAD_RANKS).join(F.broadcast(head), "g")
+             .unionByName(wanted.filter(F.col("g") > HEAD_RANKS).join(tail, "g")))
+    candidates = named.withColumn("pred", F.lit(model.mu) + F.col("b_i") + F.col("b_u"))
+    order = [tie_safe("pred").desc(), F.asc("movie_id")]
+    salted = candidates.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(SALTS)))
+    survivors = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("user_id", "_salt").orderBy(*order)))
+                 .filter(F.col("_r") <= k))
+    w = Window.partitionBy("user_id").orderBy(*order)
+    return (survivors.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("user_id", "rank", "movie_id", "pred"))

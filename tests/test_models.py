@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import duckdb_over
+from compare import assert_same_rows, duckdb_over
 from ratingscope.functions.columns import RATING_LEVELS
-from ratingscope.operators import alternating, bias_model, evaluation
+from ratingscope.operators import alternating, bias_model, evaluation, recommend
 from ratingscope.plans import jobs
 
 
@@ -204,3 +204,15 @@ def test_extended_leaderboard_agrees_with_its_parts(spark, small_dir):
     assert abs(board[8]["rmse"] - genre["rmse_movie_user_genre"]) < 1e-12
     assert abs(board[9]["rmse"] - week["rmse_movie_user_week"]) < 1e-12
     assert abs(board[10]["rmse"] - factor_rmse) < 1e-12
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_recommendations_split_head_tail_and_salted_top_k(spark, data_root, folder, monkeypatch):
+    # A head of 3 ranks and 2 salts send most candidates through the tail join and both top-k steps.
+    monkeypatch.setattr(recommend, "HEAD_RANKS", 3)
+    monkeypatch.setattr(recommend, "SALTS", 2)
+    tables = f"{data_root}/{folder}"
+    current = jobs.clean_ratings_table(jobs._ws(spark, tables))
+    got = recommend.recommend_top_movies(bias_model.fit(current, 3.0), current, 10).toPandas()
+    want = duckdb_over(tables).execute(jobs.RECOMMEND_TOP_MOVIES_SQL).df()
+    assert_same_rows(got, want)
