@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ..functions.metrics import mae, rmse, rmse_col
 from ..operators import (alternating, bias_model, bootstrap, catalogue, cleaning, evaluation, factorization,
-                         profiling, ranking, recommend, residual_effects, similarity, splitting)
+                         profiling, ranking, recommend, residual_effects, scoring, similarity, splitting)
 from ..sources import dat
 from ..sources.tables import read_table_stream
 from ..streaming import feed, refresh
 from ..functions.columns import RATING_LEVELS as _LEVELS
+from ..functions.columns import date_of_epoch_seconds
 from ..functions.sqltext import with_views
 from ..operators.cleaning import (CURRENT_RATINGS_SQL, MISSING_CHECK_SQL, RATING_LEVELS_SQL,
                                   TABLE_SHAPE_SQL, VALIDATE_RATINGS_SNAPSHOT_SQL)
@@ -82,7 +83,7 @@ def random_predictions_table(ws: Workspace) -> DataFrame:
 
 def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One valid current rating per (user, movie); writes the clean table."""
-    return (clean_ratings_table(_ws(spark, tables_dir)))
+    return clean_ratings_table(_ws(spark, tables_dir))
 
 
 def validate_ratings_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rating values of the raw snapshot, ascending."""
-    return (cleaning.rating_levels(_ws(spark, tables_dir).source("ratings")))
+    return cleaning.rating_levels(_ws(spark, tables_dir).source("ratings"))
 
 
 def missing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,17 +112,17 @@ def missing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plain stratified 10% holdout of the current ratings."""
-    return (holdout_table(_ws(spark, tables_dir)))
+    return holdout_table(_ws(spark, tables_dir))
 
 
 def warm_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 90/10 warm split; writes the train and validation tables."""
-    return (split_table(_ws(spark, tables_dir)))
+    return split_table(_ws(spark, tables_dir))
 
 
 def holdout_unseen_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out rows with a user or movie missing from the plain training part."""
-    return (splitting.unseen_holdout_rows(holdout_table(_ws(spark, tables_dir))))
+    return splitting.unseen_holdout_rows(holdout_table(_ws(spark, tables_dir)))
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,48 +144,48 @@ def _scoring_columns(df: DataFrame) -> DataFrame:
 def predict_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every validation rating predicted by the training mean."""
     ws = _ws(spark, tables_dir)
-    return (_scoring_columns(bias_model.predict_mean(train_table(ws), validation_table(ws))))
+    return _scoring_columns(bias_model.predict_mean(train_table(ws), validation_table(ws)))
 
 
 def movie_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unregularized movie effects on the training part."""
-    return (bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), 0.0))
+    return bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), 0.0)
 
 
 def user_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unregularized user effects on the training part."""
-    return (bias_model.fit(train_table(_ws(spark, tables_dir)), 0.0).user_effects)
+    return bias_model.fit(train_table(_ws(spark, tables_dir)), 0.0).user_effects
 
 
 def predict_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation predicted by mean plus movie effect."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), 0.0)
-    return (_scoring_columns(bias_model.predict(model, validation_table(ws), use_user=False)))
+    return _scoring_columns(bias_model.predict(model, validation_table(ws), use_user=False))
 
 
 def predict_movie_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation predicted by mean plus unregularized movie and user effects."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), 0.0)
-    return (_scoring_columns(bias_model.predict(model, validation_table(ws))))
+    return _scoring_columns(bias_model.predict(model, validation_table(ws)))
 
 
 def regularized_movie_effects(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Movie effects shrunk by ``lam`` on the training part."""
-    return (bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), lam))
+    return bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), lam)
 
 
 def regularized_user_effects(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """User effects on the residuals of regularized movie effects."""
-    return (bias_model.fit(train_table(_ws(spark, tables_dir)), lam).user_effects)
+    return bias_model.fit(train_table(_ws(spark, tables_dir)), lam).user_effects
 
 
 def predict_regularized(spark: SparkSession, tables_dir: str, lam: float = 3.0, cold: str = "null") -> DataFrame:
     """Validation predicted by the regularized model."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), lam)
-    return (_scoring_columns(bias_model.predict(model, validation_table(ws), cold=cold)))
+    return _scoring_columns(bias_model.predict(model, validation_table(ws), cold=cold))
 
 
 def attach_effects(spark: SparkSession, tables_dir: str, lam: float = 0.0) -> DataFrame:
@@ -193,14 +194,14 @@ def attach_effects(spark: SparkSession, tables_dir: str, lam: float = 0.0) -> Da
     train = holdout.filter(F.col("split") == "train")
     held = holdout.filter(F.col("split") == "holdout").select("user_id", "movie_id", "rating")
     model = bias_model.fit(train, lam)
-    return (bias_model.attach_effects(held, model).select("user_id", "movie_id", "rating", "b_i", "b_u"))
+    return bias_model.attach_effects(held, model).select("user_id", "movie_id", "rating", "b_i", "b_u")
 
 
 def fit_bias_model(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """The regularized model fitted on all current ratings; writes the model tables."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(clean_ratings_table(ws), lam)
-    return (model_terms_table(ws, "model_current", model))
+    return model_terms_table(ws, "model_current", model)
 
 
 def model_terms_table(ws: Workspace, name: str, model: bias_model.BiasModel) -> DataFrame:
@@ -217,46 +218,46 @@ def rmse_error(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFr
     """RMSE of the regularized predictions on validation."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), lam)
-    return (rmse(bias_model.predict(model, validation_table(ws))))
+    return rmse(bias_model.predict(model, validation_table(ws)))
 
 
 def mae_error(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """MAE of the regularized predictions on validation."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(train_table(ws), lam)
-    return (mae(bias_model.predict(model, validation_table(ws))))
+    return mae(bias_model.predict(model, validation_table(ws)))
 
 
 def evaluate_lambda(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Validation RMSE of the model fitted at one lambda."""
     ws = _ws(spark, tables_dir)
-    return (evaluation.evaluate_lambda(train_table(ws), validation_table(ws), lam))
+    return evaluation.evaluate_lambda(train_table(ws), validation_table(ws), lam)
 
 
 def lambda_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE over the lambda grid; writes the sweep table."""
-    return (sweep_table(_ws(spark, tables_dir)))
+    return sweep_table(_ws(spark, tables_dir))
 
 
 def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lambda with the lowest validation RMSE."""
-    return (evaluation.best_lambda(sweep_table(_ws(spark, tables_dir))))
+    return evaluation.best_lambda(sweep_table(_ws(spark, tables_dir)))
 
 
 def final_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit at the best lambda and compare validation RMSE with the target."""
     ws = _ws(spark, tables_dir)
-    return (evaluation.final_validation(train_table(ws), validation_table(ws), sweep=sweep_table(ws)))
+    return evaluation.final_validation(train_table(ws), validation_table(ws), sweep=sweep_table(ws))
 
 
 def rating_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bootstrap estimate of each rating level's share in training."""
-    return (shares_table(_ws(spark, tables_dir)))
+    return shares_table(_ws(spark, tables_dir))
 
 
 def predict_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random baseline predictions for validation."""
-    return (random_predictions_table(_ws(spark, tables_dir)))
+    return random_predictions_table(_ws(spark, tables_dir))
 
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +286,7 @@ def enriched_table(ws: Workspace) -> DataFrame:
 
 def enrich_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings with title and genres; unlisted movies kept."""
-    return (enriched_table(_ws(spark, tables_dir)))
+    return enriched_table(_ws(spark, tables_dir))
 
 
 def distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,12 +306,12 @@ def ratings_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume, mean, half-star share, users and movies per UTC year."""
-    return (profiling.yearly_rating_stats(clean_ratings_table(_ws(spark, tables_dir))))
+    return profiling.yearly_rating_stats(clean_ratings_table(_ws(spark, tables_dir)))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings per rating value, with log10 of the count."""
-    return (profiling.rating_distribution(clean_ratings_table(_ws(spark, tables_dir))))
+    return profiling.rating_distribution(clean_ratings_table(_ws(spark, tables_dir)))
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,41 +331,41 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sparse_movie_share(spark: SparkSession, tables_dir: str, below: int = 10) -> DataFrame:
     """Percent of rated movies with fewer than ``below`` ratings."""
-    return (profiling.sparse_movie_share(clean_ratings_table(_ws(spark, tables_dir)), below))
+    return profiling.sparse_movie_share(clean_ratings_table(_ws(spark, tables_dir)), below)
 
 
 def sparse_user_share(spark: SparkSession, tables_dir: str, below: int = 20) -> DataFrame:
     """Percent of users with fewer than ``below`` ratings, two decimals."""
-    return (profiling.sparse_user_share(clean_ratings_table(_ws(spark, tables_dir)), below))
+    return profiling.sparse_user_share(clean_ratings_table(_ws(spark, tables_dir)), below)
 
 
 def user_mean_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 1) -> DataFrame:
     """Mean rating per user with at least ``min_ratings`` ratings."""
-    return (profiling.user_mean_rating(clean_ratings_table(_ws(spark, tables_dir)), min_ratings))
+    return profiling.user_mean_rating(clean_ratings_table(_ws(spark, tables_dir)), min_ratings)
 
 
 def movie_activity_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
     """Movies by log10 rating count."""
     activity = profiling.movie_activity(clean_ratings_table(_ws(spark, tables_dir)))
-    return (profiling.histogram(activity, "n", bins, log10=True))
+    return profiling.histogram(activity, "n", bins, log10=True)
 
 
 def user_activity_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
     """Users by log10 rating count."""
     activity = profiling.user_activity(clean_ratings_table(_ws(spark, tables_dir)))
-    return (profiling.histogram(activity, "n", bins, log10=True))
+    return profiling.histogram(activity, "n", bins, log10=True)
 
 
 def movie_effect_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Unregularized movie effects in equal-width bins."""
     effects = bias_model.regularized_movie_effects(train_table(_ws(spark, tables_dir)), 0.0)
-    return (profiling.histogram(effects, "b_i", bins))
+    return profiling.histogram(effects, "b_i", bins)
 
 
 def user_mean_histogram(spark: SparkSession, tables_dir: str, bins: int = 30, min_users: int = 100) -> DataFrame:
     """Users' mean training ratings in equal-width bins, if enough users qualify."""
     means = profiling.require_min_rows(profiling.user_mean_rating(train_table(_ws(spark, tables_dir)), 1), min_users)
-    return (profiling.histogram(means, "mean_rating", bins))
+    return profiling.histogram(means, "mean_rating", bins)
 
 
 def snapshot_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,7 +379,6 @@ def snapshot_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.max("ts").alias("hi"), F.avg("rating").alias("mean_rating"))
     movies_pct = profiling.sparse_movie_share(train, 10).select(F.col("pct").alias("pct_sparse_movies"))
     users_pct = profiling.sparse_user_share(train, 20).select(F.col("pct").alias("pct_sparse_users"))
-    from ..functions.columns import date_of_epoch_seconds
     row = base.crossJoin(genres).crossJoin(movies_pct).crossJoin(users_pct)
     return (row.select("n_rows", "n_users", "n_movies", "n_genres",
                            date_of_epoch_seconds("lo").alias("first_date"), date_of_epoch_seconds("hi").alias("last_date"),
@@ -397,7 +397,7 @@ def sample_users(spark: SparkSession, tables_dir: str, k: int = 100, seed: int =
 
 def preview_latest(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The most recent current ratings."""
-    return (ranking.preview_latest(clean_ratings_table(_ws(spark, tables_dir)), k))
+    return ranking.preview_latest(clean_ratings_table(_ws(spark, tables_dir)), k)
 
 
 def top_genres(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -413,7 +413,7 @@ def top_title_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings count and mean per single genre."""
     ws = _ws(spark, tables_dir)
-    return (catalogue.genre_rating_stats(clean_ratings_table(ws), ws.source("movies")))
+    return catalogue.genre_rating_stats(clean_ratings_table(ws), ws.source("movies"))
 
 
 def title_year_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,14 +431,14 @@ def best_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Movies with the highest unregularized effect."""
     ws = _ws(spark, tables_dir)
     effects = bias_model.regularized_movie_effects(train_table(ws), 0.0)
-    return (ranking.extreme_movies(effects, _train_titles(ws), k, best=True))
+    return ranking.extreme_movies(effects, _train_titles(ws), k, best=True)
 
 
 def worst_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Movies with the lowest unregularized effect."""
     ws = _ws(spark, tables_dir)
     effects = bias_model.regularized_movie_effects(train_table(ws), 0.0)
-    return (ranking.extreme_movies(effects, _train_titles(ws), k, best=False))
+    return ranking.extreme_movies(effects, _train_titles(ws), k, best=False)
 
 
 def best_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -446,7 +446,7 @@ def best_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     ws = _ws(spark, tables_dir)
     train = train_table(ws)
     effects = bias_model.regularized_movie_effects(train, 0.0)
-    return (ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=True))
+    return ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=True)
 
 
 def worst_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -454,7 +454,7 @@ def worst_movies_support(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     ws = _ws(spark, tables_dir)
     train = train_table(ws)
     effects = bias_model.regularized_movie_effects(train, 0.0)
-    return (ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=False))
+    return ranking.extreme_movies_support(train, effects, _train_titles(ws), k, best=False)
 
 
 def _tuned_predictions(ws: Workspace) -> DataFrame:
@@ -525,13 +525,13 @@ def week_effect_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Validation rows with the highest tuned prediction."""
     ws = _ws(spark, tables_dir)
-    return (ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=True))
+    return ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=True)
 
 
 def worst_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Validation rows with the lowest tuned prediction."""
     ws = _ws(spark, tables_dir)
-    return (ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=False))
+    return ranking.extreme_predictions(_tuned_predictions(ws), _train_titles(ws), k, best=False)
 
 
 # ---------------------------------------------------------------- archive lines
@@ -547,7 +547,7 @@ def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ratings from raw ratings.dat lines; writes typed and quarantine tables."""
     ws = _ws(spark, tables_dir)
     parsed_rating_lines_table(ws)
-    return (dat.good_rating_lines(ws.part("parsed_rating_lines", "status", "good")))
+    return dat.good_rating_lines(ws.part("parsed_rating_lines", "status", "good"))
 
 
 def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -600,7 +600,7 @@ def dedup_feed_table(ws: Workspace) -> DataFrame:
 
 def feed_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per feed event, the earliest copy."""
-    return (dedup_feed_table(_ws(spark, tables_dir)))
+    return dedup_feed_table(_ws(spark, tables_dir))
 
 
 def feed_quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -616,7 +616,7 @@ def feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_late_events(spark: SparkSession, tables_dir: str, limit_seconds: float = 600.0) -> DataFrame:
     """Feed events that arrived more than ten minutes late."""
-    return (feed.late_events(dedup_feed_table(_ws(spark, tables_dir)), limit_seconds))
+    return feed.late_events(dedup_feed_table(_ws(spark, tables_dir)), limit_seconds)
 
 
 def trending_movies_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -633,7 +633,7 @@ def feed_upsert_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings with the feed's upserts and deletes applied; writes the table."""
     ws = _ws(spark, tables_dir)
     feed_quarantine_events(spark, tables_dir)
-    return (after_feed_table(ws))
+    return after_feed_table(ws)
 
 
 def refreshed_model(ws: Workspace, lam: float = 3.0) -> bias_model.BiasModel:
@@ -650,15 +650,14 @@ def refreshed_model(ws: Workspace, lam: float = 3.0) -> bias_model.BiasModel:
 
 def incremental_effects_refresh(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """The bias model after the whole feed, kept current batch by batch."""
-    return (refreshed_model(_ws(spark, tables_dir), lam).terms())
+    return refreshed_model(_ws(spark, tables_dir), lam).terms()
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Every scoring request scored by the model after the feed; writes the scores."""
     ws = _ws(spark, tables_dir)
     model = refreshed_model(ws, lam)
-    from ..operators.scoring import score_requests
-    return (ws.table("scored_requests", lambda: score_requests(ws.source("score_requests"), model)))
+    return ws.table("scored_requests", lambda: scoring.score_requests(ws.source("score_requests"), model))
 
 
 def approx_top_movies_feed(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -678,7 +677,7 @@ def recommend_top_movies(spark: SparkSession, tables_dir: str, lam: float = 3.0,
     ws = _ws(spark, tables_dir)
     current = clean_ratings_table(ws)
     model = bias_model.fit(current, lam)
-    return (ws.table(f"recommendations_{k}", lambda: recommend.recommend_top_movies(model, current, k)))
+    return ws.table(f"recommendations_{k}", lambda: recommend.recommend_top_movies(model, current, k))
 
 
 def approx_movie_median_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 20) -> DataFrame:
@@ -692,7 +691,7 @@ def approx_movie_median_rating(spark: SparkSession, tables_dir: str, min_ratings
 def alternating_bias_fit(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Movie and user effects fitted jointly by alternating updates."""
     mu, b_i, b_u, _ = alternating.alternating_bias_fit(train_table(_ws(spark, tables_dir)), lam)
-    return (bias_model.BiasModel(mu, lam, b_i, b_u).terms().filter(F.col("kind") != "mean"))
+    return bias_model.BiasModel(mu, lam, b_i, b_u).terms().filter(F.col("kind") != "mean")
 
 
 def inner_split_tables(ws: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -787,7 +786,7 @@ def lambda_tuning_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame
     if best is None:
         return spark.createDataFrame([], "lam double, tune_rmse double, rmse double")
     final = evaluation.evaluate_lambda(train, validation_table(ws), best["lam"])
-    return (final.select("lam", F.lit(best["rmse"]).cast("double").alias("tune_rmse"), "rmse"))
+    return final.select("lam", F.lit(best["rmse"]).cast("double").alias("tune_rmse"), "rmse")
 
 
 # ---------------------------------------------------------------- reference SQL
