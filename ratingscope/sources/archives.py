@@ -27,7 +27,9 @@ BATCH_LINES = 65536
 
 
 def _split_lines(stream, chunk_bytes: int = 1 << 20) -> Iterator[str]:
-    """Lines of a binary stream split on b'\\n' only, decoded as UTF-8."""
+    """Lines of a binary stream split on b'\\n' only, decoded as UTF-8.  Bytes
+    that are not UTF-8 become U+FFFD, so a damaged line reaches the line
+    parser (and its quarantine) instead of failing the archive."""
     rest = b""
     while True:
         chunk = stream.read(chunk_bytes)
@@ -36,8 +38,10 @@ def _split_lines(stream, chunk_bytes: int = 1 << 20) -> Iterator[str]:
         parts = (rest + chunk).split(b"\n")
         rest = parts.pop()
         for part in parts:
-            yield part.decode("utf-8")
-    yield rest.decode("utf-8")
+            yield part.decode("utf-8", errors="replace")
+    # A final newline ends the last line; it does not start an empty one.
+    if rest:
+        yield rest.decode("utf-8", errors="replace")
 
 
 def _member_lines(member: str):
