@@ -60,13 +60,27 @@ def _sweep_rows(scored_row: DataFrame, lambdas: list[float]) -> DataFrame:
     return scored_row.select(F.explode(F.array(*entries)).alias("e")).select("e.lam", "e.rmse")
 
 
+# Grid values scored in one plan: two buffer fields per value keep the
+# aggregates under whole-stage codegen's 100-field limit.
+SWEEP_BATCH = 45
+
+
 def lambda_sweep(train: DataFrame, test: DataFrame, lambdas: list[float] | None = None) -> DataFrame:
     """Test RMSE of the regularized model at every grid value: ``lam, rmse``.
 
     Test rows whose user or movie has no training row are dropped (truth and
     prediction together).  A grid value with no remaining rows has null rmse.
+    Grids longer than ``SWEEP_BATCH`` are scored in batches of that size.
     """
     lambdas = [check_lambda(x) for x in (DEFAULT_LAMBDAS if lambdas is None else lambdas)]
+    parts = [_sweep_batch(train, test, lambdas[i:i + SWEEP_BATCH]) for i in range(0, len(lambdas), SWEEP_BATCH)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _sweep_batch(train: DataFrame, test: DataFrame, lambdas: list[float]) -> DataFrame:
     mu, m_stats, u_stats = _grid_stats(train, lambdas)
     scored = test.select("user_id", "movie_id", "rating").join(m_stats, "movie_id").join(u_stats, "user_id")
     mses = [F.avg(F.pow(F.col("rating") - _pred(mu, lam, j), 2)).alias(f"mse_{j}") for j, lam in enumerate(lambdas)]

@@ -216,3 +216,14 @@ def test_recommendations_split_head_tail_and_salted_top_k(spark, data_root, fold
     got = recommend.recommend_top_movies(bias_model.fit(current, 3.0), current, 10).toPandas()
     want = duckdb_over(tables).execute(jobs.RECOMMEND_TOP_MOVIES_SQL).df()
     assert_same_rows(got, want)
+
+
+def test_long_grid_in_batches_equals_single_evaluations(spark, small_dir):
+    ws = jobs._ws(spark, small_dir)
+    train, validation = jobs.train_table(ws), jobs.validation_table(ws)
+    grid = [i * 0.5 for i in range(evaluation.SWEEP_BATCH + 5)]
+    swept = {r["lam"]: r["rmse"] for r in evaluation.lambda_sweep(train, validation, grid).collect()}
+    assert sorted(swept) == grid
+    for lam in (grid[0], grid[evaluation.SWEEP_BATCH - 1], grid[evaluation.SWEEP_BATCH], grid[-1]):
+        single = evaluation.evaluate_lambda(train, validation, lam).first()["rmse"]
+        assert math.isclose(swept[lam], single, rel_tol=1e-12)
