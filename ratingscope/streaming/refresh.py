@@ -1,14 +1,16 @@
 """Keeping the bias model current as feed batches arrive.
 
 A ``foreachBatch`` stream appends each micro-batch of feed rows under its
-batch id, then refits the model on the current ratings with every change
-seen so far applied, and publishes the model tables of that batch.  A batch
-that is replayed after a restart finds its outputs already committed and
-skips them, so nothing is applied twice; because changes resolve by
-(event_time, event_id), batch boundaries and arrival order do not matter.
+batch id, resolves every change seen so far to one per (user, movie), and
+publishes the model of the current ratings with those changes applied.  The
+model is not refitted: the statistics of the current ratings (per-movie and
+per-user sums) are written once, and each batch moves them by the changed
+pairs, reading only the current rows of the movies the changes touch.  The
+result equals a full fit on the changed table.
 
-Each refit reads the whole ratings table; the refit is exact, not
-incremental, so trigger intervals should be sized to the table.
+A batch that is replayed after a restart finds its outputs already committed
+and skips them, so nothing is applied twice; because changes resolve by
+(event_time, event_id), batch boundaries and arrival order do not matter.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.bias_model import BiasModel, fit
-from .feed import FEED_COLUMNS, apply_changes, dedup_events, latest_changes
+from ..operators.bias_model import BiasModel
+from ..operators.bias_stats import BiasStatistics, base_statistics, model_of, updated_statistics
+from .feed import FEED_COLUMNS, dedup_events, latest_changes
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -35,14 +38,23 @@ def _write_once(df: DataFrame, path: str) -> None:
         df.write.mode("append").parquet(path)
 
 
+def _base(current: DataFrame, root: str, lam: float) -> BiasStatistics:
+    """The statistics of the current ratings, written once under ``root``."""
+    spark = current.sparkSession
+    stats = base_statistics(current, lam)
+    _write_once(stats.movies, f"{root}/base/movies")
+    _write_once(stats.users, f"{root}/base/users")
+    return BiasStatistics(lam, spark.read.parquet(f"{root}/base/movies"), spark.read.parquet(f"{root}/base/users"))
+
+
 def refresh_after_batch(current: DataFrame, root: str, lam: float):
-    """The ``foreachBatch`` function: land the batch, refit, publish."""
+    """The ``foreachBatch`` function: land the batch, move the statistics, publish."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _write_once(batch.select(*FEED_COLUMNS), f"{root}/events/batch_id={batch_id}")
         events = spark.read.parquet(f"{root}/events").select(*FEED_COLUMNS)
-        ratings = apply_changes(current, latest_changes(dedup_events(events)))
-        model = fit(ratings, lam)
+        changes = latest_changes(dedup_events(events))
+        model = model_of(updated_statistics(_base(current, root, lam), current, changes))
         _write_once(spark.range(1).select(F.lit(model.mu).cast("double").alias("mu")),
                     f"{root}/model_mean/batch_id={batch_id}")
         _write_once(model.movie_effects, f"{root}/model_movie/batch_id={batch_id}")
