@@ -705,6 +705,9 @@ def inner_split_tables(ws: Workspace) -> tuple[DataFrame, DataFrame]:
 # ALS penalties tried on the inner split; the one with the lowest inner RMSE is used.
 FACTOR_PENALTIES = [0.1, 0.3, 1.0]
 
+# ALS iterations of each trial fit: a coarser search than the final fit's ten.
+FACTOR_SEARCH_ITERATIONS = 5
+
 
 def factor_penalty(ws: Workspace, rank: int = 10) -> float:
     """The ALS penalty with the lowest RMSE on the inner split, ties to the smaller."""
@@ -713,7 +716,7 @@ def factor_penalty(ws: Workspace, rank: int = 10) -> float:
     bias = bias_model.fit(inner_train, 0.0 if lam is None else lam["lam"])
     scored = []
     for reg in FACTOR_PENALTIES:
-        model = factorization.fit_factors(inner_train, bias, rank=rank, reg=reg)
+        model = factorization.fit_factors(inner_train, bias, rank=rank, reg=reg, max_iter=FACTOR_SEARCH_ITERATIONS)
         value = rmse(factorization.predict_factors(model, inner_val.select("user_id", "movie_id", "rating"))).first()
         if value is not None and value["rmse"] is not None:
             scored.append((round(value["rmse"], 9), reg))
