@@ -54,7 +54,9 @@ class Workspace:
         """The published table ``name``, written from ``build()`` on first use."""
         if name not in self._written:
             df = build()
-            writer = df.write.mode("errorifexists")
+            # The path lies in this run's own folder; overwriting clears what a
+            # failed earlier attempt of the same run may have left there.
+            writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(self.path(name))
