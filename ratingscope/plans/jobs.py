@@ -710,17 +710,22 @@ FACTOR_SEARCH_ITERATIONS = 5
 
 
 def factor_penalty(ws: Workspace, rank: int = 10) -> float:
-    """The ALS penalty with the lowest RMSE on the inner split, ties to the smaller."""
-    inner_train, inner_val = inner_split_tables(ws)
-    lam = evaluation.best_lambda(evaluation.lambda_sweep(inner_train, inner_val)).first()
-    bias = bias_model.fit(inner_train, 0.0 if lam is None else lam["lam"])
-    scored = []
-    for reg in FACTOR_PENALTIES:
-        model = factorization.fit_factors(inner_train, bias, rank=rank, reg=reg, max_iter=FACTOR_SEARCH_ITERATIONS)
-        value = rmse(factorization.predict_factors(model, inner_val.select("user_id", "movie_id", "rating"))).first()
-        if value is not None and value["rmse"] is not None:
-            scored.append((round(value["rmse"], 9), reg))
-    return min(scored)[1] if scored else FACTOR_PENALTIES[0]
+    """The ALS penalty with the lowest RMSE on the inner split, ties to the
+    smaller; chosen once per run and published as a one-row table."""
+    def choose() -> DataFrame:
+        inner_train, inner_val = inner_split_tables(ws)
+        lam = evaluation.best_lambda(evaluation.lambda_sweep(inner_train, inner_val)).first()
+        bias = bias_model.fit(inner_train, 0.0 if lam is None else lam["lam"])
+        scored = []
+        for reg in FACTOR_PENALTIES:
+            model = factorization.fit_factors(inner_train, bias, rank=rank, reg=reg,
+                                              max_iter=FACTOR_SEARCH_ITERATIONS)
+            value = rmse(factorization.predict_factors(model, inner_val.select("user_id", "movie_id", "rating"))).first()
+            if value is not None and value["rmse"] is not None:
+                scored.append((round(value["rmse"], 9), reg))
+        best = min(scored)[1] if scored else FACTOR_PENALTIES[0]
+        return ws.spark.range(1).select(F.lit(float(best)).alias("reg"))
+    return float(ws.table(f"factor_penalty_r{rank}", choose).first()["reg"])
 
 
 def factor_predictions_table(ws: Workspace, rank: int = 10, reg: float | None = None) -> DataFrame:
@@ -765,17 +770,19 @@ def extended_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, rank: int = 10, lam: float = 3.0,
-                   reg: float = 0.1) -> DataFrame:
+                   reg: float | None = None) -> DataFrame:
     """Per rated movie, the ``k`` movies most alike in who rated them and how.
 
     ALS factors of the bias model's residuals on all current ratings describe
     each movie by the users who rated it above or below what the mean and the
     two effects predict; movies are compared by the cosine of those factors,
-    exactly over every pair, and the table is written.
+    exactly over every pair, and the table is written.  The ALS penalty is
+    the one chosen on the inner split of the training part unless given.
     """
     ws = _ws(spark, tables_dir)
     current = clean_ratings_table(ws)
-    model = factorization.fit_factors(current, bias_model.fit(current, lam), rank=rank, reg=reg)
+    penalty = factor_penalty(ws, rank) if reg is None else reg
+    model = factorization.fit_factors(current, bias_model.fit(current, lam), rank=rank, reg=penalty)
     vectors = ws.table(f"movie_factors_r{rank}", model.movie_factors)
     return ws.table(f"similar_movies_{k}", lambda: similarity.most_similar(vectors, k))
 
