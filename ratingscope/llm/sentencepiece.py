@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from os.path import commonprefix
@@ -30,7 +31,7 @@ from .common import python_ready, read_documents, row_slices
 
 MARK = "▁"
 UNITS = re.compile(r" *[^ \n]+| +|\n")  # no piece reaches over the end of a unit
-REMEMBERED = 200_000  # encoded words that a task keeps for its next documents
+REMEMBERED = 400_000  # encoded words that a task keeps for its next documents
 
 
 class Vocabulary:
@@ -38,7 +39,10 @@ class Vocabulary:
 
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], raw: list[bytes], byte_ids: list[int]):
         self.pieces, self.scores, self.raw, self.byte_ids = pieces, scores, raw, byte_ids
-        self.longest = max(map(len, pieces))
+        self.ends: dict[str, set[int]] = {}   # by their last three characters, how long pieces are
+        for piece in pieces:
+            self.ends.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths: dict[str, tuple[int, ...]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         if any(re.search(r"[^ ] |\n", piece) for piece in pieces):
             raise ValueError("the model has pieces that reach over word ends")
@@ -73,31 +77,42 @@ class Vocabulary:
         return parts
 
     def may_follow(self, before: str, piece: str) -> bool:
-        known = self.follows.get((before, piece))
-        if known is None:
-            known = self.follows[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        """Whether merging the text of both gives these two pieces back."""
+        fits = self.follows[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return fits
+
+    def lengths_of(self, end: str) -> tuple[int, ...]:
+        """Lengths that a piece may have where a text ends in these (up to three) characters, longest first; one is left out."""
+        found = {n for part in (end, end[-2:]) for n in self.ends.get(part, ())} - {1}
+        known = self.lengths[end] = tuple(sorted(found, reverse=True))
         return known
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, np.ndarray]:
-        """Ids of each distinct word."""
-        out: dict[str, np.ndarray] = {}
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids of each distinct word, as the bytes of 32-bit integers."""
+        out: dict[str, bytes] = {}
         last: list[str] = [""]  # the last piece of each prefix of the word
         previous = ""
-        pieces = self.pieces
+        pieces, follows, lengths = self.pieces, self.follows, self.lengths
         for word in sorted(words):
             del last[len(commonprefix((previous, word))) + 1:]
             for end in range(len(last), len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if piece in pieces and self.may_follow(last[start], piece):
-                        break
-                last.append(piece)  # a single character if nothing else fits
+                fitting = word[end - 1]  # a single character if nothing else fits
+                tail = word[max(0, end - 3):end]
+                known = lengths.get(tail)
+                for length in self.lengths_of(tail) if known is None else known:
+                    if length <= end and (piece := word[end - length:end]) in pieces:
+                        before = last[end - length]
+                        fits = follows.get((before, piece))
+                        if self.may_follow(before, piece) if fits is None else fits:
+                            fitting = piece
+                            break
+                last.append(fitting)
             ids, end = [], len(word)
             while end:
                 piece = last[end]
                 ids += [pieces[piece]] if piece in pieces else [self.byte_ids[b] for b in reversed(piece.encode())]
                 end -= len(piece)
-            out[word] = np.array(ids[::-1], np.int32)
+            out[word] = array("i", ids[::-1]).tobytes()
             previous = word
         return out
 
@@ -119,7 +134,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        known: dict[str, bytes] = {}
         for batch in batches:
             for part in row_slices(batch, text, 2 << 20):
                 units = [UNITS.findall(" " + t) if t else [] for t in part.column(text).to_pylist()]
@@ -127,10 +142,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 if len(known) + len(new) > REMEMBERED:
                     known, new = {}, set(chain.from_iterable(units))
                 known |= sent.value.encode_words(new)
-                rows = [np.concatenate([known[u] for u in row]) if row else np.zeros(0, np.int32) for row in units]
-                bounds = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+                rows = [b"".join(map(known.__getitem__, row)) for row in units]
+                bounds = (np.cumsum([0, *map(len, rows)]) // 4).astype(np.int32)
                 ids = pa.ListArray.from_arrays(
-                    pa.array(bounds), pa.array(np.concatenate(rows)), mask=part.column(text).is_null())
+                    pa.array(bounds), pa.array(np.frombuffer(b"".join(rows), np.int32)), mask=part.column(text).is_null())
                 yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
 
     return python_ready(kept).mapInArrow(run, f"{_fields(kept)}, ids array<int>")
