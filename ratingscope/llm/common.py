@@ -30,6 +30,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Mark narrow rows for a broadcast join if they are few enough; else Spark chooses the join."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def python_ready(df: DataFrame) -> DataFrame:
     """The same frame, after making this package importable by Python workers."""
     ship_package(df.sparkSession)

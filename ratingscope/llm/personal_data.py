@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_documents, stored
+from .common import broadcast_if_small, read_documents, stored
 
 # Possessive repeats and the look-behinds keep the search linear in the text's
 # length; they find what the plain patterns find.
@@ -99,16 +99,22 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, support: i
         "key", "entity", "context", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("term"))
     pairs = words.groupBy("entity", "term").agg(
         F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("n_both"))
-    pairs = stored(pairs.filter(F.col("contexts") >= support))
+    with_entity = mentions.groupBy("entity").agg(F.count_distinct("key").alias("n_entity"))
+    total = F.lit(float(found.count()))
+    pairs = pairs.filter(F.col("contexts") >= support).join(with_entity, "entity")
+    # The bound that the disclosure sets on a word's documents rules out common words
+    # already by the documents that have them near any entity.
+    near = mentions.select("key", F.explode(F.regexp_extract_all("context", F.lit(WORD), F.lit(0))).alias("term")).groupBy("term").agg(
+        F.count_distinct("key").alias("n_near"))
+    most = F.col("n_both") * F.pow(total / F.col("n_entity"), F.lit(1 - disclosure)) + 1
+    pairs = stored(pairs.join(near, "term").filter(F.col("n_near") <= most))
     if pairs.isEmpty():
         return pairs.select("term")
     corpus = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    with_term = corpus.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("key").alias("n_entity"))
-    total = F.lit(float(found.count()))
+    with_term = corpus.join(broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
     shared = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
     own = F.log(total / F.col("n_entity"))
-    return stored(pairs.join(stored(with_term), "term").join(with_entity, "entity").filter(
+    return stored(pairs.join(stored(with_term), "term").filter(
         (own > 0) & (shared >= disclosure * own)).select("term").distinct())
 
 
@@ -126,7 +132,7 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, support: int
     if terms.isEmpty():
         return found.withColumn("spans", F.col("base"))
     mine = keyed.select("key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    mine = mine.join(terms, "term").groupBy("key").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("own_terms"))
+    mine = mine.join(broadcast_if_small(terms), "term").groupBy("key").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("own_terms"))
     whole = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("own_terms"), F.lit(r")(?!\p{L})"))
     outside = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     added = F.when(F.col("own_terms").isNotNull(), F.filter(_located(F.col("text"), whole, "term"), outside))
