@@ -1,8 +1,9 @@
 """First step of finding repeated text: which short anchors occur more than once.
 
-Rows are known by ``row_key``.  Every task first compares the anchors of its own
-texts and sends each different one only once, so an anchor that a third of all
-texts share reaches the next task as one row per sender.
+Equal texts share a ``row_key`` and are searched once: all but the first of them
+repeat it whole.  Every task first compares the anchors of its own texts and sends
+each different one only once, so an anchor that a third of all texts share
+reaches the next task as one row per sender.
 """
 
 from __future__ import annotations
@@ -24,8 +25,20 @@ Anchors = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``row_key, id, text``: rows that share id and text share the key."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("row_key"), row_id(F.col("doc_id"), F.col("text")).alias("id"), "text")
+    """``row_key, id, text``: rows with equal texts share the key."""
+    return docs.select(F.xxhash64("text").alias("row_key"), row_id(F.col("doc_id"), F.col("text")).alias("id"), "text")
+
+
+def copied_texts(docs: DataFrame) -> DataFrame:
+    """``row_key, first_id`` of texts that more than one id has."""
+    ids = docs.groupBy("row_key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    return stored(ids.filter("last_id > first_id").drop("last_id"))
+
+
+def first_copies(docs: DataFrame, anchors: DataFrame, copied: DataFrame) -> DataFrame:
+    """The texts with repeated anchors, each only under its smallest id."""
+    listed = stored(anchors.join(copied, "row_key", "left"))
+    return docs.join(listed, "row_key").filter("first_id IS NULL OR id = first_id").drop("first_id")
 
 
 def release_shuffles(df: DataFrame) -> DataFrame:
@@ -63,8 +76,11 @@ def repeated_anchors(docs: DataFrame, anchors: Anchors, within_text: bool, crowd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, hashes, held = [], [], 0
+        seen: set[int] = set()
         for batch in batches:
-            for part in row_slices(batch, 1):
+            names = batch.column(0).to_pylist()
+            new = [name not in seen and not seen.add(name) for name in names]
+            for part in row_slices(batch.filter(pa.array(new, pa.bool_())), 1):
                 found, row = anchors(part.column(1))
                 keys.append(part.column(0).to_numpy()[row])
                 hashes.append(found)
@@ -79,8 +95,8 @@ def repeated_anchors(docs: DataFrame, anchors: Anchors, within_text: bool, crowd
     place = F.when(F.col("sure"), F.xxhash64("row_key", "anchor")).otherwise(F.col("anchor"))
     alike = Window.partitionBy("place", "sure")
     found = rows.withColumn("place", place).select(
-        "row_key", "anchor", "sure", F.count("*").over(alike).alias("senders"), F.sum("texts").over(alike).alias("texts"))
-    found = release_shuffles(stored(found.filter("sure OR senders > 1 OR texts > " + str(crowded)).drop("senders")))
+        "row_key", "anchor", "sure", (F.min("row_key").over(alike) < F.max("row_key").over(alike)).alias("shared"), F.sum("texts").over(alike).alias("texts"))
+    found = release_shuffles(stored(found.filter("sure OR shared").drop("shared")))
     common = stored(found.filter(F.col("texts") > crowded).select("anchor").distinct().withColumn("common", F.lit(True)))
     marked = found.join(common, "anchor", "left")
     return release_shuffles(stored(marked.groupBy("row_key").agg(

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .anchors import HELD, keyed, release_shuffles, repeated_anchors
-from .common import python_ready, read_documents, row_slices, stored
+from .anchors import HELD, copied_texts, first_copies, keyed, release_shuffles, repeated_anchors
+from .common import python_ready, read_documents, row_id, row_slices, stored
 from .words import Words, hash_words
 
 WINDOW = 13
@@ -43,7 +43,9 @@ def _text_anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``row_key, starts``: per text, the words where a window starts that a document with a smaller id has too.
+    """``row_key, first_id, starts``: per text, the words where a window starts that a document with a smaller id has too.
+
+    ``starts`` holds for the text's smallest id, ``first_id``; null if only one id has the text.
 
     ``docs``: row_key, id, text.
     """
@@ -83,14 +85,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         if size:
             yield from compare(held)
 
-    shared = docs.join(repeated_anchors(docs, _text_anchors, within_text=False), "row_key")
+    copied = copied_texts(docs)
+    shared = first_copies(docs, repeated_anchors(docs, _text_anchors, within_text=False), copied)
     rows = python_ready(shared.select("row_key", "id", "text", "anchors")).mapInArrow(
         run, "a long, b long, id long, row_key long, start long, sure boolean")
     # Windows already known as repeated need no comparison; they are dealt out evenly.
     apart = F.when(F.col("sure"), F.xxhash64("row_key", "start")).otherwise(F.lit(0))
     least = F.min("id").over(Window.partitionBy("a", "b", "apart"))
     found = rows.withColumn("apart", apart).withColumn("least", least).filter("sure OR id > least")
-    return release_shuffles(stored(found.groupBy("row_key").agg(F.collect_set("start").alias("starts"))))
+    starts = found.groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+    return release_shuffles(stored(starts.join(copied, "row_key", "full")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -104,10 +108,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in row_slices(batch, 1):
                 counts, removed, kept = [], [], []
-                for text, starts in zip(part.column(1).cast(pa.large_binary()), part.column(2)):
+                for text, starts, copy in zip(part.column(1).cast(pa.large_binary()), part.column(2), part.column(3).to_pylist()):
                     words = (text.as_py() or b"").split()
                     gone = np.zeros(len(words) + 1, np.int64)
-                    if starts.is_valid:
+                    if copy and len(words) >= WINDOW:
+                        gone[0] = 1
+                    elif starts.is_valid and not copy:
                         at = starts.values.to_numpy()
                         np.add.at(gone, at, 1)
                         np.add.at(gone, at + WINDOW, -1)
@@ -121,8 +127,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     rows = keyed(docs)
     starts = repeated_windows(rows)
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).join(starts, "row_key", "left")
-    return python_ready(texts.select(F.col("doc_id").cast("long"), "text", "starts")).mapInArrow(
+    texts = docs.select(
+        "doc_id", "text", F.xxhash64("text").alias("row_key"), row_id(F.col("doc_id"), F.col("text")).alias("id")).join(starts, "row_key", "left")
+    later = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False)).alias("later")
+    return python_ready(texts.select(F.col("doc_id").cast("long"), "text", "starts", later)).mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept string")
 
 

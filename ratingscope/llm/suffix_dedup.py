@@ -25,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .anchors import keyed, release_shuffles, repeated_anchors
-from .common import python_ready, read_documents, row_slices, stored, utf8
+from .anchors import copied_texts, first_copies, keyed, release_shuffles, repeated_anchors
+from .common import python_ready, read_documents, row_id, row_slices, stored, utf8
 from .suffix_sort import sort_windows
 from .words import mix, numbers
 
@@ -209,13 +209,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
-    """``row_key, runs``: per text, ranges (first, last) of bytes where a string starts that also starts earlier."""
+    """``row_key, first_id, runs``: per text, ranges (first, last) of bytes where a string starts that also starts earlier.
+
+    ``runs`` holds for the text's smallest id, ``first_id``; null if only one id has the text.
+    """
+    copied = copied_texts(docs)
     anchors = repeated_anchors(docs, _text_anchors, within_text=True, crowded=CROWDED)
-    found = _candidates(docs.join(anchors, "row_key"))
+    found = _candidates(first_copies(docs, anchors, copied))
     place = F.coalesce("anchor", F.xxhash64("row_key", "start"))
     dealt = found.withColumn("place", place).repartition("place").sortWithinPartitions("anchor").drop("place")
     runs = python_ready(dealt).mapInArrow(_compare, "row_key long, first long, last long")
-    return release_shuffles(stored(runs.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))))
+    runs = runs.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    return release_shuffles(stored(runs.join(copied, "row_key", "full")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -247,8 +252,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                      pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     runs = repeated_starts(keyed(docs))
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).join(runs, "row_key", "left")
-    return python_ready(texts.select(F.col("doc_id").cast("long"), "text", "runs")).mapInArrow(
+    texts = docs.select(
+        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("row_key"), row_id(F.col("doc_id"), F.col("text")).alias("id"),
+        F.octet_length("text").cast("long").alias("n")).join(runs, "row_key", "left")
+    # A later copy repeats the whole text, if it is long enough.
+    whole = F.when(F.col("n") >= LENGTH, F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("n") - LENGTH).alias("last"))))
+    own = F.when(F.col("id") > F.col("first_id"), whole).otherwise(F.col("runs")).alias("runs")
+    return python_ready(texts.select("doc_id", "text", own)).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -73,8 +73,23 @@ def sort_windows(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
     # The last character ends with the window, whatever the length.
     steps = [min(at, length - 8) for at in range(0, length, 8)]
     shallow = [at for at in steps if at < SHALLOW]
-    for at in shallow:
-        tied = np.flatnonzero(~fresh | ~np.append(fresh[1:], True))
+    settled = np.zeros(n, bool)      # in groups whose members are equal to the end
+
+    def unequal(places: np.ndarray, rest: list[int]) -> np.ndarray:
+        """Whether each differs from the one before it in the characters left."""
+        out, here, before = np.zeros(len(places), bool), starts[order[places]], starts[order[places - 1]]
+        for at in rest:
+            out |= characters[here + at] != characters[before + at]
+        return out
+
+    for step, at in enumerate(shallow):
+        if step == 2:
+            tied = np.flatnonzero(~fresh)
+            groups = np.cumsum(fresh) - 1
+            open_groups = np.zeros(groups[-1] + 1 if n else 0, bool)
+            open_groups[groups[tied[unequal(tied, steps[step:])]]] = True
+            settled = ~open_groups[groups]
+        tied = np.flatnonzero((~fresh | ~np.append(fresh[1:], True)) & ~settled)
         if not len(tied):
             return order, fresh
         group = np.cumsum(fresh)[tied]
@@ -83,10 +98,8 @@ def sort_windows(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
         order[tied], key = order[tied][by], key[by]
         fresh[tied[1:]] |= (key[1:] != key[:-1]) | (group[1:] != group[:-1])
     # Groups whose members are all equal to the end need no trie.
-    tied = np.flatnonzero(~fresh)
-    differ = np.zeros(len(tied), bool)
-    for at in steps[len(shallow):]:
-        differ |= characters[starts[order[tied]] + at] != characters[starts[order[tied - 1]] + at]
+    tied = np.flatnonzero(~fresh & ~settled)
+    differ = unequal(tied, steps[len(shallow):])
     opens = np.append(np.flatnonzero(fresh), n)
     text = data.tobytes()
     for group in np.unique(np.searchsorted(opens, tied[differ], side="right") - 1).tolist():
