@@ -60,15 +60,21 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             .groupBy("genre").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating")))
 
 
-def top_genres(enriched: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most-rated whole genre strings: ``genres, n`` (null is a group)."""
-    return (enriched.groupBy("genres").agg(F.count(F.lit(1)).alias("n"))
+def top_genres(ratings: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most-rated whole genre strings: ``genres, n`` (null is a group).
+
+    Ratings are counted per movie before they meet the catalogue."""
+    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.join(movies.select("movie_id", "genres"), "movie_id", "left").groupBy("genres").agg(F.sum("_n").alias("n"))
             .orderBy(F.desc("n"), F.asc_nulls_first("genres")).limit(k))
 
 
-def top_title_days(enriched: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` busiest (UTC date, title) pairs: ``date, title, n``."""
-    return (enriched.groupBy(date_of_epoch_seconds("ts").alias("date"), "title").agg(F.count(F.lit(1)).alias("n"))
+def top_title_days(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest (UTC date, title) pairs: ``date, title, n``.
+
+    Ratings are counted per day and movie before they meet the catalogue."""
+    counts = ratings.groupBy(date_of_epoch_seconds("ts").alias("date"), "movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.join(movies.select("movie_id", "title"), "movie_id", "left").groupBy("date", "title").agg(F.sum("_n").alias("n"))
             .orderBy(F.desc("n"), F.asc("date"), F.asc_nulls_first("title")).limit(k))
 
 

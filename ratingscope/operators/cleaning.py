@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import RATING_LEVELS, TS_FIRST, TS_LAST, is_rating_level, is_usable_ts
 
+from ..session import store
 # Timestamps above this many seconds are taken to be milliseconds.
 MILLIS_THRESHOLD = 100_000_000_000
 
@@ -64,7 +65,7 @@ def validate_ratings_snapshot(ratings: DataFrame, movies: DataFrame) -> DataFram
     summed into one row.
     """
     r, ts = F.col("rating"), F.col("ts")
-    listed = movies.select("movie_id").distinct().withColumn("_listed", F.lit(True))
+    listed = store(movies.select("movie_id").distinct().withColumn("_listed", F.lit(True)))
     flagged = ratings.join(listed, "movie_id", "left")
     copies = (flagged.groupBy("user_id", "movie_id", "rating", "ts")
               .agg(F.count(F.lit(1)).alias("copies"), F.max(F.col("_listed").isNotNull()).alias("listed")))

@@ -84,9 +84,10 @@ def user_mean_rating(df: DataFrame, min_ratings: int = 1) -> DataFrame:
             .filter(F.col("_n") >= min_ratings).drop("_n"))
 
 
-def distinct_titles(enriched: DataFrame) -> DataFrame:
+def distinct_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``movie_id, title``: the distinct pairs among rated movies."""
-    return enriched.select("movie_id", "title").distinct()
+    rated = ratings.select("movie_id").distinct()
+    return rated.join(movies.select("movie_id", "title"), "movie_id", "left").distinct()
 
 
 def histogram(df: DataFrame, column: str, bins: int, log10: bool = False) -> DataFrame:

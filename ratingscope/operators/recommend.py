@@ -3,12 +3,13 @@
 ``pred = mu + b_i + b_u`` orders a user's movies exactly as ``b_i`` does, so
 every user's list is a prefix of one global movie ranking with the user's
 rated movies skipped.  Scoring every (user, movie) pair would be a cross
-join; instead each user gets only the first ``k + c_u + k`` global ranks,
-where ``c_u`` counts the user's rated movies among the first ``k + n_u``
-ranks.  That range always holds at least ``k`` unrated movies, and the extra
-``k`` ranks keep near-ties on the rounded prediction exact.  The candidate
-rows number ``2k`` per user plus at most one per rating, and no user's
-candidates exceed the catalogue.
+join; instead each user gets only the first ``k + c_u`` global ranks, where
+``c_u`` counts the user's rated movies among the first ``k + n_u`` ranks.  That
+range always holds at least ``k`` unrated movies.  Predictions are compared
+after rounding, so a movie just below the last of these may tie with it and win
+by its smaller id: the range is extended to every movie whose effect lies within
+``ROUNDING`` of it, and of movies with one effect the first ``k + n_u`` are kept,
+which hold its first ``k`` unrated ones.
 
 Hot groups are split.  Every user's candidates start at rank 1, so the first
 ranks are keys shared by all users: ranks up to ``HEAD_RANKS`` (a table of at
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import tie_safe
+from ..session import store
 from .bias_model import BiasModel
 from .numbering import number_rows
 
@@ -34,11 +36,24 @@ HEAD_RANKS = 4096
 SALTS = 16
 
 
+# Effects further apart than this cannot round to one prediction of nine decimals.
+ROUNDING = 2e-9
+
+
 def global_ranks(movie_effects: DataFrame) -> DataFrame:
-    """``movie_id, b_i, g``: dense 1-based rank by rounded b_i descending, then
-    movie_id, numbered from a range-partitioned sort."""
-    order = [tie_safe("b_i").desc_nulls_last(), F.asc("movie_id")]
-    return number_rows(movie_effects.select("movie_id", "b_i"), order, "g").select("movie_id", "b_i", "g")
+    """``movie_id, b_i, g, place, reach``: 1-based rank by b_i descending, then
+    movie_id, numbered from a range-partitioned sort; the place among movies with
+    the same b_i; and the last rank whose b_i is at most ``ROUNDING`` lower."""
+    order = [F.col("b_i").desc_nulls_last(), F.asc("movie_id")]
+    ranks = store(number_rows(movie_effects.select("movie_id", "b_i"), order, "g").select("movie_id", "b_i", "g"))
+    values = store(ranks.groupBy("b_i").agg(F.min("g").alias("first_g"), F.max("g").alias("last_g"))
+                   .withColumn("_cell", F.floor(F.col("b_i") / ROUNDING)))
+    # A value at most ROUNDING lower lies in the same cell or the next lower one.
+    lower = values.select(F.col("b_i").alias("_low"), F.col("last_g").alias("_last"),
+                          F.explode(F.array(F.col("_cell"), F.col("_cell") + 1)).alias("_cell"))
+    reach = (values.join(lower, "_cell").filter((F.col("_low") <= F.col("b_i")) & (F.col("_low") >= F.col("b_i") - ROUNDING))
+             .groupBy("b_i", "first_g").agg(F.max("_last").alias("reach")))
+    return store(ranks.join(reach, "b_i").select("movie_id", "b_i", "g", (F.col("g") - F.col("first_g") + 1).alias("place"), "reach"))
 
 
 def recommend_top_movies(model: BiasModel, rated: DataFrame, k: int = 10) -> DataFrame:
@@ -53,17 +68,18 @@ def recommend_top_movies(model: BiasModel, rated: DataFrame, k: int = 10) -> Dat
     c_u = (rated_ranks.join(n_u, "user_id")
            .filter(F.col("g") <= F.col("n_u") + k)
            .groupBy("user_id").agg(F.count(F.lit(1)).alias("c_u")))
-    top = F.least(F.col("m"), F.lit(2 * k) + F.coalesce(F.col("c_u"), F.lit(0)))
+    top = F.least(F.col("m"), F.lit(k) + F.coalesce(F.col("c_u"), F.lit(0)))
     bound = (n_u.join(c_u, "user_id", "left").join(model.user_effects, "user_id")
-             .crossJoin(F.broadcast(n_movies)).select("user_id", "b_u", top.alias("top")))
+             .crossJoin(F.broadcast(n_movies)).select("user_id", "b_u", "n_u", top.alias("g"))
+             .join(ranks.select("g", F.col("reach").alias("top")), "g"))
     wanted = (bound.filter(F.col("top") >= 1)
-              .select("user_id", "b_u", F.explode(F.sequence(F.lit(1).cast("long"), F.col("top"))).alias("g"))
+              .select("user_id", "b_u", "n_u", F.explode(F.sequence(F.lit(1).cast("long"), F.col("top"))).alias("g"))
               .join(rated_ranks, ["user_id", "g"], "left_anti"))
     head = ranks.filter(F.col("g") <= HEAD_RANKS)
     tail = ranks.filter(F.col("g") > HEAD_RANKS)
     named = (wanted.filter(F.col("g") <= HEAD_RANKS).join(F.broadcast(head), "g")
              .unionByName(wanted.filter(F.col("g") > HEAD_RANKS).join(tail, "g")))
-    candidates = named.withColumn("pred", F.lit(model.mu) + F.col("b_i") + F.col("b_u"))
+    candidates = named.filter(F.col("place") <= F.col("n_u") + k).withColumn("pred", F.lit(model.mu) + F.col("b_i") + F.col("b_u"))
     order = [tie_safe("pred").desc(), F.asc("movie_id")]
     salted = candidates.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(SALTS)))
     survivors = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("user_id", "_salt").orderBy(*order)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import hex_md5
 
+from ..session import store
 # Hex digits of the hash used as bucket: 16**4 = 65,536 buckets per stratum.
 BUCKET_HEX_DIGITS = 4
 
@@ -127,8 +128,8 @@ def warm_split(df: DataFrame, target: str = "rating", p: float = 0.1, seed: int
 
 def _flag_unseen(labelled: DataFrame) -> DataFrame:
     train = labelled.filter(F.col("split") == "train")
-    seen_users = train.select("user_id").distinct().withColumn("_user_seen", F.lit(True))
-    seen_movies = train.select("movie_id").distinct().withColumn("_movie_seen", F.lit(True))
+    seen_users = store(train.select("user_id").distinct().withColumn("_user_seen", F.lit(True)))
+    seen_movies = store(train.select("movie_id").distinct().withColumn("_movie_seen", F.lit(True)))
     held = labelled.filter(F.col("split") == "holdout")
     return held.join(seen_users, "user_id", "left").join(seen_movies, "movie_id", "left")
 

@@ -9,6 +9,8 @@ splits, the lambda sweep, model tables) are published once per run through a
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def _ws(spark: SparkSession, tables_dir: str) -> Workspace:
     return Workspace.of(spark, tables_dir)
 
 
+def _named(values: object) -> str:
+    """A table-name suffix for parameters given by the caller; none for the defaults."""
+    return "" if values is None else "_" + hashlib.sha1(repr(values).encode()).hexdigest()[:12]
+
+
 # ---------------------------------------------------------------- shared tables
 
 def clean_ratings_table(ws: Workspace) -> DataFrame:
@@ -59,8 +66,9 @@ def validation_table(ws: Workspace) -> DataFrame:
     return ws.part("warm_split", "split", "validation").drop("split")
 
 
-def sweep_table(ws: Workspace) -> DataFrame:
-    return ws.table("lambda_sweep", lambda: evaluation.lambda_sweep(train_table(ws), validation_table(ws)))
+def sweep_table(ws: Workspace, lambdas: list[float] | None = None) -> DataFrame:
+    name = "lambda_sweep" + _named(lambdas)
+    return ws.table(name, lambda: evaluation.lambda_sweep(train_table(ws), validation_table(ws), lambdas))
 
 
 def tuned_lambda(ws: Workspace) -> float | None:
@@ -69,8 +77,9 @@ def tuned_lambda(ws: Workspace) -> float | None:
     return None if row is None else float(row["lam"])
 
 
-def shares_table(ws: Workspace) -> DataFrame:
-    return ws.table("rating_shares", lambda: bootstrap.rating_shares(train_table(ws)))
+def shares_table(ws: Workspace, replicates: int = 1000, size: int = 100, seed: int = 4321) -> DataFrame:
+    return ws.table(f"rating_shares_{replicates}_{size}_{seed}",
+                    lambda: bootstrap.rating_shares(train_table(ws), replicates, size, seed))
 
 
 def random_predictions_table(ws: Workspace) -> DataFrame:
@@ -201,7 +210,7 @@ def fit_bias_model(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> Da
     """The regularized model fitted on all current ratings; writes the model tables."""
     ws = _ws(spark, tables_dir)
     model = bias_model.fit(clean_ratings_table(ws), lam)
-    return model_terms_table(ws, "model_current", model)
+    return model_terms_table(ws, f"model_current_lam{lam!r}", model)
 
 
 def model_terms_table(ws: Workspace, name: str, model: bias_model.BiasModel) -> DataFrame:
@@ -234,9 +243,9 @@ def evaluate_lambda(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> D
     return evaluation.evaluate_lambda(train_table(ws), validation_table(ws), lam)
 
 
-def lambda_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lambda_sweep(spark: SparkSession, tables_dir: str, lambdas: list[float] | None = None) -> DataFrame:
     """Validation RMSE over the lambda grid; writes the sweep table."""
-    return sweep_table(_ws(spark, tables_dir))
+    return sweep_table(_ws(spark, tables_dir), lambdas)
 
 
 def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,15 +253,18 @@ def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.best_lambda(sweep_table(_ws(spark, tables_dir)))
 
 
-def final_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def final_validation(spark: SparkSession, tables_dir: str, lambdas: list[float] | None = None,
+                     target: float = evaluation.TARGET_RMSE, tune_on: DataFrame | None = None) -> DataFrame:
     """Refit at the best lambda and compare validation RMSE with the target."""
     ws = _ws(spark, tables_dir)
-    return evaluation.final_validation(train_table(ws), validation_table(ws), sweep=sweep_table(ws))
+    sweep = sweep_table(ws, lambdas) if tune_on is None else None
+    return evaluation.final_validation(train_table(ws), validation_table(ws), lambdas, target, tune_on, sweep)
 
 
-def rating_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rating_shares(spark: SparkSession, tables_dir: str, replicates: int = 1000, size: int = 100,
+                  seed: int = 4321) -> DataFrame:
     """Bootstrap estimate of each rating level's share in training."""
-    return shares_table(_ws(spark, tables_dir))
+    return shares_table(_ws(spark, tables_dir), replicates, size, seed)
 
 
 def predict_random(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +303,8 @@ def enrich_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (movie, title) pairs among rated movies."""
-    return profiling.distinct_titles(enriched_table(_ws(spark, tables_dir)))
+    ws = _ws(spark, tables_dir)
+    return profiling.distinct_titles(clean_ratings_table(ws), ws.source("movies"))
 
 
 def time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,9 +398,10 @@ def snapshot_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "mean_rating", "pct_sparse_movies", "pct_sparse_users"))
 
 
-def presence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def presence_matrix(spark: SparkSession, tables_dir: str, n_users: int = 100, n_movies: int = 100,
+                    seed: int = 1) -> DataFrame:
     """Which sampled users rated which sampled movies."""
-    return ranking.presence_matrix(clean_ratings_table(_ws(spark, tables_dir)))
+    return ranking.presence_matrix(clean_ratings_table(_ws(spark, tables_dir)), n_users, n_movies, seed)
 
 
 def sample_users(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 1) -> DataFrame:
@@ -402,12 +416,14 @@ def preview_latest(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 def top_genres(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Most-rated whole genre strings."""
-    return catalogue.top_genres(enriched_table(_ws(spark, tables_dir)), k)
+    ws = _ws(spark, tables_dir)
+    return catalogue.top_genres(clean_ratings_table(ws), ws.source("movies"), k)
 
 
 def top_title_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Busiest (day, title) pairs."""
-    return catalogue.top_title_days(enriched_table(_ws(spark, tables_dir)), k)
+    ws = _ws(spark, tables_dir)
+    return catalogue.top_title_days(clean_ratings_table(ws), ws.source("movies"), k)
 
 
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -638,10 +654,10 @@ def feed_upsert_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refreshed_model(ws: Workspace, lam: float = 3.0) -> bias_model.BiasModel:
     """The model kept current by the refresh stream over the feed."""
-    root = ws.path(f"model_refresh_{lam:g}")
+    root = ws.path(f"model_refresh_{lam!r}")
     if not ws.has(root):
         query = refresh.start_model_refresh(read_table_stream(ws.spark, ws.tables_dir, "rating_feed"),
-                                            clean_ratings_table(ws), root, ws.path(f"_checkpoints/refresh_{lam:g}"), lam)
+                                            clean_ratings_table(ws), root, ws.path(f"_checkpoints/refresh_{lam!r}"), lam)
         feed.run_to_end(query)
         ws.mark(root, root, [])
     model = refresh.latest_model(ws.spark, root, lam)
@@ -657,7 +673,7 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, lam: float = 3.0)
     """Every scoring request scored by the model after the feed; writes the scores."""
     ws = _ws(spark, tables_dir)
     model = refreshed_model(ws, lam)
-    return ws.table("scored_requests", lambda: scoring.score_requests(ws.source("score_requests"), model))
+    return ws.table(f"scored_requests_lam{lam!r}", lambda: scoring.score_requests(ws.source("score_requests"), model))
 
 
 def approx_top_movies_feed(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -677,7 +693,7 @@ def recommend_top_movies(spark: SparkSession, tables_dir: str, lam: float = 3.0,
     ws = _ws(spark, tables_dir)
     current = clean_ratings_table(ws)
     model = bias_model.fit(current, lam)
-    return ws.table(f"recommendations_{k}", lambda: recommend.recommend_top_movies(model, current, k))
+    return ws.table(f"recommendations_{k}_lam{lam!r}", lambda: recommend.recommend_top_movies(model, current, k))
 
 
 def approx_movie_median_rating(spark: SparkSession, tables_dir: str, min_ratings: int = 20) -> DataFrame:
@@ -705,8 +721,6 @@ def inner_split_tables(ws: Workspace) -> tuple[DataFrame, DataFrame]:
 # ALS penalties tried on the inner split; the one with the lowest inner RMSE is used.
 FACTOR_PENALTIES = [0.1, 0.3, 1.0]
 
-# ALS iterations of each trial fit: a coarser search than the final fit's ten.
-FACTOR_SEARCH_ITERATIONS = 5
 
 
 def factor_penalty(ws: Workspace, rank: int = 10) -> float:
@@ -718,8 +732,7 @@ def factor_penalty(ws: Workspace, rank: int = 10) -> float:
         bias = bias_model.fit(inner_train, 0.0 if lam is None else lam["lam"])
         scored = []
         for reg in FACTOR_PENALTIES:
-            model = factorization.fit_factors(inner_train, bias, rank=rank, reg=reg,
-                                              max_iter=FACTOR_SEARCH_ITERATIONS)
+            model = factorization.fit_factors(inner_train, bias, rank=rank, reg=reg)
             value = rmse(factorization.predict_factors(model, inner_val.select("user_id", "movie_id", "rating"))).first()
             if value is not None and value["rmse"] is not None:
                 scored.append((round(value["rmse"], 9), reg))
@@ -738,10 +751,10 @@ def factor_predictions_table(ws: Workspace, rank: int = 10, reg: float | None =
         bias = bias_model.fit(train, 0.0 if lam is None else lam)
         penalty = factor_penalty(ws, rank) if reg is None else reg
         model = factorization.fit_factors(train, bias, rank=rank, reg=penalty)
-        ws.table(f"factors_r{rank}/users", model.user_factors)
-        ws.table(f"factors_r{rank}/movies", model.movie_factors)
+        ws.table(f"factors_r{rank}_reg{penalty!r}/users", model.user_factors)
+        ws.table(f"factors_r{rank}_reg{penalty!r}/movies", model.movie_factors)
         return factorization.predict_factors(model, validation_table(ws).select("user_id", "movie_id", "rating"))
-    name = f"factor_predictions_r{rank}" + ("" if reg is None else f"_reg{reg:g}")
+    name = f"factor_predictions_r{rank}" + ("" if reg is None else f"_reg{reg!r}")
     return ws.table(name, build)
 
 
@@ -783,8 +796,9 @@ def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, rank: int
     current = clean_ratings_table(ws)
     penalty = factor_penalty(ws, rank) if reg is None else reg
     model = factorization.fit_factors(current, bias_model.fit(current, lam), rank=rank, reg=penalty)
-    vectors = ws.table(f"movie_factors_r{rank}", model.movie_factors)
-    return ws.table(f"similar_movies_{k}", lambda: similarity.most_similar(vectors, k))
+    chosen = f"r{rank}_lam{lam!r}_reg{penalty!r}"
+    vectors = ws.table(f"movie_factors_{chosen}", model.movie_factors)
+    return ws.table(f"similar_movies_{k}_{chosen}", lambda: similarity.most_similar(vectors, k))
 
 
 def lambda_tuning_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC calendar arithmetic, adaptive execution with
 # skew splitting (one movie may hold a third of all ratings) and no web UI.
@@ -74,25 +74,37 @@ def run_folder(spark: SparkSession) -> str:
     return folder
 
 
+def store(df: DataFrame) -> DataFrame:
+    """The frame written to the run's folder and read back.
+
+    For per-key tables that are joined to large ones.  Their size is then known,
+    so Spark broadcasts them only while they are small; beyond that, both sides
+    of the join come straight from a shuffle, and a key with very many rows can
+    be split over tasks.
+    """
+    path = f"{run_folder(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
     Python steps (``mapInPandas``, ``applyInPandas``) refer to functions of
     this package, which each worker must import.  The package is zipped once
-    per application into the run folder and added with ``addPyFile``, as
-    ``spark-submit --py-files`` would.
+    per application on the driver and added with ``addPyFile``, which sends it
+    to every executor, as ``spark-submit --py-files`` would.
     """
     key = "ratingscope.package.shipped"
     if spark.conf.get(key, None) == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{run_folder(spark)}/ratingscope-package.zip"
-    if "://" not in target:
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for here, _dirs, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(here, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        spark.sparkContext.addPyFile(target)
+    target = os.path.join(tempfile.mkdtemp(prefix="ratingscope-"), "ratingscope-package.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for here, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(here, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(key, "true")

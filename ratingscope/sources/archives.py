@@ -39,9 +39,8 @@ def _split_lines(stream, chunk_bytes: int = 1 << 20) -> Iterator[str]:
         rest = parts.pop()
         for part in parts:
             yield part.decode("utf-8", errors="replace")
-    # A final newline ends the last line; it does not start an empty one.
-    if rest:
-        yield rest.decode("utf-8", errors="replace")
+    # Newlines stand between lines, so the last line may be blank.
+    yield rest.decode("utf-8", errors="replace")
 
 
 def _member_lines(member: str):

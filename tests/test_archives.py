@@ -34,9 +34,12 @@ def test_member_lines_round_trip(spark, tmp_path, monkeypatch, batch_lines):
         ("a.zip", 2, "2::10::x::978300761"),
         ("a.zip", 3, "3::�::5::978300762"),
         ("a.zip", 4, "4::11::4.5::978300763"),
+        ("b.zip", 1, ""),
         ("c.zip", 1, ""),
         ("c.zip", 2, ""),
         ("c.zip", 3, "5::12::3::978300764"),
+        ("c.zip", 4, ""),
     ]
     movies = sorted(tuple(r) for r in archives.read_archive_lines(spark, str(tmp_path), "drop/movies.dat").collect())
-    assert movies == [("a.zip", 1, "10::Café (1999)::Drama"), ("c.zip", 1, "11::Other (2001)::Comedy")]
+    assert movies == [("a.zip", 1, "10::Café (1999)::Drama"), ("a.zip", 2, ""),
+                      ("c.zip", 1, "11::Other (2001)::Comedy"), ("c.zip", 2, "")]
