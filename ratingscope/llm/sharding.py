@@ -22,7 +22,7 @@ from .common import read_documents, stored
 
 DIGIT = 12            # bits that each pass refines a boundary by
 TOLERANCE = 0.001     # of an even shard, by which a boundary may be off
-SPLIT_GROUP = 0.02    # of an even shard: equal rows are parted only if keeping them together is off by more
+SPLIT_GROUP = 0.005   # of an even shard: equal rows are parted only if keeping them together is off by more
 CELL_ROWS = 10_000    # rows numbered together
 LOWEST = -(1 << 63)
 
