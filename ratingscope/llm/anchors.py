@@ -37,7 +37,7 @@ def copied_texts(docs: DataFrame) -> DataFrame:
 
 def first_copies(docs: DataFrame, anchors: DataFrame, copied: DataFrame) -> DataFrame:
     """The texts with repeated anchors, each only under its smallest id."""
-    listed = stored(anchors.join(copied, "row_key", "left"))
+    listed = stored(release_shuffles(anchors).join(copied, "row_key", "left"))
     return docs.join(listed, "row_key").filter("first_id IS NULL OR id = first_id").drop("first_id")
 
 
@@ -45,7 +45,8 @@ def release_shuffles(df: DataFrame) -> DataFrame:
     """Let Spark delete the shuffle files of finished steps.
 
     It does so once the driver has collected the plans that made them, which may
-    otherwise take until long after the disks are full.
+    otherwise take until long after the disks are full.  To be called where no
+    variable holds these plans any more.
     """
     gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
@@ -94,10 +95,12 @@ def repeated_anchors(docs: DataFrame, anchors: Anchors, within_text: bool, crowd
     rows = python_ready(docs.select("row_key", "text")).mapInArrow(run, "row_key long, anchor long, sure boolean, texts int")
     place = F.when(F.col("sure"), F.xxhash64("row_key", "anchor")).otherwise(F.col("anchor"))
     alike = Window.partitionBy("place", "sure")
-    found = rows.withColumn("place", place).select(
+    counted = rows.withColumn("place", place).select(
         "row_key", "anchor", "sure", (F.min("row_key").over(alike) < F.max("row_key").over(alike)).alias("shared"), F.sum("texts").over(alike).alias("texts"))
-    found = release_shuffles(stored(found.filter("sure OR shared").drop("shared")))
+    found = stored(counted.filter("sure OR shared").drop("shared"))
+    del rows, counted
+    release_shuffles(found)
     common = stored(found.filter(F.col("texts") > crowded).select("anchor").distinct().withColumn("common", F.lit(True)))
     marked = found.join(common, "anchor", "left")
-    return release_shuffles(stored(marked.groupBy("row_key").agg(
-        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("crowded"))))
+    return stored(marked.groupBy("row_key").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("crowded")))

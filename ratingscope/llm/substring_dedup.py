@@ -94,7 +94,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     least = F.min("id").over(Window.partitionBy("a", "b", "apart"))
     found = rows.withColumn("apart", apart).withColumn("least", least).filter("sure OR id > least")
     starts = found.groupBy("row_key").agg(F.collect_set("start").alias("starts"))
-    return release_shuffles(stored(starts.join(copied, "row_key", "full")))
+    return stored(starts.join(copied, "row_key", "full"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     ["doc_id", "n_words", "n_removed", "kept"])
 
     rows = keyed(docs)
-    starts = repeated_windows(rows)
+    starts = release_shuffles(repeated_windows(rows))
     texts = docs.select(
         "doc_id", "text", F.xxhash64("text").alias("row_key"), row_id(F.col("doc_id"), F.col("text")).alias("id")).join(starts, "row_key", "left")
     later = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False)).alias("later")
