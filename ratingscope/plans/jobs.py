@@ -599,19 +599,25 @@ def pattern_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- live feed
 
+def land_new_events(ws: Workspace) -> int:
+    """Land what has arrived since the last call, in this application or an
+    earlier one; returns how many feed rows have landed so far."""
+    path = f"{ws.lasting}/landed"
+    feed.run_to_end(feed.land_feed(read_table_stream(ws.spark, ws.tables_dir, "rating_feed"), path,
+                                   f"{ws.lasting}/_checkpoints/landed"))
+    return feed.read_landed(ws.spark, path).count()
+
+
 def landed_feed_table(ws: Workspace) -> DataFrame:
-    """The feed, read as a stream and landed once per run."""
-    path = ws.path("feed_landed")
-    if not ws.has("feed_landed"):
-        query = feed.land_feed(read_table_stream(ws.spark, ws.tables_dir, "rating_feed"), path,
-                               ws.path("_checkpoints/feed_landed"))
-        feed.run_to_end(query)
-        ws.mark("feed_landed", path, feed.FEED_COLUMNS)
-    return feed.read_landed(ws.spark, path)
+    """Every feed row that has arrived, landed once."""
+    land_new_events(ws)
+    return feed.read_landed(ws.spark, f"{ws.lasting}/landed")
 
 
-def dedup_feed_table(ws: Workspace) -> DataFrame:
-    return ws.table("feed_events", lambda: feed.dedup_events(landed_feed_table(ws)))
+def dedup_feed_table(ws: Workspace, landed: int | None = None) -> DataFrame:
+    """The feed's events at a number of landed rows, by default all that have arrived."""
+    return ws.table("feed_events", lambda: feed.dedup_events(feed.read_landed(ws.spark, f"{ws.lasting}/landed")),
+                    version=land_new_events(ws) if landed is None else landed)
 
 
 def feed_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -619,10 +625,14 @@ def feed_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_feed_table(_ws(spark, tables_dir))
 
 
+def quarantined_feed_table(ws: Workspace, landed: int) -> DataFrame:
+    return ws.table("feed_quarantine", lambda: feed.quarantine_events(dedup_feed_table(ws, landed)), version=landed)
+
+
 def feed_quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed events that cannot be applied; writes the quarantine table."""
     ws = _ws(spark, tables_dir)
-    return ws.table("feed_quarantine", lambda: feed.quarantine_events(dedup_feed_table(ws)))
+    return quarantined_feed_table(ws, land_new_events(ws))
 
 
 def feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -640,40 +650,47 @@ def trending_movies_daily(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return feed.trending_daily(dedup_feed_table(_ws(spark, tables_dir)), k)
 
 
-def after_feed_table(ws: Workspace) -> DataFrame:
+def after_feed_table(ws: Workspace, landed: int) -> DataFrame:
     return ws.table("ratings_after_feed", lambda: feed.apply_changes(
-        clean_ratings_table(ws), feed.latest_changes(dedup_feed_table(ws))))
+        clean_ratings_table(ws), feed.latest_changes(dedup_feed_table(ws, landed))), version=landed)
 
 
 def feed_upsert_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings with the feed's upserts and deletes applied; writes the table."""
     ws = _ws(spark, tables_dir)
-    feed_quarantine_events(spark, tables_dir)
-    return after_feed_table(ws)
-
-
-def refreshed_model(ws: Workspace, lam: float = 3.0) -> bias_model.BiasModel:
-    """The model kept current by the refresh stream over the feed."""
-    root = ws.path(f"model_refresh_{lam!r}")
-    if not ws.has(root):
-        query = refresh.start_model_refresh(read_table_stream(ws.spark, ws.tables_dir, "rating_feed"),
-                                            clean_ratings_table(ws), root, ws.path(f"_checkpoints/refresh_{lam!r}"), lam)
-        feed.run_to_end(query)
-        ws.mark(root, root, [])
+    landed = land_new_events(ws)
+    quarantined_feed_table(ws, landed)
+    return after_feed_table(ws, landed)
+
+
+def refreshed_model(ws: Workspace, lam: float = 3.0) -> tuple[bias_model.BiasModel, int]:
+    """The model kept current by the refresh stream, and how many batches it has seen.
+
+    The stream goes on where it stopped, in this application or an earlier one,
+    as long as the ratings that the feed changes are the same.
+    """
+    current = clean_ratings_table(ws)
+    stamp = current.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*current.columns)).alias("rows")).first()
+    name = f"model_{lam!r}_{stamp['n']}_{stamp['rows'] or 0}"
+    root = f"{ws.lasting}/{name}"
+    feed.run_to_end(refresh.start_model_refresh(read_table_stream(ws.spark, ws.tables_dir, "rating_feed"),
+                                                current, root, f"{ws.lasting}/_checkpoints/{name}", lam))
     model = refresh.latest_model(ws.spark, root, lam)
-    return model if model is not None else bias_model.fit(clean_ratings_table(ws), lam)
+    return (model if model is not None else bias_model.fit(current, lam),
+            len(refresh.committed_batches(ws.spark, root)))
 
 
 def incremental_effects_refresh(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """The bias model after the whole feed, kept current batch by batch."""
-    return refreshed_model(_ws(spark, tables_dir), lam).terms()
+    return refreshed_model(_ws(spark, tables_dir), lam)[0].terms()
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Every scoring request scored by the model after the feed; writes the scores."""
     ws = _ws(spark, tables_dir)
-    model = refreshed_model(ws, lam)
-    return ws.table(f"scored_requests_lam{lam!r}", lambda: scoring.score_requests(ws.source("score_requests"), model))
+    model, batches = refreshed_model(ws, lam)
+    return ws.table(f"scored_requests_lam{lam!r}", lambda: scoring.score_requests(ws.source("score_requests"), model),
+                    version=batches)
 
 
 def approx_top_movies_feed(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

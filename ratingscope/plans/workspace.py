@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_folder, ship_package
+from ..session import checkpoint_root, run_folder, ship_package
 from ..sources.tables import read_table
 
 
@@ -29,6 +29,8 @@ class Workspace:
         self.tables_dir = tables_dir
         slug = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
         self.root = f"{run_folder(spark)}/tables-{slug}"
+        # What streams keep here, later applications with the same checkpoint folder go on with.
+        self.lasting = f"{checkpoint_root(spark)}/feeds-{slug}"
         self._written: dict[str, tuple[str, list[str]]] = {}
 
     @classmethod
@@ -45,29 +47,32 @@ class Workspace:
         return read_table(self.spark, self.tables_dir, name)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Where a published table lies, or will lie."""
+        return self._written[name][0] if name in self._written else f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
         return name in self._written
 
-    def table(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-        """The published table ``name``, written from ``build()`` on first use."""
-        if name not in self._written:
+    def table(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None,
+              version: int | None = None) -> DataFrame:
+        """The published table ``name``, written from ``build()`` on first use.
+
+        A table made from growing input names the input's ``version``; it is
+        written anew, beside the old one, when that changes.
+        """
+        target = f"{self.root}/{name}" + ("" if version is None else f"-v{version}")
+        if name not in self._written or self._written[name][0] != target:
             df = build()
             # The path lies in this run's own folder; overwriting clears what a
             # failed earlier attempt of the same run may have left there.
             writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
-            self._written[name] = (self.path(name), df.columns)
+            writer.parquet(target)
+            self._written[name] = (target, df.columns)
         path, columns = self._written[name]
         return self.spark.read.parquet(path).select(*columns)
 
-    def mark(self, name: str, path: str, columns: list[str]) -> None:
-        """Record a table written by other means (a stream) under ``name``."""
-        self._written[name] = (path, columns)
-
     def part(self, name: str, column: str, value: str) -> DataFrame:
         """The rows of a published table with one value in its partition column."""
         path, columns = self._written[name]

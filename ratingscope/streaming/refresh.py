@@ -1,64 +1,72 @@
 """Keeping the bias model current as feed batches arrive.
 
-A ``foreachBatch`` stream appends each micro-batch of feed rows under its
-batch id, resolves every change seen so far to one per (user, movie), and
-publishes the model of the current ratings with those changes applied.  The
-model is not refitted: the statistics of the current ratings (per-movie and
-per-user sums) are written once, and each batch moves them by the changed
-pairs, reading only the current rows of the movies the changes touch.  The
-result equals a full fit on the changed table.
-
-A batch that is replayed after a restart finds its outputs already committed
-and skips them, so nothing is applied twice; because changes resolve by
-(event_time, event_id), batch boundaries and arrival order do not matter.
+A ``foreachBatch`` stream lands each micro-batch of feed rows, resolves every
+change seen so far to one per (user, movie), and publishes the model of the
+current ratings with those changes applied.  The model is not refitted: the
+statistics of the current ratings (per-movie and per-user sums) are written once
+per application, and each batch moves them by the changed pairs, reading only the
+current rows of the movies the changes touch.  The result equals a full fit on
+the changed table.
+
+A batch writes into a new folder and is committed last, by one row in the
+``commits`` table.  Only committed folders are read.  So a batch that broke off
+half-way is done anew from its start, and one that is replayed after its commit is
+skipped.  Because changes resolve by (event_time, event_id), batch boundaries and
+arrival order do not matter.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import cache
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ..operators.bias_model import BiasModel
 from ..operators.bias_stats import BiasStatistics, base_statistics, model_of, updated_statistics
+from ..session import store
+from ..sources.tables import SCHEMAS
 from .feed import FEED_COLUMNS, dedup_events, latest_changes
 
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+COMMITS = "batch_id long, folder string, mu double"
 
 
-def _write_once(df: DataFrame, path: str) -> None:
-    # A replayed batch recomputes the same rows; only write what is missing.
-    if not _committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+def committed_batches(spark: SparkSession, root: str) -> list[Row]:
+    """``batch_id, folder, mu`` of the committed batches in order, one small row each."""
+    try:
+        return spark.read.schema(COMMITS).parquet(f"{root}/commits").orderBy("batch_id").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
-def _base(current: DataFrame, root: str, lam: float) -> BiasStatistics:
-    """The statistics of the current ratings, written once under ``root``."""
-    spark = current.sparkSession
-    stats = base_statistics(current, lam)
-    _write_once(stats.movies, f"{root}/base/movies")
-    _write_once(stats.users, f"{root}/base/users")
-    return BiasStatistics(lam, spark.read.parquet(f"{root}/base/movies"), spark.read.parquet(f"{root}/base/users"))
+def landed_events(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """The feed rows of some batches."""
+    return spark.read.schema(SCHEMAS["rating_feed"]).parquet(*[f"{root}/{f}/events" for f in folders])
 
 
 def refresh_after_batch(current: DataFrame, root: str, lam: float):
-    """The ``foreachBatch`` function: land the batch, move the statistics, publish."""
+    """The ``foreachBatch`` function: land the batch, move the statistics, publish, commit."""
+    @cache
+    def base() -> BiasStatistics:
+        stats = base_statistics(current, lam)
+        return BiasStatistics(lam, store(stats.movies), store(stats.users))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write_once(batch.select(*FEED_COLUMNS), f"{root}/events/batch_id={batch_id}")
-        events = spark.read.parquet(f"{root}/events").select(*FEED_COLUMNS)
-        changes = latest_changes(dedup_events(events))
-        model = model_of(updated_statistics(_base(current, root, lam), current, changes))
-        _write_once(spark.range(1).select(F.lit(model.mu).cast("double").alias("mu")),
-                    f"{root}/model_mean/batch_id={batch_id}")
-        _write_once(model.movie_effects, f"{root}/model_movie/batch_id={batch_id}")
-        _write_once(model.user_effects, f"{root}/model_user/batch_id={batch_id}")
+        done = committed_batches(spark, root)
+        if any(c["batch_id"] == batch_id for c in done):
+            return
+        folder = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.select(*FEED_COLUMNS).write.parquet(f"{root}/{folder}/events")
+        events = landed_events(spark, root, [c["folder"] for c in done] + [folder])
+        model = model_of(updated_statistics(base(), current, latest_changes(dedup_events(events))))
+        model.movie_effects.write.parquet(f"{root}/{folder}/movies")
+        model.user_effects.write.parquet(f"{root}/{folder}/users")
+        commit = spark.createDataFrame([(batch_id, folder, model.mu)], COMMITS)
+        commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return handle
 
 
@@ -74,11 +82,8 @@ def start_model_refresh(stream: DataFrame, current: DataFrame, root: str, checkp
 
 def latest_model(spark: SparkSession, root: str, lam: float) -> BiasModel | None:
     """The model published by the latest batch, or None before the first batch."""
-    if not _committed(spark, f"{root}/model_mean"):
+    done = committed_batches(spark, root)
+    if not done:
         return None
-    means = spark.read.parquet(f"{root}/model_mean")
-    last = means.agg(F.max("batch_id").alias("b")).first()["b"]
-    mu = means.filter(F.col("batch_id") == last).first()["mu"]
-    movies = spark.read.parquet(f"{root}/model_movie").filter(F.col("batch_id") == last).select("movie_id", "b_i")
-    users = spark.read.parquet(f"{root}/model_user").filter(F.col("batch_id") == last).select("user_id", "b_u")
-    return BiasModel(mu, lam, movies, users)
+    folder = f"{root}/{done[-1]['folder']}"
+    return BiasModel(done[-1]["mu"], lam, spark.read.parquet(f"{folder}/movies"), spark.read.parquet(f"{folder}/users"))

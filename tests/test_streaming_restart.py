@@ -5,9 +5,14 @@ applied twice."""
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
+import ratingscope.session
 from compare import assert_same_rows
 from ratingscope.operators import bias_model, cleaning
 from ratingscope.sources.tables import SCHEMAS, read_table
@@ -66,10 +71,62 @@ def test_replayed_batch_is_not_applied_twice(spark, small_dir, tmp_path):
     first = _terms(refresh.latest_model(spark, root, 3.0))
     # The same batch id again, as after a failure between the write and the commit.
     handle(batch, 0)
-    assert spark.read.parquet(f"{root}/events").count() == batch.count()
+    folders = [c["folder"] for c in refresh.committed_batches(spark, root)]
+    assert refresh.landed_events(spark, root, folders).count() == batch.count()
     assert_same_rows(_terms(refresh.latest_model(spark, root, 3.0)), first)
 
 
+def test_batch_that_broke_off_is_done_anew(spark, small_dir, tmp_path, monkeypatch):
+    root = str(tmp_path / "model")
+    current = cleaning.current_ratings(read_table(spark, small_dir, "ratings"))
+    batch = read_table(spark, small_dir, "rating_feed")
+
+    def fail(*_):
+        raise RuntimeError("lost after the events were written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "updated_statistics", fail)
+        with pytest.raises(RuntimeError):
+            refresh.refresh_after_batch(current, root, 3.0)(batch.limit(10), 0)
+    assert refresh.latest_model(spark, root, 3.0) is None
+    refresh.refresh_after_batch(current, root, 3.0)(batch, 0)
+    want = bias_model.fit(feed.apply_changes(current, feed.latest_changes(feed.dedup_events(batch))), 3.0)
+    assert_same_rows(_terms(refresh.latest_model(spark, root, 3.0)), _terms(want))
+
+
+# One application: runs the feed jobs and writes what they return.
+APPLICATION = """
+import sys
+from ratingscope.plans import jobs
+from ratingscope.session import build_session
+tables, shared, out = sys.argv[1:]
+spark = build_session("local[4]", conf={"spark.checkpoint.dir": shared, "spark.sql.shuffle.partitions": "4"})
+jobs.feed_upsert_ratings(spark, tables).write.parquet(out + "/ratings")
+jobs.incremental_effects_refresh(spark, tables).write.parquet(out + "/model")
+jobs.landed_feed_table(jobs._ws(spark, tables)).write.parquet(out + "/landed")
+"""
+
+
+def test_jobs_go_on_in_a_new_application(spark, small_dir, tmp_path):
+    tables, library = tmp_path / "tables", os.path.dirname(os.path.dirname(ratingscope.session.__file__))
+    read_table(spark, small_dir, "ratings").write.parquet(str(tables / "ratings.parquet"))
+    for run, _ in enumerate(_deliveries(spark, small_dir, str(tables / "rating_feed.parquet"))):
+        if run == 1:
+            continue  # two deliveries arrive between the applications
+        out = str(tmp_path / f"out{run}")
+        subprocess.run([sys.executable, "-c", APPLICATION, str(tables), str(tmp_path / "shared"), out], check=True,
+                       env=os.environ | {"PYTHONPATH": library}, cwd=tmp_path, timeout=300)
+        events = read_table(spark, str(tables), "rating_feed").select(*feed.FEED_COLUMNS)
+        assert_same_rows(spark.read.parquet(f"{out}/landed").toPandas(), events.toPandas())
+        changed = feed.apply_changes(cleaning.current_ratings(read_table(spark, small_dir, "ratings")),
+                                     feed.latest_changes(feed.dedup_events(events)))
+        assert_same_rows(spark.read.parquet(f"{out}/ratings").toPandas(), changed.toPandas())
+        assert_same_rows(spark.read.parquet(f"{out}/model").toPandas(), _terms(bias_model.fit(changed, 3.0)))
+    # Later applications began where the first had stopped.
+    commits = list((tmp_path / "shared").glob("feeds-*/_checkpoints/landed/commits/[0-9]*"))
+    assert len(commits) == 2
+
+
 @pytest.mark.parametrize("order", ["arrival", "reversed"])
 def test_feed_result_does_not_depend_on_arrival_order(spark, small_dir, order):
     events = read_table(spark, small_dir, "rating_feed")
