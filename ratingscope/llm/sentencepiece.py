@@ -2,8 +2,8 @@
 
 A space is the mark that begins a word.  The distinct marked words of a slice of
 documents are sorted, which lists the paths of their trie depth first, and one
-forward pass walks it: each prefix has one cell, and a word reuses the cells of
-the prefix it shares with the word before.
+forward pass walks it: a word reuses the cells of the prefix it shares with the
+word before.  Prefixes that later pieces cannot tell apart share one cell.
 
 The published models hold merge ranks, not probabilities, so a path is scored by
 the merges: a piece may follow the pieces before it only if merging the two
@@ -30,8 +30,13 @@ from pyspark.sql import functions as F
 from .common import python_ready, read_documents, row_slices
 
 MARK = "▁"
-UNITS = re.compile(r" *[^ \n]+| +|\n")  # no piece reaches over the end of a unit
-REMEMBERED = 400_000  # encoded words that a task keeps for its next documents
+# Texts are cut where no piece reaches over: after words, or also between a letter
+# and punctuation if the model has no piece with such a place.
+WORDS = re.compile(r" *[^ \n]+| +|\n")
+LETTERS, SIGNS = "0-9A-Za-zÀ-ɏ", r"!-/:-@\[-^`{-~"
+PARTS = re.compile(rf" *[^ \n{LETTERS}]*[{LETTERS}]++(?=[{SIGNS} \n]|\Z)| *[^ \n]+| +|\n")
+PART_END = re.compile(rf"[{LETTERS}][{SIGNS}]")
+REMEMBERED = 400_000  # encoded words, and cells, that a task keeps for its next documents
 
 
 class Vocabulary:
@@ -39,13 +44,18 @@ class Vocabulary:
 
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], raw: list[bytes], byte_ids: list[int]):
         self.pieces, self.scores, self.raw, self.byte_ids = pieces, scores, raw, byte_ids
-        self.ends: dict[str, set[int]] = {}   # by their last three characters, how long pieces are
-        for piece in pieces:
-            self.ends.setdefault(piece[-3:], set()).add(len(piece))
-        self.lengths: dict[str, tuple[int, ...]] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.units = PARTS if not any(PART_END.search(piece) for piece in pieces) else WORDS
         if any(re.search(r"[^ ] |\n", piece) for piece in pieces):
             raise ValueError("the model has pieces that reach over word ends")
+        self.heads = {piece[:n] for piece in pieces for n in range(1, len(piece))}
+        self.follows: dict[tuple[str, str], bool] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with the empty text as the only cell."""
+        self.cells: list[tuple[str, tuple[str, ...]]] = [("", ("",))]
+        self.numbers: dict[tuple[str, tuple[str, ...]], int] = {}
+        self.steps: list[dict[str, int]] = [{}]
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -81,43 +91,59 @@ class Vocabulary:
         fits = self.follows[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return fits
 
-    def lengths_of(self, end: str) -> tuple[int, ...]:
-        """Lengths that a piece may have where a text ends in these (up to three) characters, longest first; one is left out."""
-        found = {n for part in (end, end[-2:]) for n in self.ends.get(part, ())} - {1}
-        known = self.lengths[end] = tuple(sorted(found, reverse=True))
-        return known
+    def step(self, cell: int, character: str) -> int:
+        """The cell after one more character.
+
+        A cell is all that later pieces depend on: the longest end of the prefix
+        that begins a piece, and the last pieces before those ends of it that do, too.
+        """
+        end, last = self.cells[cell]
+        end, fitting = end + character, character  # a single character if nothing else fits
+        for at in range(len(end) - 1):
+            if last[at] is not None and (piece := end[at:]) in self.pieces:
+                fits = self.follows.get((last[at], piece))
+                if self.may_follow(last[at], piece) if fits is None else fits:
+                    fitting = piece
+                    break
+        begins = [end[at:] in self.heads for at in range(len(end))]
+        live = begins.index(True) if True in begins else len(end)
+        new = end[live:], (*[piece if begun else None for piece, begun in zip(last[live:], begins[live:])], fitting)
+        number = self.numbers.setdefault(new, len(self.cells))
+        if number == len(self.cells):
+            self.cells.append(new)
+            self.steps.append({})
+        self.steps[cell][character] = number
+        return number
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of each distinct word, as the bytes of 32-bit integers."""
+        if len(self.cells) > REMEMBERED:
+            self.forget()
         out: dict[str, bytes] = {}
-        last: list[str] = [""]  # the last piece of each prefix of the word
-        previous = ""
-        pieces, follows, lengths = self.pieces, self.follows, self.lengths
+        path, previous = [0], ""  # the cell of each prefix of the word
+        pieces, cells, steps = self.pieces, self.cells, self.steps
         for word in sorted(words):
-            del last[len(commonprefix((previous, word))) + 1:]
-            for end in range(len(last), len(word) + 1):
-                fitting = word[end - 1]  # a single character if nothing else fits
-                tail = word[max(0, end - 3):end]
-                known = lengths.get(tail)
-                for length in self.lengths_of(tail) if known is None else known:
-                    if length <= end and (piece := word[end - length:end]) in pieces:
-                        before = last[end - length]
-                        fits = follows.get((before, piece))
-                        if self.may_follow(before, piece) if fits is None else fits:
-                            fitting = piece
-                            break
-                last.append(fitting)
+            del path[len(commonprefix((previous, word))) + 1:]
+            cell = path[-1]
+            for character in word[len(path) - 1:]:
+                known = steps[cell].get(character)
+                cell = self.step(cell, character) if known is None else known
+                path.append(cell)
             ids, end = [], len(word)
             while end:
-                piece = last[end]
-                ids += [pieces[piece]] if piece in pieces else [self.byte_ids[b] for b in reversed(piece.encode())]
+                piece = cells[path[end]][1][-1]
+                if piece in pieces:
+                    ids.append(pieces[piece])
+                else:
+                    ids += [self.byte_ids[b] for b in reversed(piece.encode())]
                 end -= len(piece)
-            out[word] = array("i", ids[::-1]).tobytes()
+            ids.reverse()
+            out[word] = array("i", ids).tobytes()
             previous = word
         return out
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def _fields(df: DataFrame) -> str:
@@ -137,7 +163,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         known: dict[str, bytes] = {}
         for batch in batches:
             for part in row_slices(batch, text, 2 << 20):
-                units = [UNITS.findall(" " + t) if t else [] for t in part.column(text).to_pylist()]
+                units = [sent.value.units.findall(" " + t) if t else [] for t in part.column(text).to_pylist()]
                 new = set(chain.from_iterable(units)).difference(known)
                 if len(known) + len(new) > REMEMBERED:
                     known, new = {}, set(chain.from_iterable(units))
