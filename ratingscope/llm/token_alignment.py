@@ -22,6 +22,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from .common import python_ready, read_documents, row_slices, stored
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 REMEMBERED = 200_000        # pieces of text that a task keeps aligned
 REMEMBERED_LENGTH = 100     # longer ones are aligned anew each time
-AT_ONCE = 1 << 18           # characters that are aligned in one step
+AT_ONCE = 1 << 15           # characters that are aligned in one step
+LOST = "!"
 COMMON_PAIRS = 1_000_000    # pairs of ids whose counts are broadcast, at most
 
 
@@ -106,65 +108,85 @@ def last_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.
 
 
 class Aligner:
-    """Aligns pieces of text and remembers them; made anew in each task."""
+    """Aligns pieces of text and remembers them; made anew in each task.
+
+    Groups are written with a point between the ids of A, so that those of each
+    side can be counted; ``LOST`` stands for a piece that isn't given back.
+    """
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self.a, self.b, self.cut = a, b, cutter(a, b)
         self.lengths = [np.array([len(t) for t in side.tokens]) for side in (a, b)]
         # How each id is written where more of its side follow, and where it is the last one.
-        self.written = [f"{i}{sign}" for i in range(len(a.tokens)) for sign in ",|"] + [f"{i}{sign}" for i in range(len(b.tokens)) for sign in ",;"]
-        self.known: dict[str, tuple | None] = {}
-
-    def _align(self, pieces: list[str]) -> dict[str, tuple | None]:
-        """Per piece: tokens of A, tokens of B, written groups, and linked pairs as bytes; None if it isn't given back."""
-        out: dict[str, tuple | None] = dict.fromkeys(pieces)
-        kept, sides = [], ([], [])
-        for piece, a, b in zip(pieces, self.a.encode(pieces), self.b.encode(pieces)):
-            raw = piece.encode()
-            if b"".join(map(self.a.tokens.__getitem__, a)) == raw == b"".join(map(self.b.tokens.__getitem__, b)):
-                kept.append(piece)
-                sides[0].append(a)
-                sides[1].append(b)
-        if not kept:
-            return out
-        ids = [np.concatenate([np.array(x, np.int64) for x in side]) for side in sides]
-        group = last_tokens(*(np.cumsum(length[i]) for length, i in zip(self.lengths, ids)))
+        self.written = [f"{i}{sign}" for i in range(len(a.tokens)) for sign in ".|"] + [f"{i}{sign}" for i in range(len(b.tokens)) for sign in ",;"]
+        self.groups: dict[str, str] = {}
+        self.links: dict[str, bytes] = {}
+
+    def _align(self, pieces: list[str]) -> None:
+        """Align pieces that neither tokenizer joins with each other, all in one go."""
+        text = "".join(pieces)
+        (a,), (b,), raw = self.a.encode([text]), self.b.encode([text]), text.encode()
+        if not b"".join(map(self.a.tokens.__getitem__, a)) == raw == b"".join(map(self.b.tokens.__getitem__, b)):
+            if len(pieces) == 1:
+                self.groups[text], self.links[text] = LOST, b""
+                return
+            half = len(pieces) // 2
+            self._align(pieces[:half])
+            self._align(pieces[half:])
+            return
+        ids = np.array(a), np.array(b)
+        ends = [np.cumsum(length[i]) for length, i in zip(self.lengths, ids)]
+        group = last_tokens(*ends)
         last = [np.append(g[1:] != g[:-1], True) for g in group]
         order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
         codes = np.concatenate([2 * ids[0] + last[0], 2 * (len(self.a.tokens) + ids[1]) + last[1]])[order]
         written = list(map(self.written.__getitem__, codes.tolist()))
-        pairs = ids[0][last[0]] * len(self.b.tokens) + ids[1][last[1]]
-        links = np.append(0, np.cumsum(last[0]))
-        at = [np.cumsum([0, *map(len, side)]).tolist() for side in sides]
-        for i, piece in enumerate(kept):
-            a0, a1, b0, b1 = at[0][i], at[0][i + 1], at[1][i], at[1][i + 1]
-            out[piece] = a1 - a0, b1 - b0, "".join(written[a0 + b0:a1 + b1]), pairs[links[a0]:links[a1]].tobytes()
-        return out
+        pairs = (ids[0][last[0]] * len(self.b.tokens) + ids[1][last[1]]).tobytes()
+        # Each piece ends where a group does.
+        sizes = np.cumsum(np.fromiter((len(piece.encode()) for piece in pieces), np.int64, len(pieces)))
+        tokens = sum(np.searchsorted(end, sizes) + 1 for end in ends).tolist()
+        links = (8 * (np.searchsorted(ends[0][last[0]], sizes) + 1)).tolist()
+        for piece, t0, t1, l0, l1 in zip(pieces, [0, *tokens], tokens, [0, *links], links):
+            self.groups[piece], self.links[piece] = "".join(written[t0:t1]), pairs[l0:l1]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Align new pieces; those that end in white space would change the next one, so they go alone."""
+        joined: list[str] = []
+        size = 0
+        for piece in pieces:
+            if self.ends_open.search(piece):
+                self._align([piece])
+                continue
+            joined.append(piece)
+            size += len(piece)
+            if size > AT_ONCE:
+                self._align(joined)
+                joined, size = [], 0
+        if joined:
+            self._align(joined)
+
+    ends_open = re.compile(f"[{SPACE}]\\Z")
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
         """Per text: how many tokens of A and of B it has, its groups, and its linked pairs."""
         rows = [self.cut.findall(" " + text) if text else [] for text in texts]
-        new = sorted({piece for row in rows for piece in row}.difference(self.known))
-        found, start, size = {}, 0, 0
-        for at, piece in enumerate(new, 1):
-            size += len(piece)
-            if size > AT_ONCE or at == len(new):
-                found |= self._align(new[start:at])
-                start, size = at, 0
-        if len(self.known) + len(new) > REMEMBERED:
-            needed = {piece for row in rows for piece in row}
-            self.known = {piece: value for piece, value in self.known.items() if piece in needed}
-        self.known |= found
+        needed = set(chain.from_iterable(rows))
+        new = [piece for piece in needed if piece not in self.groups]
+        if len(self.groups) + len(new) > REMEMBERED:
+            for known in (self.groups, self.links):
+                for piece in known.keys() - needed:
+                    del known[piece]
+        self._learn(new)
         for row in rows:
-            parts = list(map(self.known.__getitem__, row))
-            if not parts or None in parts:
+            groups = "".join(map(self.groups.__getitem__, row))
+            if not groups or LOST in groups:
                 yield 0, 0, "", b""
             else:
-                n_a, n_b, groups, links = zip(*parts)
-                yield sum(n_a), sum(n_b), "".join(groups)[:-1], b"".join(links)
+                points, bars, commas, ends = map(groups.count, ".|,;")
+                yield points + bars, commas + ends, groups[:-1].replace(".", ","), b"".join(map(self.links.__getitem__, row))
         for piece in new:
             if len(piece) > REMEMBERED_LENGTH:
-                del self.known[piece]
+                del self.groups[piece], self.links[piece]
 
 
 def align_tokens(docs: DataFrame, carried: list[str], byte_level_file: str, sentence_piece_file: str) -> DataFrame:
@@ -199,7 +221,7 @@ def pair_counts(aligned: DataFrame, size_b: int) -> DataFrame:
 
 
 def with_link_counts(aligned: DataFrame, size_b: int) -> DataFrame:
-    """Stored rows of ``align_tokens`` with a unique ``key``, and two more columns.
+    """Stored rows of ``align_tokens`` with a unique ``key``; two more columns replace ``links``.
 
     ``n_best``: links whose pair is the most frequent one of its B id;
     ``count_sum``: the sum of the links' pair counts.  The counts of common pairs
@@ -222,7 +244,7 @@ def with_link_counts(aligned: DataFrame, size_b: int) -> DataFrame:
         rare = rare.join(counts.filter(F.col("n") < least), "pair").select(
             "key", F.when(F.col("best"), F.col("times")).otherwise(0).alias("n_best"), (F.col("times") * F.col("n")).alias("count_sum"))
         sums = sums.union(rare).groupBy("key").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return aligned.join(sums, "key", "left").fillna(0, ["n_best", "count_sum"])
+    return aligned.drop("links").join(sums, "key", "left").fillna(0, ["n_best", "count_sum"])
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
@@ -231,7 +253,7 @@ def aligned_documents(spark: SparkSession, tables_dir: str, tokenizers_dir: str
     files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
     rows = align_tokens(read_documents(spark, tables_dir), ["doc_id"], *files)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    rows = store(rows.select(F.monotonically_increasing_id().alias("key"), "row", "n_a", "n_b", digest.alias("groups_sha256"), "links"))
-    size = F.size("links").cast("long")
+    rows = store(rows.select(F.monotonically_increasing_id().alias("key"), "row", "n_a", "n_b", digest.alias("groups_sha256"),
+                             F.size("links").cast("long").alias("n_groups"), "links"))
     return with_link_counts(rows, len(sentence_pieces(files[1]).tokens)).select(
-        "row.doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), "n_best", "count_sum", "groups_sha256")
+        "row.doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
