@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_of_epoch_seconds
+from ..session import store
 
 # ASCII white space trimmed around titles.
 _WS = "[ \\t\\n\\r\\f\\x0B]"
@@ -94,3 +95,27 @@ def catalogue_merge(movies: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(from_lines, F.col("_new.title")).otherwise(F.col("title")).alias("title"),
         F.when(from_lines, F.col("_new.genres")).otherwise(F.col("genres")).alias("genres"),
         F.when(from_lines, F.lit("lines")).otherwise(F.lit("catalogue")).alias("source"))
+
+
+def same_films(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``movie_id, kept_id, n_ratings``: the id that stands for each movie's film.
+
+    Movies with one release year and one name, letter case and runs of white space
+    aside, are one film; it keeps the id with most ratings (ties: the smallest).
+    Movies without name or year stand alone.
+    """
+    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
+    name = F.lower(F.regexp_replace("name", f"{_WS}+", " "))
+    film = F.when((name != "") & F.col("year").isNotNull(), F.struct(name.alias("name"), "year"))
+    listed = store(title_year_parse(movies).select("movie_id", film.alias("film")).join(counts, "movie_id", "left").fillna(0, "n_ratings"))
+    kept = store(listed.filter("film IS NOT NULL").groupBy("film").agg(
+        F.min_by("movie_id", F.struct(-F.col("n_ratings"), F.col("movie_id"))).alias("kept_id")))
+    return listed.join(kept, "film", "left").select("movie_id", F.coalesce("kept_id", "movie_id").alias("kept_id"), "n_ratings")
+
+
+def combine_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """The ratings under the ids that ``same_films`` keeps; of a user's ratings of one film the latest (ties: the larger)."""
+    moved = films.filter("kept_id != movie_id").select("movie_id", "kept_id")
+    renamed = ratings.join(moved, "movie_id", "left").select("user_id", F.coalesce("kept_id", "movie_id").alias("movie_id"), "rating", "ts")
+    return renamed.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("last")).select(
+        "user_id", "movie_id", "last.rating", "last.ts")

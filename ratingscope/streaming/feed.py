@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import (date_of_timestamp, epoch_seconds_of_timestamp, hour_of_timestamp,
+from ..functions.columns import (RATING_LEVELS, date_of_timestamp, epoch_seconds_of_timestamp, hour_of_timestamp,
                                  is_rating_level, normalized_op)
 
 FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "op", "event_time", "arrived_at"]
@@ -141,3 +141,21 @@ def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed feed rows committed so far."""
     return spark.read.parquet(path).select(*FEED_COLUMNS)
+
+
+def drift_daily(events: DataFrame, fitted: DataFrame) -> DataFrame:
+    """``date, n, mean_rating, psi``: how far each day's valid upserts have moved from the ratings a model was fitted on.
+
+    ``psi`` is the population stability index over the ten rating levels, with half
+    a rating added to each level.  Late events count on their own day.
+    """
+    known = {r["rating"]: r["count"] for r in fitted.groupBy("rating").count().collect()}   # at most ten rows
+    total = sum(known.values())
+    upserts = valid_events(events).filter(F.col("op") == "upsert")
+    n = F.count(F.lit(1))
+    psi = F.lit(0.0)
+    for level in RATING_LEVELS:
+        p, q = (F.count_if(F.col("rating") == level) + 0.5) / (n + 5), (known.get(level, 0) + 0.5) / (total + 5)
+        psi = psi + (p - q) * F.log(p / q)
+    return upserts.groupBy(date_of_timestamp("event_time").alias("date")).agg(
+        n.alias("n"), F.avg("rating").alias("mean_rating"), F.greatest(psi, F.lit(0.0)).alias("psi"))
