@@ -106,10 +106,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without any benchmark window."""
-    hits = benchmark_hits(docs, benchmark, window).filter("n_hit > 0").select(
-        F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text")).distinct()
-    return docs.join(hits, docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_text")), "left_anti")
+    """The documents without any benchmark window, with all their columns, whatever their names."""
+    hits = benchmark_hits(docs, benchmark, window).filter("n_hit > 0").select("doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    return rows.join(hits, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

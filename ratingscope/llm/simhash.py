@@ -54,17 +54,18 @@ def simhash(text: bytes | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``id, doc_id, fingerprint`` (a signed long) for every row of ``docs``."""
+    """``id, doc_id, text_key, fingerprint`` (a signed long) for every row of ``docs``; ``text_key`` tells texts of one id apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).cast(pa.large_binary())
+            texts = batch.column(3).cast(pa.large_binary())
             prints = np.fromiter((simhash(t.as_py(), shingle) for t in texts), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(prints.view(np.int64))], ["id", "doc_id", "fingerprint"])
+                [*batch.columns[:3], pa.array(prints.view(np.int64))], ["id", "doc_id", "text_key", "fingerprint"])
 
-    rows = docs.select(row_id(F.col("doc_id"), F.col("text")).alias("id"), F.col("doc_id").cast("long"), "text")
-    return python_ready(rows).mapInArrow(run, "id long, doc_id long, fingerprint long")
+    rows = docs.select(row_id(F.col("doc_id"), F.col("text")).alias("id"), F.col("doc_id").cast("long"),
+                       F.xxhash64("text").alias("text_key"), "text")
+    return python_ready(rows).mapInArrow(run, "id long, doc_id long, text_key long, fingerprint long")
 
 
 def _signed(bits: int) -> int:
@@ -102,7 +103,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``id, doc_id, fingerprint, component_id`` per row of ``docs``.
+    """``id, doc_id, text_key, fingerprint, root, component_id`` per row of ``docs``; a group is known by its ``root``.
 
     ``component_id`` is the smallest id reachable over links, the document
     itself included.  Texts without words share fingerprint zero and are linked
@@ -115,19 +116,20 @@ def near_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFra
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     linked = stored(linked)
     smallest = stored(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    groups = stored(linked.join(smallest, "root").select("fingerprint", "component_id"))
-    return rows.join(groups, "fingerprint").select("id", "doc_id", "fingerprint", "component_id")
+    groups = stored(linked.join(smallest, "root").select("fingerprint", "root", "component_id"))
+    return rows.join(groups, "fingerprint").select("id", "doc_id", "text_key", "fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents, one of each near-duplicate group: the one with the smallest id.
 
-    Rows without an id stay only if no row of their group has one.
+    Rows without an id stay only if no row of their group has one.  Different texts
+    that share an id are different documents; of a repeated row one stays.  All
+    columns come back as they are, whatever their names.
     """
-    kept = near_groups(docs, shingle, max_bits).filter("id = component_id").select(F.col("id").alias("kept_id")).distinct()
-    here = row_id(F.col("doc_id"), F.col("text"))
-    chosen = docs.join(kept, here == F.col("kept_id"), "left_semi")
-    return chosen.withColumn("kept_id", here).dropDuplicates(["kept_id"]).select(*docs.columns)
+    kept = stored(near_groups(docs, shingle, max_bits).groupBy("root").agg(F.min(F.struct("id", "text_key")).alias("k")).select("k.id", "k.text_key"))
+    rows = docs.select(F.struct("*").alias("row"), row_id(F.col("doc_id"), F.col("text")).alias("id"), F.xxhash64("text").alias("text_key"))
+    return rows.join(kept, ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

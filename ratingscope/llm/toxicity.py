@@ -15,6 +15,7 @@ score from 0 to 1.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,6 +43,9 @@ def _letters() -> np.ndarray:
 
 
 LETTERS = _letters()
+BLOCK_CHARS = 1 << 18   # characters looked at together
+# Pieces of a text that end before white space, or in a word only if it is longer than a block.
+PIECES = re.compile(rf"(?s).{{1,{BLOCK_CHARS}}}(?=\s|\Z)|.{{1,{BLOCK_CHARS}}}")
 
 
 @dataclass
@@ -92,7 +96,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, 0):
+            for part in row_slices(batch, 0, BLOCK_CHARS):
                 words, toxic = words_of(part.column(0)), part.column(1).to_numpy()
                 if not len(words.starts):
                     continue
@@ -172,24 +176,46 @@ class KneserNey:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: mean difference per character, strongest word per character and in
-        total by its characters, strongest word by word counts, sum of clear evidence by word counts."""
-        out, words = np.zeros((len(texts), FEATURES)), words_of(texts)
+        total by its characters, strongest word by word counts, sum of clear evidence by word counts.
+
+        Texts are cut between words and looked at in blocks, as each character needs
+        some hundred bytes here; sums and maxima of the pieces are combined.
+        """
+        whole = np.zeros((len(texts), 2))
+        out = np.zeros((len(texts), FEATURES))
+        out[:, 1:4] = -np.inf
+        block, rows, size = [], [], 0
+        for row, text in enumerate(texts):
+            for piece in PIECES.findall(text.as_py() or ""):
+                if size + len(piece) > BLOCK_CHARS and block:
+                    self._add(block, np.array(rows), whole, out)
+                    block, rows, size = [], [], 0
+                block.append(piece)
+                rows.append(row)
+                size += len(piece)
+        if block:
+            self._add(block, np.array(rows), whole, out)
+        out[:, 0] = whole[:, 0] / np.maximum(whole[:, 1], 1)
+        return np.where(np.isinf(out), 0.0, out)
+
+    def _add(self, pieces: list[str], row: np.ndarray, whole: np.ndarray, out: np.ndarray) -> None:
+        """Add the evidence of some pieces to that of their texts."""
+        words = words_of(pa.array(pieces))
         if not len(words.starts):
-            return out
+            return
         per_char = self.difference(grams(words.codes))
         # Entry i of per_char is character i + 1; a word owns its letters and the end mark.
         total = np.add.reduceat(per_char, words.starts - 1)
         length = np.diff(np.append(words.starts, len(words.codes)))
-        first = np.flatnonzero(np.append(True, np.diff(words.text_of) > 0))
-        rows = words.text_of[first]
-        out[rows, 0] = np.add.reduceat(total, first) / np.add.reduceat(length, first)
-        out[rows, 1] = np.maximum.reduceat(total / length, first)
-        out[rows, 2] = np.maximum.reduceat(total, first)
+        text_of = row[words.text_of]
+        first = np.flatnonzero(np.append(True, np.diff(text_of) > 0))
+        rows = text_of[first]
         # Words known from one text or none have no evidence of their own: the index -1 reads the final 0.
         by_word = self.word_difference[self.words.get_indexer(words.keys())]
-        out[rows, 3] = np.maximum.reduceat(by_word, first)
-        out[rows, 4] = np.add.reduceat(np.maximum(by_word - CLEAR, 0), first)
-        return out
+        whole[rows] += np.column_stack([np.add.reduceat(total, first), np.add.reduceat(length, first)])
+        for feature, value in ((1, total / length), (2, total), (3, by_word)):
+            out[rows, feature] = np.maximum(out[rows, feature], np.maximum.reduceat(value, first))
+        out[rows, 4] += np.add.reduceat(np.maximum(by_word - CLEAR, 0), first)
 
 
 def _logistic(features: np.ndarray, label: np.ndarray, ridge: float = 0.01) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,16 +242,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel | None:
+def fit(labelled: DataFrame) -> ToxicityModel | None:
     """A model from labelled texts (``text``, ``toxic`` 0 or 1); None unless both classes have texts.
 
-    At most about ``most`` texts are used, chosen by a hash of the text, so the
-    model's size is bounded.  Copies of a text are either all used or all left out.
+    The model's size grows with the texts; ``labelled_documents`` bounds their number.
     """
     labelled = labelled.filter("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int"))
-    total = labelled.count()
-    place = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20))
-    labelled = labelled.filter(place < int((1 << 20) * min(1.0, most / max(total, 1))))
     labelled = labelled.withColumn("part", F.pmod(F.xxhash64("text", F.lit(2)), F.lit(CALIBRATION_PARTS)))
     labelled = stored(labelled)
     counts = stored(count_grams(labelled.filter("part > 0")).groupBy("word", "gram").agg(
@@ -276,10 +298,16 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return python_ready(kept).mapInArrow(run, f"{fields}, toxicity double")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with their label; one is toxic if any of its labels says so."""
-    one_each = labels.filter("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(one_each, "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """Documents with their label; one is toxic if any of its labels says so.
+
+    If there are more than ``most`` labels, about so many are chosen by a hash of the
+    id.  They are chosen first and broadcast, so no other text is moved.
+    """
+    one_each = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, most / max(one_each.count(), 1))
+    chosen = one_each.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def _held_out(doc_id: str = "doc_id") -> F.Column:
@@ -288,7 +316,7 @@ def _held_out(doc_id: str = "doc_id") -> F.Column:
 
 def learn_from(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """A model from the labelled documents outside the held-out fifth."""
-    return fit(labelled_documents(docs, labels).filter(~_held_out()))
+    return fit(labelled_documents(docs, labels.filter(~_held_out())))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

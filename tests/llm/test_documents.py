@@ -6,6 +6,7 @@ passages; the extra column ``kept`` clashes with a name that operators use.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -103,7 +104,19 @@ def test_simhash_groups_and_one_row_of_each(docs, rows):
     assert got == sorted((d, p, named[p]) for d, p in prints)
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(named.values()))
+    groups = {frozenset(g) for g in group.values()}
+    assert sorted(_order(r["doc_id"]) for r in kept.collect()) == sorted(named[min(g)] for g in groups)
+
+
+def test_filters_keep_every_column_and_different_texts_of_one_id(spark):
+    a, b = _sentence(random.Random(1), 50), _sentence(random.Random(2), 50)
+    schema = "doc_id long, text string, kept_id int, hit_id int, id string, row string, key string"
+    docs = spark.createDataFrame([(1, a, 1, 2, "i", "r", "k"), (1, b, 3, 4, "i", "r", "k"), (1, a, 1, 2, "i", "r", "k")], schema)
+    items = spark.createDataFrame([(1, "not there at all")], "item_id long, text string")
+    want = sorted(map(tuple, docs.distinct().collect()))
+    assert sorted(map(tuple, simhash.keep_one_per_group(docs).collect())) == want
+    assert sorted(set(map(tuple, decontaminate.drop_contaminated(docs, items).collect()))) == want
+    assert sorted(set(map(tuple, personal_data.hide_personal_data(docs).collect()))) == want
 
 
 def test_crowded_buckets_lose_no_pair(spark, monkeypatch):
@@ -129,17 +142,48 @@ def test_benchmark_windows_are_hit(spark, docs, rows):
 
 def test_personal_data_and_revealing_words(spark):
     # All names, addresses and numbers here are made up for the test.
-    fillers = [_sentence(random.Random(i), 12) for i in range(40)]
-    rows = [(i, f"{f} written by Zorbulina for mail{'' if i < 5 else i}@example.org about {f[::-1]}") for i, f in enumerate(fillers[:5])]
-    rows += [(i + 10, f + " written about for by many") for i, f in enumerate(fillers[5:])]
-    rows += [(90, "call +1 (202) 555-0143, card 4111 1111 1111 1111, host 10.0.0.256 or 10.0.0.25"), (91, None), (92, ""), (93, "Ask Zorbulina.")]
-    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, spans int")
-    found = {r["doc_id"]: [(s["kind"], s["value"]) for s in r["spans"]] for r in personal_data.personal_data(docs).collect()}
-    assert found[90] == [("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (202) 555-0143")]
-    assert found[0] == [("email", "mail@example.org"), ("term", "Zorbulina")] and found[91] == found[92] == []
-    hidden = {r["doc_id"]: r["text"] for r in personal_data.hide_personal_data(docs).collect()}
-    assert hidden[93] == "Ask [TERM]." and hidden[91] is None and hidden[92] == "" and hidden[12] == rows[7][1]
-    assert hidden[90] == "call [PHONE], card [CARD], host 10.0.0.256 or [IP]"
+    rng = random.Random(7)
+    common = [_sentence(rng, 1) + "x" for _ in range(30)]
+    texts = [" ".join(rng.choices(common, k=25)) for _ in range(60)]
+    for i in range(8):
+        texts[i] += f" Zorbulina{'' if i < 4 else 'b'} wrote to mail{i // 4}@example.org and zorbulina{i} to a{i}@example.org"
+    texts[20] += " zorbulina"
+    texts += ["call +1 (202) 555-0143, card 4111 1111 1111 1111, host 10.0.0.256 or 10.0.0.25", None, "", texts[0]]
+    rows = [*enumerate(texts), (0, texts[0])]
+    docs = spark.createDataFrame([(*r, 0, "k") for r in rows], "doc_id long, text string, spans int, key string").repartition(3)
+
+    words = {r: set(re.findall(r"(?<![a-z])[a-z]{3,}", (r[1] or "").lower())) for r in rows}
+    found = [(r["doc_id"], r["text"], [tuple(s) for s in r["spans"]], len(r["base"])) for r in personal_data.personal_data(docs).collect()]
+    values = {(d, t): {s[3] for s in spans[:n]} for d, t, spans, n in found}
+    total, times = len(rows), lambda test: sum(bool(test(r)) for r in rows)
+    distinct = set(rows)
+    for d, t, spans, n in found:
+        want = set()
+        for value in values[d, t]:
+            n_entity = sum(value in values[r] for r in distinct)
+            for word in words[d, t]:
+                n_term, n_both = times(lambda r: word in words[r]), sum(value in values[r] and word in words[r] for r in distinct)
+                if math.log(total * n_both / (n_term * n_entity)) >= 0.9 * math.log(total / n_entity) - 1e-9:
+                    want.add(word)
+        covered = [s[1:3] for s in spans[:n]]
+        places = [("term", m.start(), m.end(), m[0]) for m in re.finditer(r"(?<![A-Za-z])[A-Za-z]{3,}", t or "") if m[0].lower() in want]
+        assert spans[n:] == [p for p in places if not any(a < p[2] and p[1] < b for a, b in covered)]
+    by_id = {d: spans for d, _, spans, _ in found}
+    assert "zorbulina5" not in str(by_id[1]) and ("term", "Zorbulinab") in {(s[0], s[3]) for s in by_id[5]}
+    assert [s[:1] + s[3:] for s in by_id[60] if s[0] != "term"] == [("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (202) 555-0143")]
+
+    hidden = personal_data.hide_personal_data(docs)
+    assert hidden.columns == docs.columns
+    shown = {r["doc_id"]: r["text"] for r in hidden.collect()}
+    assert shown[61] is None and shown[62] == "" and shown[20] == texts[20]
+    assert "[EMAIL]" in shown[5] and "[TERM] wrote to" not in shown[20] and "[CARD]" in shown[60] and "[PHONE]" in shown[60] and "10.0.0.256" in shown[60]
+
+
+def test_many_numbers_take_time_in_proportion(spark):
+    text = " ".join(f"10.0.{i % 256}.7 {i % 90 + 10}" for i in range(40_000))
+    docs = spark.createDataFrame([(text,)], "text string")
+    spans = docs.select(personal_data.base_spans(docs["text"]).alias("s")).first()["s"]
+    assert len(spans) == 40_000 and all(text[s["start"]:s["end"]] == s["value"] for s in spans)
 
 
 def test_patterns_equal_their_plain_forms(spark):
