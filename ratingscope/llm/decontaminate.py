@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import python_ready, read_documents, row_slices, stored
+from .common import broadcast_if_small, python_ready, read_documents, row_slices, stored
 from .words import as_lists, hash_words, mix
 
 WINDOW = 10
@@ -107,7 +107,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any benchmark window, with all their columns, whatever their names."""
-    hits = benchmark_hits(docs, benchmark, window).filter("n_hit > 0").select("doc_id", "text_hash").distinct()
+    hits = broadcast_if_small(stored(benchmark_hits(docs, benchmark, window).filter("n_hit > 0").select("doc_id", "text_hash").distinct()))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
     return rows.join(hits, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left_anti").select("row.*")
 
