@@ -36,7 +36,7 @@ WORDS = re.compile(r" *[^ \n]+| +|\n")
 LETTERS, SIGNS = "0-9A-Za-zÀ-ɏ", r"!-/:-@\[-^`{-~"
 PARTS = re.compile(rf" *[^ \n{LETTERS}]*[{LETTERS}]++(?=[{SIGNS} \n]|\Z)| *[^ \n]+| +|\n")
 PART_END = re.compile(rf"[{LETTERS}][{SIGNS}]")
-REMEMBERED = 400_000  # encoded words, and cells, that a task keeps for its next documents
+REMEMBERED = 250_000  # encoded words, and cells, that a task keeps for its next documents
 
 
 class Vocabulary:
@@ -142,8 +142,10 @@ class Vocabulary:
             previous = word
         return out
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+def text_of(ids: np.ndarray, raw: list[bytes]) -> str:
+    """The text of some ids; ``raw`` holds the bytes of every piece."""
+    return b"".join(map(raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def _fields(df: DataFrame) -> str:
@@ -162,7 +164,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
         for batch in batches:
-            for part in row_slices(batch, text, 2 << 20):
+            for part in row_slices(batch, text):
                 units = [sent.value.units.findall(" " + t) if t else [] for t in part.column(text).to_pylist()]
                 new = set(chain.from_iterable(units)).difference(known)
                 if len(known) + len(new) > REMEMBERED:
@@ -181,13 +183,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows with ``decoded``, the text of their ``ids``; null ids have a null text."""
     kept = encoded.drop("decoded")
     ids = kept.columns.index("ids")
-    sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    sent = encoded.sparkSession.sparkContext.broadcast(vocabulary.raw)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [None if row.as_py() is None else sent.value.decode(row.values.to_numpy()) for row in part.column(ids)]
+                texts = [None if row.as_py() is None else text_of(row.values.to_numpy(), sent.value) for row in part.column(ids)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     return python_ready(kept).mapInArrow(run, f"{_fields(kept)}, decoded string")
