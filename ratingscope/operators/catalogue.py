@@ -26,7 +26,7 @@ def title_year_parse(movies: DataFrame) -> DataFrame:
     """``movie_id, name, year``: the trimmed title split from a trailing
     ``(YYYY)``; year null (and name the trimmed title) when there is none."""
     trimmed = F.regexp_replace(F.col("title"), f"^{_WS}+|{_WS}+$", "")
-    pattern = "(?s)^(.*)\\(([0-9]{4})\\)$"
+    pattern = "(?s)^(.*)\\(([0-9]{4})\\)\\z"
     has_year = trimmed.rlike(pattern)
     name = F.when(has_year, F.regexp_replace(F.regexp_extract(trimmed, pattern, 1), f"^{_WS}+|{_WS}+$", "")
                   ).otherwise(trimmed)
