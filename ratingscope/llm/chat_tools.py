@@ -12,6 +12,11 @@ line of canonical JSON (sorted keys, no spaces).  Lines are rows, so that a
 conversation of any length is never gathered in one place; ``turn, step, part,
 call_id`` order them.
 
+No row is lost.  Where calls or results of a conversation repeat an id, the
+earliest call and the earliest result belong together; the others stand alone and
+say so in ``problems``, as do those without an id.  Rows without a conversation
+form one of their own.  Empty tables give no lines.
+
 Everything is built from DataFrame functions.
 """
 
@@ -22,7 +27,6 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-CALL = ["conv_id", "call_id"]
 REFERENCE = r'\{"\$result":"([^"]*)"\}'
 # Type names of schemas, and the JSON values they admit.
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
@@ -34,49 +38,71 @@ def canonical(json: Column) -> Column:
     return F.to_json(F.try_parse_json(json))
 
 
+def _key(*parts: Column) -> Column:
+    """One string for several values, never null, so that rows without a conversation can be joined."""
+    return F.to_json(F.struct(*[part.alias(f"p{i}") for i, part in enumerate(parts)]), {"ignoreNullFields": "false"})
+
+
 def link_calls(messages: DataFrame) -> DataFrame:
-    """One row per call or result id: the call, its canonical arguments and its result.
+    """One row per call, with its canonical arguments and its result, and one per result without a call.
 
-    Of calls or results that repeat an id, the one of the earliest turn counts.
+    ``key`` is unique.  It is made from conversation and id, and for calls and
+    results that stand alone also from the row's number.
     """
-    made = messages.filter("role IS NOT NULL").select("conv_id", "turn", F.explode("tool_calls").alias("c"))
-    calls = made.groupBy("conv_id", F.col("c.id").alias("call_id")).agg(
-        F.min(F.struct("turn", "c.name", "c.arguments")).alias("call"))
-    results = messages.filter("role = 'tool'").groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(
-        F.min(F.struct("turn", "text")).alias("result"))
-    joined = calls.join(results, CALL, "full")
-    return joined.select(
-        *CALL, F.coalesce("call.turn", "result.turn").alias("turn"), F.col("call").isNotNull().alias("called"), F.col("call.name").alias("name"),
-        F.col("call.arguments").alias("given"), canonical(F.col("call.arguments")).alias("arguments"),
-        F.col("result").isNotNull().alias("answered"), F.col("result.text").alias("result"))
+    none = F.lit(None).cast("string")
+    made = messages.select("conv_id", "turn", F.explode("tool_calls").alias("c")).select(
+        "conv_id", F.col("c.id").alias("call_id"), "turn", F.lit(True).alias("called"), "c.name", F.col("c.arguments").alias("given"), none.alias("text"))
+    brought = messages.filter("role = 'tool'").select(
+        "conv_id", F.col("tool_call_id").alias("call_id"), "turn", F.lit(False).alias("called"), none.alias("name"), none.alias("given"), "text")
+    rows = stored(made.union(brought).withColumn("row", F.monotonically_increasing_id()).withColumn("key", _key(F.col("conv_id"), F.col("call_id"))))
+    # Rows without an id are not grouped: there may be very many of them.
+    first = rows.filter("call_id IS NOT NULL").groupBy("key").agg(
+        F.min(F.when(F.col("called"), F.struct("turn", "row"))).alias("call"),
+        F.min(F.when(~F.col("called"), F.struct("turn", "row", "text"))).alias("answer"))
+    pairs = rows.join(first, "key", "left")
+    leads = F.coalesce(F.col("row") == F.when(F.col("called"), F.col("call.row")).otherwise(F.col("answer.row")), F.lit(False))
+    pairs = pairs.withColumn("leads", leads).filter("called OR NOT leads OR call IS NULL")
+    answered = ~F.col("called") | (F.col("leads") & F.col("answer").isNotNull())
+    return pairs.select(
+        F.when(F.col("leads"), F.col("key")).otherwise(_key(F.col("conv_id"), F.col("call_id"), F.col("row"))).alias("key"),
+        "conv_id", "call_id", "turn", "called", "name", "given", canonical(F.col("given")).alias("arguments"), answered.alias("answered"),
+        F.when(F.col("called"), F.when(F.col("leads"), F.col("answer.text"))).otherwise(F.col("text")).alias("result"),
+        (~F.col("leads") & F.col("call_id").isNotNull()).alias("repeated"))
 
 
 def order_calls(linked: DataFrame) -> DataFrame:
-    """The linked calls with ``step``: one more than the last call referred to, null in a circle of references."""
-    refers = linked.select(*CALL, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needs"))
-    known = linked.filter("called").select("conv_id", F.col("call_id").alias("needs"))
-    waiting = stored(refers.join(known, ["conv_id", "needs"]))
-    ready = linked.select(*CALL).join(waiting, CALL, "left_anti").withColumn("step", F.lit(1))
-    steps, step = ready, 1
-    while not waiting.isEmpty():
-        step += 1
-        ready = stored(ready)
-        rest = stored(waiting.join(ready.select("conv_id", F.col("call_id").alias("needs")), ["conv_id", "needs"], "left_anti"))
-        freed = waiting.select(*CALL).distinct().join(rest, CALL, "left_anti").withColumn("step", F.lit(step))
-        ready = stored(freed)
-        if ready.isEmpty():
-            break
-        steps, waiting = steps.union(ready), rest
-    return linked.join(steps, CALL, "left")
+    """The linked calls with ``step``: one more than the last call referred to, null if the references lead into a circle.
+
+    Pointers from calls to those they refer to double their length in each round,
+    so a chain of a thousand calls takes ten rounds.
+    """
+    refers = linked.filter("called").select("key", "conv_id", F.explode(F.array_distinct(
+        F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("id"))
+    known = linked.filter("called").select(F.col("key").alias("to"))
+    pointers = stored(refers.withColumn("to", _key(F.col("conv_id"), F.col("id"))).join(known, "to").select(
+        "key", "to", "conv_id", F.lit(1).cast("long").alias("length")))
+    waiting = pointers.select(F.col("key").alias("to")).distinct().withColumn("open", F.lit(True))
+    # Without a circle, no path is longer than its conversation has calls with references.
+    longest = pointers.select("conv_id", "key").distinct().groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    pointers, reach = pointers.drop("conv_id"), 1
+    while reach < longest:
+        onward = pointers.select(F.col("key").alias("to"), F.col("to").alias("next"), F.col("length").alias("more"))
+        pointers = stored(pointers.join(onward, "to", "left").groupBy("key", F.coalesce("next", "to").alias("to")).agg(
+            F.max(F.col("length") + F.coalesce("more", F.lit(0))).alias("length")))
+        reach *= 2
+    ends = pointers.join(waiting, "to", "left").groupBy("key").agg(F.max("length").alias("length"), F.max("open").alias("open"))
+    # A path that is still open here runs in a circle.
+    step = F.when(F.col("open").isNull(), F.coalesce("length", F.lit(0)) + 1).cast("int")
+    return linked.join(ends, "key", "left").withColumn("step", step).drop("length", "open")
 
 
 def check_arguments(linked: DataFrame, schemas: DataFrame) -> DataFrame:
-    """``conv_id, call_id, problems``: what is wrong with a call's arguments; calls without problems are left out.
+    """``key, problems``: what is wrong with a call's arguments; calls without problems are left out.
 
     ``schemas``: tool, parameter, type (a key of ``TYPES``), required.
     """
     calls = linked.filter("called AND name IS NOT NULL").select(
-        *CALL, "name", F.from_json("arguments", "map<string,variant>").alias("values"))
+        "key", "name", F.from_json("arguments", "map<string,variant>").alias("values"))
     rules = schemas.groupBy(F.col("tool").alias("name")).agg(
         F.collect_list(F.struct("parameter", "type", "required")).alias("rules"))
     pattern = F.create_map(*[F.lit(x) for pair in TYPES.items() for x in pair])
@@ -91,22 +117,23 @@ def check_arguments(linked: DataFrame, schemas: DataFrame) -> DataFrame:
     extra = F.transform(F.array_except(F.map_keys("values"), names), lambda k: F.concat(F.lit("unknown "), k))
     problems = F.when(F.col("rules").isNull(), F.array(F.lit("unknown tool"))).when(
         F.col("values").isNull(), F.array(F.lit("arguments are not a JSON object"))).otherwise(F.array_compact(F.concat(wrong, extra)))
-    return calls.join(rules, "name", "left").select(*CALL, F.array_sort(problems).alias("problems")).filter(F.size("problems") > 0)
+    return calls.join(rules, "name", "left").select("key", F.array_sort(problems).alias("problems")).filter(F.size("problems") > 0)
 
 
 def format_chats(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """``conv_id, turn, step, part, call_id, line, problems``: one line per message, call and result.
 
     ``part`` is ``message``, ``call`` or ``result``.  Null texts are kept as JSON
-    null.  A result without a call, a call without a result and a circular
-    reference are named in ``problems``; nothing is dropped.
+    null.  A result without a call, a call without a result, a repeated id and a
+    circular reference are named in ``problems``; nothing is dropped.
     """
     linked = stored(link_calls(messages))
-    checked = order_calls(linked).join(check_arguments(linked, schemas), CALL, "left")
+    checked = order_calls(linked).join(check_arguments(linked, schemas), "key", "left")
     note = lambda when, what: F.when(when, F.lit(what))
     problems = F.array_compact(F.concat(F.coalesce("problems", F.array().cast("array<string>")), F.array(
         note(~F.col("called"), "result without call"), note(~F.col("answered"), "call without result"),
-        note(F.col("called") & F.col("name").isNull(), "call without tool"), note(F.col("step").isNull(), "circular reference"))))
+        note(F.col("called") & F.col("name").isNull(), "call without tool"), note(F.col("step").isNull(), "circular reference"),
+        note(F.col("repeated"), "repeated id"))))
     keep = {"ignoreNullFields": "false"}
     arguments = F.when(F.col("arguments").isNotNull(), F.col("arguments")).otherwise(F.to_json(F.struct(F.col("given").alias("text")), keep))
     texts = F.to_json(F.struct(F.col("call_id").alias("id"), "name", F.lit("call").alias("role")), keep)

@@ -98,3 +98,31 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert results["q"]["problems"] == ["result without call"] and json.loads(results["b"]["line"])["content"] == "sunny"
     assert sum(r["part"] == "message" for r in rows) == 3
     assert all(json.loads(r["line"]) for r in rows)
+
+
+def test_no_call_or_result_is_lost(spark):
+    # These chats are made up for the test.
+    call = lambda i, text: (i, "look", json.dumps({"of": text}))
+    after = lambda i, other: (i, "look", json.dumps({"of": {"$result": other}}))
+    messages = [
+        (None, 1, "assistant", None, [call("a", "no conversation")], None), (None, 2, "tool", "linked", None, "a"),
+        (1, 1, "assistant", None, [call(None, "one"), call(None, "two")], None), (1, 2, "tool", "whose?", None, None),
+        (2, 1, None, "no role", [call("r", "first"), call("r", "first")], None), (2, 2, "assistant", "", [call("r", "later")], None),
+        (2, 3, "tool", "early", None, "r"), (2, 4, "tool", "late", None, "r"),
+        (3, 1, "assistant", None, [call("c0", "start"), *[after(f"c{i}", f"c{i - 1}") for i in range(1, 12)], after("in", "in"), after("to", "in")], None),
+    ]
+    frame = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string, "
+                                            "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    schemas = spark.createDataFrame([("look", "of", "string", True)], "tool string, parameter string, type string, required boolean")
+    rows = chat_tools.format_chats(frame, schemas).collect()
+    calls, results = ([r for r in rows if r["part"] == part] for part in ("call", "result"))
+    assert len(calls) == sum(len(m[4] or []) for m in messages) and len(results) == sum(m[2] == "tool" for m in messages)
+    assert [r["problems"] for r in rows if r["conv_id"] is None] == [[]] * 3
+    assert sorted(json.loads(r["line"])["arguments"]["of"] for r in calls if r["conv_id"] == 1) == ["one", "two"]
+    assert all("circular reference" not in r["problems"] for r in rows if r["conv_id"] != 3)
+    repeated = [r for r in calls + results if "repeated id" in r["problems"]]
+    assert len(repeated) == 3 and all(r["conv_id"] == 2 for r in repeated)
+    assert [json.loads(r["line"])["content"] for r in results if r["conv_id"] == 2 and not r["problems"]] == ["early"]
+    steps = {r["call_id"]: r["step"] for r in calls if r["conv_id"] == 3}
+    assert steps == {**{f"c{i}": i + 1 for i in range(12)}, "in": None, "to": None}
+    assert chat_tools.format_chats(frame.limit(0), schemas).count() == 0
