@@ -746,10 +746,10 @@ def factor_penalty(ws: Workspace, rank: int = 10) -> float:
     def choose() -> DataFrame:
         inner_train, inner_val = inner_split_tables(ws)
         lam = evaluation.best_lambda(evaluation.lambda_sweep(inner_train, inner_val)).first()
-        bias = bias_model.fit(inner_train, 0.0 if lam is None else lam["lam"])
+        left = factorization.residuals(inner_train, bias_model.fit(inner_train, 0.0 if lam is None else lam["lam"]))
         scored = []
         for reg in FACTOR_PENALTIES:
-            model = factorization.fit_factors(inner_train, bias, rank=rank, reg=reg)
+            model = factorization.fit_factors(left, rank=rank, reg=reg)
             value = rmse(factorization.predict_factors(model, inner_val.select("user_id", "movie_id", "rating"))).first()
             if value is not None and value["rmse"] is not None:
                 scored.append((round(value["rmse"], 9), reg))
@@ -767,7 +767,7 @@ def factor_predictions_table(ws: Workspace, rank: int = 10, reg: float | None =
         lam = tuned_lambda(ws)
         bias = bias_model.fit(train, 0.0 if lam is None else lam)
         penalty = factor_penalty(ws, rank) if reg is None else reg
-        model = factorization.fit_factors(train, bias, rank=rank, reg=penalty)
+        model = factorization.fit_factors(factorization.residuals(train, bias), rank=rank, reg=penalty)
         ws.table(f"factors_r{rank}_reg{penalty!r}/users", model.user_factors)
         ws.table(f"factors_r{rank}_reg{penalty!r}/movies", model.movie_factors)
         return factorization.predict_factors(model, validation_table(ws).select("user_id", "movie_id", "rating"))
@@ -812,7 +812,7 @@ def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, rank: int
     ws = _ws(spark, tables_dir)
     current = clean_ratings_table(ws)
     penalty = factor_penalty(ws, rank) if reg is None else reg
-    model = factorization.fit_factors(current, bias_model.fit(current, lam), rank=rank, reg=penalty)
+    model = factorization.fit_factors(factorization.residuals(current, bias_model.fit(current, lam)), rank=rank, reg=penalty)
     chosen = f"r{rank}_lam{lam!r}_reg{penalty!r}"
     vectors = ws.table(f"movie_factors_{chosen}", model.movie_factors)
     return ws.table(f"similar_movies_{k}_{chosen}", lambda: similarity.most_similar(vectors, k))

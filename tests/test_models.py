@@ -218,6 +218,19 @@ def test_recommendations_split_head_tail_and_salted_top_k(spark, data_root, fold
     assert_same_rows(got, want)
 
 
+def test_recommendations_among_very_many_equal_movies(spark):
+    # Ratings made up for the test: 3,000 movies share one effect, and each user has rated some of them.
+    movies = spark.range(3000).select(F.col("id").alias("movie_id"), F.lit(0.5).alias("b_i"))
+    movies = movies.union(spark.createDataFrame([(5000, 0.9), (5001, 0.5 - 1e-12), (1 << 40, -1.0)], movies.schema))
+    users = spark.createDataFrame([(1, 0.0), (2, 0.1)], "user_id long, b_u double")
+    rated = spark.createDataFrame([(1, 0), (1, 2), (2, 5000)], "user_id long, movie_id long")
+    model = bias_model.BiasModel(3.0, 1.0, movies, users)
+    found = recommend.recommend_top_movies(model, rated, 4).orderBy("user_id", "rank").collect()
+    assert [r["movie_id"] for r in found] == [5000, 1, 3, 4, 0, 1, 2, 3]
+    ranks, ties = recommend.global_ranks(movies)
+    assert {(r["low"], r["high"]) for r in ties.filter("first_g = 2").collect()} == {(2, 3001), (3002, 3002)}
+
+
 def test_long_grid_in_batches_equals_single_evaluations(spark, small_dir):
     ws = jobs._ws(spark, small_dir)
     train, validation = jobs.train_table(ws), jobs.validation_table(ws)
