@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import store
 from .common import python_ready, row_id, row_slices, stored
 
 HELD = 4_000_000  # anchors or windows that a task compares at a time
@@ -37,7 +38,9 @@ def copied_texts(docs: DataFrame) -> DataFrame:
 
 def first_copies(docs: DataFrame, anchors: DataFrame, copied: DataFrame) -> DataFrame:
     """The texts with repeated anchors, each only under its smallest id."""
-    listed = stored(release_shuffles(anchors).join(copied, "row_key", "left"))
+    listed = store(anchors.join(copied, "row_key", "left"))
+    del anchors
+    release_shuffles(listed)
     return docs.join(listed, "row_key").filter("first_id IS NULL OR id = first_id").drop("first_id")
 
 
@@ -53,11 +56,11 @@ def release_shuffles(df: DataFrame) -> DataFrame:
     return df
 
 
-def repeated_anchors(docs: DataFrame, anchors: Anchors, within_text: bool, crowded: int = 1 << 62) -> DataFrame:
-    """``row_key, anchors, crowded``: per text, the anchors that other texts have too.
+def repeated_anchors(docs: DataFrame, anchors: Anchors, within_text: bool, crowded: int | None = None) -> DataFrame:
+    """``row_key, anchors``: per text, the anchors that other texts have too.
 
-    ``within_text`` also counts an anchor that one text has twice.  ``crowded``
-    lists those of them that more than so many texts have.
+    ``within_text`` also counts an anchor that one text has twice.  With
+    ``crowded``, a column of that name lists those that more than so many texts have.
     """
 
     def compare(keys: list[np.ndarray], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +96,19 @@ def repeated_anchors(docs: DataFrame, anchors: Anchors, within_text: bool, crowd
             yield from compare(keys, hashes)
 
     rows = python_ready(docs.select("row_key", "text")).mapInArrow(run, "row_key long, anchor long, sure boolean, texts int")
+    # What is already known to be repeated needs no comparison and is dealt out evenly.
     place = F.when(F.col("sure"), F.xxhash64("row_key", "anchor")).otherwise(F.col("anchor"))
-    alike = Window.partitionBy("place", "sure")
-    counted = rows.withColumn("place", place).select(
-        "row_key", "anchor", "sure", (F.min("row_key").over(alike) < F.max("row_key").over(alike)).alias("shared"), F.sum("texts").over(alike).alias("texts"))
-    found = stored(counted.filter("sure OR shared").drop("shared"))
-    del rows, counted
+    alike = Window.partitionBy("place")
+    shared = F.min("row_key").over(alike) < F.max("row_key").over(alike)
+    counted = [] if crowded is None else [F.sum("texts").over(alike).alias("texts")]
+    compared = rows.select("row_key", place.alias("place"), F.when(F.col("sure"), F.col("anchor")).alias("known"), "texts").select(
+        "row_key", F.coalesce("known", "place").alias("anchor"), (F.col("known").isNotNull() | shared).alias("repeated"), *counted)
+    found = store(compared.filter("repeated").drop("repeated"))
+    del rows, compared
     release_shuffles(found)
-    common = stored(found.filter(F.col("texts") > crowded).select("anchor").distinct().withColumn("common", F.lit(True)))
-    marked = found.join(common, "anchor", "left")
-    return stored(marked.groupBy("row_key").agg(
-        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("crowded")))
+    lists = [F.collect_set("anchor").alias("anchors")]
+    if crowded is not None:
+        common = store(found.filter(F.col("texts") > crowded).select("anchor").distinct().withColumn("common", F.lit(True)))
+        found = found.join(common, "anchor", "left")
+        lists.append(F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("crowded"))
+    return found.groupBy("row_key").agg(*lists)

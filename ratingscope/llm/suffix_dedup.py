@@ -214,8 +214,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     ``runs`` holds for the text's smallest id, ``first_id``; null if only one id has the text.
     """
     copied = copied_texts(docs)
-    anchors = repeated_anchors(docs, _text_anchors, within_text=True, crowded=CROWDED)
-    found = _candidates(first_copies(docs, anchors, copied))
+    found = _candidates(first_copies(docs, repeated_anchors(docs, _text_anchors, within_text=True, crowded=CROWDED), copied))
     place = F.coalesce("anchor", F.xxhash64("row_key", "start"))
     dealt = found.withColumn("place", place).repartition("place").sortWithinPartitions("anchor").drop("place")
     runs = python_ready(dealt).mapInArrow(_compare, "row_key long, first long, last long")
