@@ -8,7 +8,6 @@ reaches the next task as one row per sender.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import store
-from .common import python_ready, row_id, row_slices, stored
+from .common import python_ready, row_id, row_slices, written
 
 HELD = 4_000_000  # anchors or windows that a task compares at a time
 
@@ -33,29 +31,15 @@ def keyed(docs: DataFrame) -> DataFrame:
 def copied_texts(docs: DataFrame) -> DataFrame:
     """``row_key, first_id`` of texts that more than one id has."""
     ids = docs.groupBy("row_key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    return stored(ids.filter("last_id > first_id").drop("last_id"))
+    return written(ids.filter("last_id > first_id").drop("last_id"))
 
 
 def first_copies(docs: DataFrame, anchors: DataFrame, copied: DataFrame) -> DataFrame:
     """The texts with repeated anchors, each only under its smallest id."""
-    listed = store(anchors.join(copied, "row_key", "left"))
-    del anchors
-    release_shuffles(listed)
+    listed = written(anchors.join(copied, "row_key", "left"))
     return docs.join(listed, "row_key").filter("first_id IS NULL OR id = first_id").drop("first_id")
 
 
-def release_shuffles(df: DataFrame) -> DataFrame:
-    """Let Spark delete the shuffle files of finished steps.
-
-    It does so once the driver has collected the plans that made them, which may
-    otherwise take until long after the disks are full.  To be called where no
-    variable holds these plans any more.
-    """
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df
-
-
 def repeated_anchors(docs: DataFrame, anchors: Anchors, within_text: bool, crowded: int | None = None) -> DataFrame:
     """``row_key, anchors``: per text, the anchors that other texts have too.
 
@@ -103,12 +87,10 @@ def repeated_anchors(docs: DataFrame, anchors: Anchors, within_text: bool, crowd
     counted = [] if crowded is None else [F.sum("texts").over(alike).alias("texts")]
     compared = rows.select("row_key", place.alias("place"), F.when(F.col("sure"), F.col("anchor")).alias("known"), "texts").select(
         "row_key", F.coalesce("known", "place").alias("anchor"), (F.col("known").isNotNull() | shared).alias("repeated"), *counted)
-    found = store(compared.filter("repeated").drop("repeated"))
-    del rows, compared
-    release_shuffles(found)
+    found = written(compared.filter("repeated").drop("repeated"))
     lists = [F.collect_set("anchor").alias("anchors")]
     if crowded is not None:
-        common = store(found.filter(F.col("texts") > crowded).select("anchor").distinct().withColumn("common", F.lit(True)))
+        common = written(found.filter(F.col("texts") > crowded).select("anchor").distinct().withColumn("common", F.lit(True)))
         found = found.join(common, "anchor", "left")
         lists.append(F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("crowded"))
     return found.groupBy("row_key").agg(*lists)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, ship_package
+from ..session import checkpoint_root, ship_package, store
 
 # Ids given to rows that have none: above this value, in the order of a hash.
 UNNAMED_FROM = 1 << 62
@@ -30,6 +30,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The frame written as Parquet to the run's folder and read back; its shuffle files are deleted at once.
+
+    For steps that shuffle about as much as their input: the disks never hold the
+    files of several such steps.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return store(df)
+    finally:
+        conf.set(key, before)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """Mark narrow rows for a broadcast join if they are few enough; else Spark chooses the join."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .anchors import HELD, copied_texts, first_copies, keyed, release_shuffles, repeated_anchors
-from .common import python_ready, read_documents, row_id, row_slices, stored
+from .anchors import HELD, copied_texts, first_copies, keyed, repeated_anchors
+from .common import python_ready, read_documents, row_id, row_slices, written
 from .words import Words, hash_words
 
 WINDOW = 13
@@ -94,7 +94,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     least = F.min("id").over(Window.partitionBy("a", "b", "apart"))
     found = rows.withColumn("apart", apart).withColumn("least", least).filter("sure OR id > least")
     starts = found.groupBy("row_key").agg(F.collect_set("start").alias("starts"))
-    return stored(starts.join(copied, "row_key", "full"))
+    return written(starts.join(copied, "row_key", "full"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -125,8 +125,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     [part.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                     ["doc_id", "n_words", "n_removed", "kept"])
 
-    rows = keyed(docs)
-    starts = release_shuffles(repeated_windows(rows))
+    starts = repeated_windows(keyed(docs))
     texts = docs.select(
         "doc_id", "text", F.xxhash64("text").alias("row_key"), row_id(F.col("doc_id"), F.col("text")).alias("id")).join(starts, "row_key", "left")
     later = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False)).alias("later")

@@ -25,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .anchors import copied_texts, first_copies, keyed, release_shuffles, repeated_anchors
-from .common import python_ready, read_documents, row_id, row_slices, stored, utf8
+from .anchors import copied_texts, first_copies, keyed, repeated_anchors
+from .common import python_ready, read_documents, row_id, row_slices, utf8, written
 from .suffix_sort import sort_windows
 from .words import mix, numbers
 
@@ -219,7 +219,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     dealt = found.withColumn("place", place).repartition("place").sortWithinPartitions("anchor").drop("place")
     runs = python_ready(dealt).mapInArrow(_compare, "row_key long, first long, last long")
     runs = runs.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    return stored(runs.join(copied, "row_key", "full"))
+    return written(runs.join(copied, "row_key", "full"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -250,7 +250,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     [part.column(0), pa.array(np.diff(offsets)), pa.array(np.diff(total[offsets])), pa.array(np.diff(spans[offsets])),
                      pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    runs = release_shuffles(repeated_starts(keyed(docs)))
+    runs = repeated_starts(keyed(docs))
     texts = docs.select(
         F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("row_key"), row_id(F.col("doc_id"), F.col("text")).alias("id"),
         F.octet_length("text").cast("long").alias("n")).join(runs, "row_key", "left")
