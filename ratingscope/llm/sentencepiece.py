@@ -18,17 +18,20 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import python_ready, read_documents, row_slices
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 MARK = "▁"
 # Texts are cut where no piece reaches over: after words, or also between a letter
 # and punctuation if the model has no piece with such a place.
@@ -36,7 +39,7 @@ WORDS = re.compile(r" *[^ \n]+| +|\n")
 LETTERS, SIGNS = "0-9A-Za-zÀ-ɏ", r"!-/:-@\[-^`{-~"
 PARTS = re.compile(rf" *[^ \n{LETTERS}]*[{LETTERS}]++(?=[{SIGNS} \n]|\Z)| *[^ \n]+| +|\n")
 PART_END = re.compile(rf"[{LETTERS}][{SIGNS}]")
-REMEMBERED = 250_000  # encoded words, and cells, that a task keeps for its next documents
+REMEMBERED = 150_000  # encoded words, and cells, that a task keeps for its next documents
 
 
 class Vocabulary:
@@ -152,14 +155,8 @@ def _fields(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The documents with ``ids`` (array of int); a column of that name is replaced.
-
-    A null text has null ids, an empty text none.
-    """
-    kept = docs.drop("ids")
-    text = kept.columns.index("text")
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _encoding(sent: Broadcast, text: int) -> Step:
+    """Adds ``ids`` to batches whose column ``text`` holds texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
@@ -176,23 +173,37 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     pa.array(bounds), pa.array(np.frombuffer(b"".join(rows), np.int32)), mask=part.column(text).is_null())
                 yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
 
-    return python_ready(kept).mapInArrow(run, f"{_fields(kept)}, ids array<int>")
+    return run
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows with ``decoded``, the text of their ``ids``; null ids have a null text."""
-    kept = encoded.drop("decoded")
-    ids = kept.columns.index("ids")
-    sent = encoded.sparkSession.sparkContext.broadcast(vocabulary.raw)
+def _decoding(sent: Broadcast, ids: int) -> Step:
+    """Adds ``decoded`` to batches whose column ``ids`` holds ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [None if row.as_py() is None else text_of(row.values.to_numpy(), sent.value) for row in part.column(ids)]
+                texts = [None if row.as_py() is None else text_of(row.values.to_numpy(), sent.value.raw) for row in part.column(ids)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
-    return python_ready(kept).mapInArrow(run, f"{_fields(kept)}, decoded string")
+    return run
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The documents with ``ids`` (array of int); a column of that name is replaced.
+
+    A null text has null ids, an empty text none.
+    """
+    kept = docs.drop("ids")
+    step = _encoding(docs.sparkSession.sparkContext.broadcast(vocabulary), kept.columns.index("text"))
+    return python_ready(kept).mapInArrow(step, f"{_fields(kept)}, ids array<int>")
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows with ``decoded``, the text of their ``ids``; null ids have a null text."""
+    kept = encoded.drop("decoded")
+    step = _decoding(encoded.sparkSession.sparkContext.broadcast(vocabulary), kept.columns.index("ids"))
+    return python_ready(kept).mapInArrow(step, f"{_fields(kept)}, decoded string")
 
 
 def default_model() -> str:
@@ -202,8 +213,12 @@ def default_model() -> str:
 
 def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``doc_id, n_ids, ids, decoded, exact``: every text's ids, the text made from them, and whether it is the same."""
-    vocabulary = Vocabulary.load(model or default_model())
-    rows = decode(encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model or default_model()))
+    encoding, decoding = _encoding(sent, 1), _decoding(sent, 2)
+    # Both steps run in one Python worker, which holds one vocabulary and passes no ids through the JVM.
+    kept = docs.select("doc_id", "text")
+    rows = python_ready(kept).mapInArrow(
+        lambda batches: decoding(encoding(batches)), f"{_fields(kept)}, ids array<int>, decoded string")
     return rows.select("doc_id", F.size("ids").alias("n_ids"), "ids", "decoded",
                        F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
 
