@@ -39,7 +39,7 @@ WORDS = re.compile(r" *[^ \n]+| +|\n")
 LETTERS, SIGNS = "0-9A-Za-zÀ-ɏ", r"!-/:-@\[-^`{-~"
 PARTS = re.compile(rf" *[^ \n{LETTERS}]*[{LETTERS}]++(?=[{SIGNS} \n]|\Z)| *[^ \n]+| +|\n")
 PART_END = re.compile(rf"[{LETTERS}][{SIGNS}]")
-REMEMBERED = 150_000  # encoded words, and cells, that a task keeps for its next documents
+REMEMBERED = 250_000  # encoded words, and cells, that a task keeps for its next documents
 
 
 class Vocabulary:
@@ -163,9 +163,10 @@ def _encoding(sent: Broadcast, text: int) -> Step:
         for batch in batches:
             for part in row_slices(batch, text):
                 units = [sent.value.units.findall(" " + t) if t else [] for t in part.column(text).to_pylist()]
-                new = set(chain.from_iterable(units)).difference(known)
+                here = set(chain.from_iterable(units))
+                new = here.difference(known)
                 if len(known) + len(new) > REMEMBERED:
-                    known, new = {}, set(chain.from_iterable(units))
+                    known = {word: known[word] for word in here - new}  # common words stay
                 known |= sent.value.encode_words(new)
                 rows = [b"".join(map(known.__getitem__, row)) for row in units]
                 bounds = (np.cumsum([0, *map(len, rows)]) // 4).astype(np.int32)
