@@ -805,9 +805,10 @@ def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, rank: int
 
     ALS factors of the bias model's residuals on all current ratings describe
     each movie by the users who rated it above or below what the mean and the
-    two effects predict; movies are compared by the cosine of those factors,
-    exactly over every pair, and the table is written.  The ALS penalty is
-    the one chosen on the inner split of the training part unless given.
+    two effects predict; movies are compared by the cosine of those factors
+    with the movies of the nearest cells (with all, in a catalogue of up to
+    some 24,000), and the table is written.  The ALS penalty is the one chosen
+    on the inner split of the training part unless given.
     """
     ws = _ws(spark, tables_dir)
     current = clean_ratings_table(ws)

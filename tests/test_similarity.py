@@ -1,8 +1,9 @@
-"""Exact movie neighbours against a brute-force ranking of every pair."""
+"""Movie neighbours against a brute-force ranking of every pair."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ratingscope.operators.similarity import most_similar
@@ -37,12 +38,12 @@ def _vectors() -> dict[int, list[float] | None]:
     return vectors
 
 
-@pytest.mark.parametrize("block_size", [3, 8, 1000])
+@pytest.mark.parametrize("cell_size", [3, 8, 1000])
 @pytest.mark.parametrize("k", [1, 4, 60])
-def test_most_similar_matches_brute_force(spark, block_size, k):
+def test_most_similar_matches_brute_force(spark, cell_size, k):
     vectors = _vectors()
     df = spark.createDataFrame([(key, v) for key, v in vectors.items()], "movie_id long, features array<float>")
-    got = most_similar(df.repartition(5), k=k, block_size=block_size).toPandas()
+    got = most_similar(df.repartition(5), k=k, cell_size=cell_size).toPandas()
     # Spark holds the vectors as floats; the brute force sees the same values.
     stored = {r["movie_id"]: r["features"] for r in df.collect()}
     want = _brute_force(stored, k)
@@ -54,6 +55,23 @@ def test_most_similar_matches_brute_force(spark, block_size, k):
         assert np.allclose(rows["similarity"].to_numpy(), [s for _, s in expected], atol=1e-12)
 
 
+def test_many_cells_find_nearly_all_neighbours(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 10))
+    vectors[2000:4000] = vectors[2000]  # a third of the movies point the same way
+    df = spark.createDataFrame(pd.DataFrame({"movie_id": np.arange(6000), "features": vectors.tolist()}))
+    got = most_similar(df, k=10, cell_size=40).toPandas()
+    assert (got.groupby("movie_id").size() == 10).all() and got["movie_id"].nunique() == 6000
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = dict(tuple(got.groupby("movie_id")["similar_movie_id"]))
+    hits = 0
+    for i in range(0, 6000, 20):
+        cosine = np.round(unit @ unit[i], 9)
+        cosine[i] = -2
+        hits += len(set(np.lexsort((np.arange(6000), -cosine))[:10]) & set(found[i]))
+    assert hits / 3000 >= 0.9
+
+
 def test_most_similar_single_movie_has_no_partner(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0])], "movie_id long, features array<double>")
     assert most_similar(df, k=3).count() == 0
