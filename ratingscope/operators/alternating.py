@@ -1,52 +1,87 @@
 """Joint fit of regularized movie and user effects.
 
 With ``mu`` fixed, the effects minimise ``sum (rating - mu - b_i - b_u)^2 +
-lam (sum b_i^2 + sum b_u^2)``.  The minimiser solves the normal equations
-``Q x = s`` with
-
-* ``(Q x)_i = (n_i + lam) b_i + sum of b_u over the movie's rows``,
-* ``(Q x)_u = (n_u + lam) b_u + sum of b_i over the user's rows``,
-* ``s_i``, ``s_u`` the sums of ``rating - mu`` over the movie's or user's rows.
-
-Alternating updates (solve all movies given users, then all users given
-movies) converge to it, but slowly when a few movies or users hold much of the
-data.  Here the same system is solved by conjugate gradients preconditioned
-with the diagonal ``n + lam``: the preconditioned residual ``z`` is exactly
-the change one simultaneous alternating update would make, so the fit stops
-when no such update would move any effect by more than ``tol``.
-
-Movie and user terms live in one state table ``kind, id, n, x, res, p``.  Each
-step costs one pass over the ratings (two keyed joins and two grouped sums)
-and two scalar aggregates; the state is checkpointed to the shared checkpoint
-folder after every step, which keeps each step's plan one step deep and
-survives the loss of executors.  The one-pass sequential fit is the start.
+lam (sum b_i^2 + sum b_u^2)``.  Given the movie effects, each user's best effect is
+
+    b_u = (sum of (rating - mu) - sum of b_i over the user's rows) / (n_u + lam)
+
+and likewise for movies.  Alternating the two updates converges to the minimiser, but
+slowly when a few movies or users hold much of the data.  So the user effects are
+put into the movies' equations, and these are solved by conjugate gradients
+preconditioned with ``n_i + lam``: the preconditioned residual is exactly the change
+that the next alternating update would make to each movie effect.  No user effect
+would then change by more, so the fit stops when none of them exceeds ``tol``.
+
+The ratings are dealt by user once and written as one list of movies per user.  A
+step reads the lists where they lie: it takes each user's sum of movie effects and
+adds the user's answer to each of these movies.  Only sums per movie are shuffled,
+and one number per movie is shared with the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bias_model import check_lambda, fit
+from ..session import ship_package, spread, store
+from .bias_model import check_lambda, global_mean
+from .numbering import number_rows
+
+
+class _Lists:
+    """Training ratings as one row per user: ``user_id, s`` (sum of ``rating - mu``) and ``movies`` (their places)."""
+
+    def __init__(self, train: DataFrame, places: DataFrame, n_movies: int, mu: float, lam: float):
+        placed = spread(train.select("user_id", "movie_id", "rating").join(places, "movie_id"), "user_id", rows=train.count())
+        self.rows = store(placed.groupBy("user_id").agg(
+            F.sum(F.col("rating") - F.lit(mu)).alias("s"), F.collect_list("place").alias("movies")))
+        self.n_movies, self.lam = n_movies, lam
 
+    def _answers(self, effects: np.ndarray, own: bool):
+        """For a batch of lists: places of all movies, ratings per user, and each user's effect given the movies'.
+        Without ``own`` the users' own ratings count as zero."""
+        sent, lam = self.rows.sparkSession.sparkContext.broadcast(effects), self.lam
 
-def _apply_q(rows: DataFrame, state: DataFrame, col: str, lam: float) -> DataFrame:
-    """``state`` plus ``q = (Q v)`` for the vector in column ``col``."""
-    v_users = state.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col(col).alias("_v"))
-    v_movies = state.filter(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.col(col).alias("_v"))
-    to_movies = (rows.join(v_users, "user_id").groupBy("movie_id").agg(F.sum("_v").alias("_cross"))
-                 .select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "_cross"))
-    to_users = (rows.join(v_movies, "movie_id").groupBy("user_id").agg(F.sum("_v").alias("_cross"))
-                .select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "_cross"))
-    cross = to_movies.unionByName(to_users)
-    q = (F.col("n") + F.lit(lam)) * F.col(col) + F.coalesce(F.col("_cross"), F.lit(0.0))
-    return state.join(cross, ["kind", "id"], "left").withColumn("q", q).drop("_cross")
+        def run(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            lists = batch.column("movies")
+            at, n = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
+            known = np.add.reduceat(sent.value[at], np.cumsum(n) - n)
+            return at, n, ((batch.column("s").to_numpy(zero_copy_only=False) if own else 0.0) - known) / (n + lam)
 
+        return run
 
-def _scalars(state: DataFrame, exprs: dict) -> dict:
-    row = state.agg(*[e.alias(k) for k, e in exprs.items()]).first()
-    return {k: (row[k] or 0.0) for k in exprs}
+    def movie_sums(self, effects: np.ndarray, own: bool) -> np.ndarray:
+        """Per movie, the sum of its users' effects given the movie effects."""
+        answers, n_movies = self._answers(effects, own), self.n_movies
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(n_movies)
+            for batch in batches:
+                if batch.num_rows:
+                    at, n, b_u = answers(batch)
+                    total += np.bincount(at, np.repeat(b_u, n), n_movies)
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["place", "total"])
+
+        sums = self.rows.select("s", "movies").mapInArrow(run, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+        out = np.zeros(n_movies)
+        out[sums["place"].to_numpy()] = sums["total"].to_numpy()
+        return out
+
+    def user_effects(self, effects: np.ndarray) -> DataFrame:
+        """``user_id, b_u`` given the movie effects."""
+        answers = self._answers(effects, True)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column("user_id"), pa.array(answers(batch)[2])], ["user_id", "b_u"])
+
+        return self.rows.mapInArrow(run, "user_id long, b_u double")
 
 
 def alternating_bias_fit(train: DataFrame, lam: float = 3.0, tol: float = 1e-9,
@@ -56,42 +91,28 @@ def alternating_bias_fit(train: DataFrame, lam: float = 3.0, tol: float = 1e-9,
     lam = check_lambda(lam)
     if lam <= 0:
         raise ValueError("the joint fit needs lam > 0 for a unique minimiser")
-    start = fit(train, lam)
-    mu = start.mu
-    centred = train.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("r"))
-    s_i = (centred.groupBy("movie_id").agg(F.sum("r").alias("s"), F.count(F.lit(1)).alias("n"))
-           .join(start.movie_effects, "movie_id")
-           .select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "n", "s", F.col("b_i").alias("x")))
-    s_u = (centred.groupBy("user_id").agg(F.sum("r").alias("s"), F.count(F.lit(1)).alias("n"))
-           .join(start.user_effects, "user_id")
-           .select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "n", "s", F.col("b_u").alias("x")))
-    rows = train.select("user_id", "movie_id")
-    diag = F.col("n") + F.lit(lam)
-    z = F.col("res") / diag
-
-    # res = s - Q x, p = z
-    state = (_apply_q(rows, s_i.unionByName(s_u), "x", lam)
-             .select("kind", "id", "n", "x", (F.col("s") - F.col("q")).alias("res"))
-             .withColumn("p", z)).checkpoint()
-    stats = _scalars(state, {"rho": F.sum(F.col("res") * z), "max_z": F.max(F.abs(z))})
-    rounds = 0
-    while stats["max_z"] > tol and rounds < max_rounds:
+    spark = train.sparkSession
+    ship_package(spark)
+    mu = global_mean(train)
+    if mu is None:
+        return mu, *(train.select(key, F.lit(0.0).alias(name)).limit(0) for key, name in (("movie_id", "b_i"), ("user_id", "b_u"))), 0
+    sums = train.groupBy("movie_id").agg(F.sum(F.col("rating") - F.lit(mu)).alias("s"), F.count("*").alias("n"))
+    movies = store(number_rows(sums, [F.asc("movie_id")], "place").withColumn("place", (F.col("place") - 1).cast("int")))
+    known = movies.orderBy("place").toArrow()
+    s, diag = known["s"].to_numpy(), known["n"].to_numpy() + lam
+    lists = _Lists(train, movies.select("movie_id", "place"), len(s), mu, lam)
+
+    b_i = s / diag
+    left = s - lists.movie_sums(b_i, True) - diag * b_i
+    z = left / diag
+    step, rho, rounds = z, left @ z, 0
+    while np.abs(z).max() > tol and rounds < max_rounds:
         rounds += 1
-        with_q = _apply_q(rows, state, "p", lam).persist(StorageLevel.MEMORY_AND_DISK)
-        pq = _scalars(with_q, {"pq": F.sum(F.col("p") * F.col("q"))})["pq"]
-        if pq <= 0:
-            with_q.unpersist()
-            break
-        alpha = stats["rho"] / pq
-        moved = with_q.select("kind", "id", "n", (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-                              (F.col("res") - F.lit(alpha) * F.col("q")).alias("res"), "p")
-        moved = moved.persist(StorageLevel.MEMORY_AND_DISK)
-        new_stats = _scalars(moved, {"rho": F.sum(F.col("res") * z), "max_z": F.max(F.abs(z))})
-        beta = new_stats["rho"] / stats["rho"] if stats["rho"] else 0.0
-        state = moved.select("kind", "id", "n", "x", "res", (z + F.lit(beta) * F.col("p")).alias("p")).checkpoint()
-        moved.unpersist()
-        with_q.unpersist()
-        stats = new_stats
-    b_i = state.filter(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.col("x").alias("b_i"))
-    b_u = state.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("x").alias("b_u"))
-    return mu, b_i, b_u, rounds
+        q = diag * step + lists.movie_sums(step, False)
+        alpha = rho / (step @ q)
+        b_i, left = b_i + alpha * step, left - alpha * q
+        z = left / diag
+        before, rho = rho, left @ z
+        step = z + rho / before * step
+    effects = spark.createDataFrame(pa.table({"movie_id": known["movie_id"], "b_i": b_i}))
+    return mu, store(effects), store(lists.user_effects(b_i)), rounds

@@ -58,6 +58,14 @@ def test_joint_fit_equals_dense_solution_on_built_rows(spark):
     assert rounds <= 200
 
 
+def test_joint_fit_steps_do_not_shuffle_the_ratings(spark):
+    train = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(6) for m in range(5)], "user_id long, movie_id long, rating double")
+    places = spark.createDataFrame([(m, m) for m in range(5)], "movie_id long, place int")
+    lists = alternating._Lists(train, places, 5, 3.0, 3.0)
+    assert lists.rows.count() == 6
+    assert "Exchange" not in lists.user_effects(np.zeros(5))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_alternating_bias_fit_job_equals_dense_solution(spark, small_dir):
     terms = jobs.alternating_bias_fit(spark, small_dir).toPandas()
     train = jobs.train_table(jobs._ws(spark, small_dir)).toPandas()
