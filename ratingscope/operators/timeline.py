@@ -12,50 +12,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import SECONDS_PER_DAY, date_of_epoch_seconds, is_rating_level, is_usable_ts
-from ..session import store
+from ..session import spread, store
 from ..streaming.feed import valid_events
 from .bias_model import check_lambda
 
 
-def usable_ratings(ratings: DataFrame) -> DataFrame:
-    """Every different rating on the scale and inside the snapshot's span, re-ratings included."""
-    return ratings.select("user_id", "movie_id", "rating", "ts").filter(is_rating_level("rating") & is_usable_ts("ts")).distinct()
+def usable_ratings(ratings: DataFrame, once: bool = True) -> DataFrame:
+    """Every rating on the scale and inside the snapshot's span, re-ratings included; identical ones ``once`` or as they are."""
+    usable = ratings.select("user_id", "movie_id", "rating", "ts").filter(is_rating_level("rating") & is_usable_ts("ts"))
+    return usable.distinct() if once else usable
 
 
 # ---------------------------------------------------------------- features
 
-def earlier_ratings(record: DataFrame, key: str) -> DataFrame:
-    """``key, ts, n, total``: for each moment at which a key was rated, its ratings before.
+# A movie with more ratings than this is summed day by day.
+WHOLE_MOVIE = 1_000_000
 
-    The running sum goes over days first and over the moments of one day second.  A
-    key has at most as many days as the snapshot's span, and a day at most 86,400
-    moments, so neither window grows with the number of a key's ratings.
-    """
-    moments = record.groupBy(key, "ts").agg(F.count("*").alias("n"), F.sum("rating").alias("total")).withColumn(
-        "day", F.floor(F.col("ts") / SECONDS_PER_DAY))
-    days = moments.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-
-    def before(column: str, window: Window) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    by_day, within = Window.partitionBy(key).orderBy("day"), Window.partitionBy(key, "day").orderBy("ts")
-    days = days.select(key, "day", before("n", by_day).alias("day_n"), before("total", by_day).alias("day_total"))
-    moments = moments.select(key, "day", "ts", before("n", within).alias("n"), before("total", within).alias("total"))
-    return moments.join(days, [key, "day"]).select(
-        key, "ts", (F.col("n") + F.col("day_n")).alias("n"), (F.col("total") + F.col("day_total")).alias("total"))
+def _before(*keys: str) -> list[Column]:
+    """Number and sum of a key's ratings before each row's second."""
+    window = Window.partitionBy(*keys).orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    return [F.coalesce(F.sum(c).over(window), F.lit(0)) for c in (F.lit(1), F.col("rating"))]
 
 
-def point_in_time_features(current: DataFrame, record: DataFrame) -> DataFrame:
+def point_in_time_features(current: DataFrame, record: DataFrame, whole_movie: int = WHOLE_MOVIE) -> DataFrame:
     """``current`` with number and mean of the user's and of the movie's ratings before each row's second.
 
-    ``record``: ``usable_ratings``, which holds every row of ``current``.
+    ``record``: usable ratings, which hold every row of ``current``; identical rows count once.
+
+    All rows are dealt by user once, for the user's record, and by movie once.  A
+    user has at most the catalogue to rate.  A movie may hold much of the table, so
+    movies with more than ``whole_movie`` ratings are dealt by day as well, and the
+    sums of their earlier days, few rows in all, are added afterwards.
     """
-    out = current
-    for key, name in (("user_id", "user"), ("movie_id", "movie")):
-        mean = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
-        known = earlier_ratings(record, key).select(key, "ts", F.col("n").alias(f"{name}_n"), mean.alias(f"{name}_mean"))
-        out = out.join(known, [key, "ts"])
-    return out.select("user_id", "movie_id", "rating", "ts", "user_n", "user_mean", "movie_n", "movie_mean")
+    columns = ["user_id", "movie_id", "rating", "ts"]
+    both = record.select(*columns, F.lit(False).alias("asked")).union(current.select(*columns, F.lit(True)))
+    n_rows = record.count()
+    rows = spread(both, "user_id", rows=2 * n_rows).groupBy(*columns).agg(F.max("asked").alias("asked"))
+    user_n, user_total = _before("user_id")
+    rows = rows.select(*columns, "asked", user_n.alias("user_n"), user_total.alias("user_total"))
+
+    def by_day(ratings: DataFrame) -> DataFrame:
+        day = F.when(F.col("large"), F.floor(F.col("ts") / SECONDS_PER_DAY))
+        return ratings.join(F.broadcast(large), "movie_id", "left").withColumn("day", day).drop("large")
+
+    large = record.groupBy("movie_id").agg(F.count("*").alias("n")).filter(F.col("n") > whole_movie)
+    large = store(large.select("movie_id", F.lit(True).alias("large")))
+    earlier = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = by_day(record).filter("day IS NOT NULL").distinct().groupBy("movie_id", "day").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    days = store(days.select("movie_id", "day", F.sum("n").over(earlier).alias("day_n"), F.sum("total").over(earlier).alias("day_total")))
+
+    movie_n, movie_total = _before("movie_id", "day")
+    known = spread(by_day(rows), "movie_id", "day", rows=n_rows).select(*columns, "asked", "user_n", "user_total", "day", movie_n.alias("movie_n"),
+                                                   movie_total.alias("movie_total")).filter("asked")
+    known = known.join(days, ["movie_id", "day"], "left")
+    movie_n, movie_total = (F.col(f"movie_{c}") + F.coalesce(F.col(f"day_{c}"), F.lit(0)) for c in ("n", "total"))
+    return known.select(*columns, "user_n", F.when(F.col("user_n") > 0, F.col("user_total") / F.col("user_n")).alias("user_mean"),
+                        movie_n.alias("movie_n"), F.when(movie_n > 0, movie_total / movie_n).alias("movie_mean"))
 
 
 # ---------------------------------------------------------------- history

@@ -18,7 +18,7 @@ def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     on what was known at the time; writes the feature table."""
     ws = Workspace.of(spark, tables_dir)
     return ws.table("point_in_time_features", lambda: timeline.point_in_time_features(
-        jobs.clean_ratings_table(ws), timeline.usable_ratings(ws.source("ratings"))))
+        jobs.clean_ratings_table(ws), timeline.usable_ratings(ws.source("ratings"), once=False)))
 
 
 def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:

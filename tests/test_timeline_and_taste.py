@@ -37,6 +37,22 @@ def test_later_ratings_change_no_earlier_feature_or_year(spark, small_dir):
     assert years[0] == years[1] and years[0]
 
 
+def test_features_of_movies_summed_by_day_equal_counting(spark):
+    rng = np.random.default_rng(5)
+    day = 86400
+    rows = sorted({(int(rng.integers(8)), int(rng.integers(3)), float(rng.integers(1, 6)), 10**9 + int(rng.integers(4)) * day + int(rng.integers(3)))
+                   for _ in range(90)})
+    frame = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    got = timeline.point_in_time_features(frame, frame.union(frame), whole_movie=50)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 3
+
+    def before(at, row):
+        known = [r[2] for r in rows if r[at] == row[at] and r[3] < row[3]]
+        return len(known), sum(known) / len(known) if known else None
+
+    assert sorted(map(tuple, got.collect())) == [(*row, *before(0, row), *before(1, row)) for row in rows]
+
+
 def test_history_restores_the_ratings_after_the_feed(spark, small_dir):
     history = timeline_jobs.rating_history(spark, small_dir)
     now = timeline.ratings_at(history, dt.datetime(2011, 1, 1)).collect()
