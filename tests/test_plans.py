@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratingscope.operators import bias_model, cleaning, evaluation
+from ratingscope.operators import bias_model, bias_stats, catalogue, cleaning, evaluation
 from ratingscope.plans import jobs
+from ratingscope.session import store
 from ratingscope.sources.tables import read_table
 from ratingscope.streaming import feed
 
@@ -82,3 +83,14 @@ def test_the_window_check_sees_an_unpartitioned_window(spark):
     spread = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("id")))
     assert unpartitioned_windows(plan_of(gathered)) == 1
     assert unpartitioned_windows(plan_of(spread)) == 0
+
+
+def aggregates_where_rows_are_read(plan: str) -> int:
+    """Aggregates that run before rows are dealt over tasks of equal size."""
+    return plan.split("REPARTITION_BY_NUM", 1)[1].count("HashAggregate")
+
+
+def test_validation_groups_ratings_only_once_they_are_dealt(spark, small_dir):
+    """Grouping them where they are read holds nearly every row of a file in memory, or spills it."""
+    ratings, movies = read_table(spark, small_dir, "ratings"), read_table(spark, small_dir, "movies")
+    assert aggregates_where_rows_are_read(plan_of(cleaning.validate_ratings_snapshot(ratings, movies))) == 0
