@@ -32,14 +32,15 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     skipped on their statistics.  ``(ts, rating)`` is packed into one long,
     ``ts * 16 + 2 * rating`` (twice a rating is 1 to 10), whose maximum is the
     latest ts and then the larger rating: a single fixed-width ``max``, so the
-    reduction is a hash aggregate with partial aggregation before the shuffle.
+    reduction is a hash aggregate.  Rows are dealt by user first, so that written
+    files hold whole users and later sums per user have little to shuffle.
     """
     usable = F.col("rating").isin(RATING_LEVELS) & F.col("ts").between(TS_FIRST, TS_LAST)
     packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("long")
-    return (ratings
-            .filter(usable)
+    packed_rows = ratings.filter(usable).select("user_id", "movie_id", packed.alias("_latest"))
+    return (spread(packed_rows, "user_id", rows=ratings.count())
             .groupBy("user_id", "movie_id")
-            .agg(F.max(packed).alias("_latest"))
+            .agg(F.max("_latest").alias("_latest"))
             .select("user_id", "movie_id",
                     (F.col("_latest").bitwiseAND(15).cast("double") / 2).alias("rating"),
                     F.shiftright("_latest", 4).alias("ts")))

@@ -141,10 +141,10 @@ def warm_split_from_holdout(labelled: DataFrame) -> DataFrame:
     the distinct training keys are shuffled; training rows pass through.
     """
     columns = [c for c in labelled.columns if c != "split"]
-    flagged = _flag_unseen(labelled)
+    flagged = store(_flag_unseen(labelled))
     both_seen = F.col("_user_seen").isNotNull() & F.col("_movie_seen").isNotNull()
     held = flagged.select(*columns, F.when(both_seen, F.lit("validation")).otherwise(F.lit("train")).alias("split"))
-    return labelled.filter(F.col("split") == "train").select(*columns, "split").unionByName(held)
+    return labelled.filter(F.col("split") == "train").select(*columns, F.lit("train").alias("split")).unionByName(held)
 
 
 def unseen_holdout_rows(labelled: DataFrame) -> DataFrame:

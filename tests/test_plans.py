@@ -94,3 +94,20 @@ def test_validation_groups_ratings_only_once_they_are_dealt(spark, small_dir):
     """Grouping them where they are read holds nearly every row of a file in memory, or spills it."""
     ratings, movies = read_table(spark, small_dir, "ratings"), read_table(spark, small_dir, "movies")
     assert aggregates_where_rows_are_read(plan_of(cleaning.validate_ratings_snapshot(ratings, movies))) == 0
+
+
+def test_cleaning_groups_ratings_only_once_they_are_dealt(spark, small_dir):
+    assert aggregates_where_rows_are_read(plan_of(cleaning.current_ratings(read_table(spark, small_dir, "ratings")))) == 0
+
+
+def test_a_split_is_written_without_sorting_it(spark, small_dir, monkeypatch):
+    """Spark sorts a whole table that it writes with a partition column."""
+    def sorting(*_):
+        raise AssertionError("written with partitionBy")
+
+    monkeypatch.setattr(type(spark.range(1).write), "partitionBy", sorting)
+    ws = jobs.Workspace(spark, small_dir)
+    ws.root += "-split-probe"
+    counts = {r["split"]: r["count"] for r in jobs.split_table(ws).groupBy("split").count().collect()}
+    assert counts == {"train": jobs.train_table(ws).count(), "validation": jobs.validation_table(ws).count()}
+    assert sum(counts.values()) == jobs.clean_ratings_table(ws).count() and min(counts.values()) > 0
