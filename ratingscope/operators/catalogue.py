@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_of_epoch_seconds
-from ..session import store
+from ..session import spread, store
 
 # ASCII white space trimmed around titles.
 _WS = "[ \\t\\n\\r\\f\\x0B]"
@@ -74,7 +74,8 @@ def top_title_days(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFr
     """The ``k`` busiest (UTC date, title) pairs: ``date, title, n``.
 
     Ratings are counted per day and movie before they meet the catalogue."""
-    counts = ratings.groupBy(date_of_epoch_seconds("ts").alias("date"), "movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    days = spread(ratings.select(date_of_epoch_seconds("ts").alias("date"), "movie_id"), "date", "movie_id", rows=ratings.count())
+    counts = days.groupBy("date", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
     return (counts.join(movies.select("movie_id", "title"), "movie_id", "left").groupBy("date", "title").agg(F.sum("_n").alias("n"))
             .orderBy(F.desc("n"), F.asc("date"), F.asc_nulls_first("title")).limit(k))
 

@@ -111,3 +111,8 @@ def test_a_split_is_written_without_sorting_it(spark, small_dir, monkeypatch):
     counts = {r["split"]: r["count"] for r in jobs.split_table(ws).groupBy("split").count().collect()}
     assert counts == {"train": jobs.train_table(ws).count(), "validation": jobs.validation_table(ws).count()}
     assert sum(counts.values()) == jobs.clean_ratings_table(ws).count() and min(counts.values()) > 0
+
+
+def test_title_days_are_counted_only_once_they_are_dealt(spark, small_dir):
+    ratings, movies = read_table(spark, small_dir, "ratings"), read_table(spark, small_dir, "movies")
+    assert aggregates_where_rows_are_read(plan_of(catalogue.top_title_days(ratings, movies))) == 0
