@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import store
 from .bias_model import BiasModel, check_lambda
 
 
@@ -63,13 +64,14 @@ def updated_statistics(stats: BiasStatistics, base: DataFrame, changes: DataFram
                .withColumn("s", F.lit(-1)))
     added = (changes.filter(F.col("op") == "upsert").select("user_id", "movie_id", "rating")
              .withColumn("s", F.lit(1)))
-    delta = removed.unionByName(added)
+    # Found once and written: the movies' and the users' sums both read it.
+    delta = store(removed.unionByName(added))
 
     moved = delta.groupBy("movie_id").agg(F.sum(F.col("s") * F.col("rating")).alias("dS"), F.sum("s").alias("dn"))
-    movies = (stats.movies.join(moved, "movie_id", "full_outer")
-              .select("movie_id", (F.coalesce("S", F.lit(0.0)) + F.coalesce("dS", F.lit(0.0))).alias("S"),
-                      (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n"))
-              .filter(F.col("n") > 0))
+    movies = store(stats.movies.join(moved, "movie_id", "full_outer")
+                   .select("movie_id", (F.coalesce("S", F.lit(0.0)) + F.coalesce("dS", F.lit(0.0))).alias("S"),
+                           (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n"))
+                   .filter(F.col("n") > 0))
 
     before = _fg(stats.movies, lam)
     after = _fg(movies, lam)

@@ -62,7 +62,8 @@ def refresh_after_batch(current: DataFrame, root: str, lam: float):
         folder = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         batch.select(*FEED_COLUMNS).write.parquet(f"{root}/{folder}/events")
         events = landed_events(spark, root, [c["folder"] for c in done] + [folder])
-        model = model_of(updated_statistics(base(), current, latest_changes(dedup_events(events))))
+        stats = updated_statistics(base(), current, store(latest_changes(dedup_events(events))))
+        model = model_of(stats)
         model.movie_effects.write.parquet(f"{root}/{folder}/movies")
         model.user_effects.write.parquet(f"{root}/{folder}/users")
         commit = spark.createDataFrame([(batch_id, folder, model.mu)], COMMITS)

@@ -116,3 +116,14 @@ def test_a_split_is_written_without_sorting_it(spark, small_dir, monkeypatch):
 def test_title_days_are_counted_only_once_they_are_dealt(spark, small_dir):
     ratings, movies = read_table(spark, small_dir, "ratings"), read_table(spark, small_dir, "movies")
     assert aggregates_where_rows_are_read(plan_of(catalogue.top_title_days(ratings, movies))) == 0
+
+
+def test_changed_statistics_read_the_ratings_once_more(spark, small_dir):
+    ws = jobs._ws(spark, small_dir)
+    current = jobs.clean_ratings_table(ws)
+    base = bias_stats.base_statistics(current, 3.0)
+    base = bias_stats.BiasStatistics(3.0, store(base.movies), store(base.users))
+    changes = current.limit(5).withColumn("op", F.lit("delete")).select("user_id", "movie_id", "op", "rating")
+    changed = bias_stats.updated_statistics(base, current, store(changes))
+    assert plan_of(changed.users).count("/current_ratings") <= 1
+    assert plan_of(changed.movies).count("/current_ratings") == 0
