@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import store
+from ..session import store, store_shared
 
 
 @dataclass
@@ -85,7 +85,7 @@ def fit(train: DataFrame, lam: float = 0.0) -> BiasModel:
     """Fit ``mu``, ``b_i(lam)`` and ``b_u(lam)`` on rows with user_id, movie_id, rating."""
     lam = check_lambda(lam)
     mu = global_mean(train)
-    b_i = store(regularized_movie_effects(train, lam, mu))
+    b_i = store_shared(regularized_movie_effects(train, lam, mu))
     b_u = store(regularized_user_effects(train, b_i, mu, lam))
     return BiasModel(mu, lam, b_i, b_u)
 

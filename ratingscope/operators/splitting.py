@@ -9,6 +9,8 @@ Instead rows are bucketed by the first hex digits of their hash; bucket counts
 (a table bounded by strata x buckets, whatever the data size) give the bucket
 that holds each stratum's cut, only that bucket's rows are ranked, and the cut
 row's key (one per stratum) becomes a literal that labels every row map-side.
+Hashing costs more than all other steps, so the rows are written with their bucket
+once; after that only rows of the cut buckets are hashed again.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from ..session import store
 BUCKET_HEX_DIGITS = 4
 
 
-def _with_order_key(df: DataFrame, seed: int) -> DataFrame:
-    return df.withColumn("_h", hex_md5(F.lit(str(seed)), F.col("user_id"), F.col("movie_id")))
+def _order_key(seed: int) -> F.Column:
+    return hex_md5(F.lit(str(seed)), F.col("user_id"), F.col("movie_id"))
 
 
 def quartile_cuts(df: DataFrame, target: str = "rating") -> list[float]:
@@ -58,9 +60,8 @@ def stratified_holdout(df: DataFrame, target: str = "rating", p: float = 0.1, se
     cut row); the labelling itself is one map-side pass.
     """
     cuts = quartile_cuts(df, target)
-    keyed = (_with_order_key(df, seed)
-             .withColumn("_s", _stratum_of(target, cuts))
-             .withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS)))
+    keyed = store(df.withColumn("_s", _stratum_of(target, cuts))
+                  .withColumn("_b", F.substring(_order_key(seed), 1, BUCKET_HEX_DIGITS)))
 
     per_bucket = keyed.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
     w_order = Window.partitionBy("_s").orderBy("_b")
@@ -76,25 +77,24 @@ def stratified_holdout(df: DataFrame, target: str = "rating", p: float = 0.1, se
 
     # Per stratum: rows in earlier buckets are held out, rows in later ones are
     # not, and the cut bucket is ranked to find the last held-out key.
-    thresholds = {}
-    if cut_rows:
-        in_cut = F.lit(False)
-        for r in cut_rows:
-            in_cut = in_cut | ((F.col("_s") == r["_s"]) & (F.col("_b") == r["_b"]))
-        need = {r["_s"]: r["_need"] for r in cut_rows}
-        w_rank = Window.partitionBy("_s").orderBy("_h", "user_id", "movie_id")
-        need_col = F.lit(None).cast("long")
-        for s_id, k in need.items():
-            need_col = F.when(F.col("_s") == s_id, F.lit(k)).otherwise(need_col)
-        for r in (keyed.filter(in_cut).withColumn("_r", F.row_number().over(w_rank))
-                  .filter(F.col("_r") == need_col).select("_s", "_h", "user_id", "movie_id").collect()):
-            thresholds[r["_s"]] = (r["_h"], r["user_id"], r["movie_id"])
-
-    held = F.lit(False)
-    key = F.struct(F.col("_h"), F.col("user_id").cast("long"), F.col("movie_id").cast("long"))
-    for s_id, (h, u, m) in thresholds.items():
-        limit = F.struct(F.lit(h), F.lit(u).cast("long"), F.lit(m).cast("long"))
-        held = held | ((F.col("_s") == s_id) & (key <= limit))
+    def by_stratum(values: dict[int, F.Column], kind: str) -> F.Column:
+        chosen = F.lit(None).cast(kind)
+        for s_id, value in values.items():
+            chosen = F.when(F.col("_s") == s_id, value).otherwise(chosen)
+        return chosen
+
+    in_cut = F.col("_b") == by_stratum({r["_s"]: F.lit(r["_b"]) for r in cut_rows}, "string")
+    w_rank = Window.partitionBy("_s").orderBy("_h", "user_id", "movie_id")
+    last = (keyed.filter(in_cut).withColumn("_h", _order_key(seed)).withColumn("_r", F.row_number().over(w_rank))
+            .filter(F.col("_r") == by_stratum({r["_s"]: F.lit(r["_need"]) for r in cut_rows}, "long"))
+            .select("_s", "_h", "user_id", "movie_id").collect())
+
+    # The hash stands only once in this expression, so it is taken only where the bucket leaves the answer open.
+    key = F.struct(_order_key(seed).alias("_h"), F.col("user_id").cast("long").alias("u"), F.col("movie_id").cast("long").alias("m"))
+    limits = {r["_s"]: F.struct(F.lit(r["_h"]).alias("_h"), F.lit(r["user_id"]).cast("long").alias("u"),
+                                F.lit(r["movie_id"]).cast("long").alias("m")) for r in last}
+    cut = by_stratum({r["_s"]: F.lit(r["_h"][:BUCKET_HEX_DIGITS]) for r in last}, "string")
+    held = F.when(F.col("_b") < cut, True).when(F.col("_b") == cut, key <= by_stratum(limits, "struct<_h:string,u:bigint,m:bigint>"))
     return keyed.select(*df.columns, F.when(held, F.lit(holdout_label)).otherwise(F.lit(rest_label)).alias("split"))
 
 
