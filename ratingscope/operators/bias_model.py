@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import store, store_shared
+from ..session import in_few_parts, store, store_shared
 
 
 @dataclass
@@ -58,7 +58,7 @@ def global_mean(train: DataFrame) -> float | None:
 
 def movie_stats(train: DataFrame, mu: float | None) -> DataFrame:
     """Per movie: ``s_i = sum(rating) - n_i * mu`` and ``n_i``."""
-    return (train.groupBy("movie_id")
+    return (in_few_parts(train).groupBy("movie_id")
             .agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("n_i"))
             .select("movie_id", (F.col("_sum") - F.col("n_i") * F.lit(mu)).alias("s_i"), "n_i"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import hex_md5
 
-from ..session import store
+from ..session import in_few_parts, store
 # Hex digits of the hash used as bucket: 16**4 = 65,536 buckets per stratum.
 BUCKET_HEX_DIGITS = 4
 
@@ -63,7 +63,7 @@ def stratified_holdout(df: DataFrame, target: str = "rating", p: float = 0.1, se
     keyed = store(df.withColumn("_s", _stratum_of(target, cuts))
                   .withColumn("_b", F.substring(_order_key(seed), 1, BUCKET_HEX_DIGITS)))
 
-    per_bucket = keyed.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    per_bucket = in_few_parts(keyed).groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
     w_order = Window.partitionBy("_s").orderBy("_b")
     offsets = (per_bucket
                .withColumn("_before", F.coalesce(
@@ -129,7 +129,7 @@ def warm_split(df: DataFrame, target: str = "rating", p: float = 0.1, seed: int
 def _flag_unseen(labelled: DataFrame) -> DataFrame:
     train = labelled.filter(F.col("split") == "train")
     seen_users = store(train.select("user_id").distinct().withColumn("_user_seen", F.lit(True)))
-    seen_movies = store(train.select("movie_id").distinct().withColumn("_movie_seen", F.lit(True)))
+    seen_movies = store(in_few_parts(train.select("movie_id")).distinct().withColumn("_movie_seen", F.lit(True)))
     held = labelled.filter(F.col("split") == "holdout")
     return held.join(seen_users, "user_id", "left").join(seen_movies, "movie_id", "left")
 
