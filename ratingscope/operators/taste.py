@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import tie_safe
-from ..session import store
+from ..session import in_few_parts, store
 from . import bias_model
 from .catalogue import movie_genres
 from .numbering import number_rows
 
 SETS_AT_ONCE = 20_000   # genre combinations that are sent to every task at a time
 HEAD = 32               # best movies of a combination whose effects are sent along
+SCORES_AT_ONCE = 2**19  # pairs of user and combination that a task scores at a time
 SLACK = 2e-9            # effects closer than this may tie once scores are rounded
 
 
@@ -91,33 +92,41 @@ def best_by_taste(effects: DataFrame, movie_effects: DataFrame, movies: DataFram
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             column, share, head = sent.value
+            at_once = max(1, SCORES_AT_ONCE // len(head))
             for batch in batches:
-                out: list[tuple[np.ndarray, ...]] = []
-                for user, taste, seen in zip(*(c.to_pylist() for c in batch.columns)):
-                    effect, skipped = np.zeros(len(column)), np.zeros(len(head), np.int64)
-                    for genre, value in taste or ():
-                        if genre in column:
-                            effect[column[genre]] = value
-                    for number, n in seen or ():
-                        if first <= number < first + len(head):
-                            skipped[number - first] = n
-                    liking = share @ effect
+                for begun in range(0, batch.num_rows, at_once):
+                    part = batch.slice(begun, at_once)
+                    effect, skipped = np.zeros((part.num_rows, len(column))), np.zeros((part.num_rows, len(head)), np.int32)
+                    for i, (taste, seen) in enumerate(zip(part.column("taste").to_pylist(), part.column("seen").to_pylist())):
+                        for genre, value in taste or ():
+                            if genre in column:
+                                effect[i, column[genre]] = value
+                        for number, n in seen or ():
+                            if first <= number < first + len(head):
+                                skipped[i, number - first] = n
+                    liking = effect @ share.T
                     # The best unrated movie of a combination is at least as good as the one after as many places as were rated.
-                    sure = liking + head[np.arange(len(head)), np.minimum(skipped, HEAD)]
-                    bound = np.partition(sure, len(sure) - k)[len(sure) - k] if len(sure) >= k else -np.inf
-                    at, places = np.nonzero(liking[:, None] + head[:, :HEAD] >= bound - SLACK)
-                    fits = (places < skipped[at] + k) & np.isfinite(head[at, places])
+                    sure = liking + head[:, 0]
+                    rated = np.nonzero(skipped)
+                    sure[rated] = liking[rated] + head[rated[1], np.minimum(skipped[rated], HEAD)]
+                    bound = np.full(part.num_rows, -np.inf)
+                    if len(head) >= k:
+                        bound = np.partition(sure, len(head) - k, axis=1)[:, len(head) - k]
+                    # Few combinations have any movie above the bound; only their places are looked at.
+                    who, number = np.nonzero(liking + head[:, 0] >= (bound - SLACK)[:, None])
+                    liked, passed, bound = liking[who, number], skipped[who, number], bound[who] - SLACK
+                    at, places = np.nonzero(liked[:, None] + head[number, :HEAD] >= bound[:, None])
+                    fits = (places < passed[at] + k) & np.isfinite(head[number[at], places])
                     at, places = at[fits], places[fits]
                     # Places after the known ones may still be good enough where the last known one is.
-                    far = np.flatnonzero((skipped + k > HEAD) & (liking + head[:, HEAD - 1] >= bound - SLACK) & np.isfinite(head[:, HEAD - 1]))
-                    more = [np.arange(HEAD, skipped[i] + k) for i in far]
-                    at, places = np.concatenate([at, *(np.full(len(m), i) for i, m in zip(far, more))]), np.concatenate([places, *more])
-                    out.append((np.full(len(at), user), at + first, places + 1, liking[at.astype(np.int64)]))
-                if out:
-                    users, at, places, liking = map(np.concatenate, zip(*out))
+                    lowest = head[number, HEAD - 1]
+                    far = np.flatnonzero((passed + k > HEAD) & (liked + lowest >= bound) & np.isfinite(lowest))
+                    more = [np.arange(HEAD, passed[i] + k) for i in far]
+                    at = np.concatenate([at, *(np.full(len(m), i) for i, m in zip(far, more))])
+                    places = np.concatenate([places, *more])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(users.astype(np.int64)), pa.array(at.astype(np.int64)), pa.array(places.astype(np.int32)), pa.array(liking)],
-                        ["user_id", "number", "place", "liking"])
+                        [part.column("user_id").take(pa.array(who[at])), pa.array((number[at] + first).astype(np.int64)),
+                         pa.array((places + 1).astype(np.int32)), pa.array(liked[at])], ["user_id", "number", "place", "liking"])
 
         return asking.select("user_id", "taste", "seen").mapInArrow(run, "user_id long, number long, place int, liking double")
 
@@ -160,7 +169,7 @@ def ranking_leaderboard(train: DataFrame, validation: DataFrame, movies: DataFra
     model = bias_model.fit(train, lam)
     effects = user_genre_effects(train.join(users, "user_id", "left_semi"), movies, model, lam)
     scores = {
-        "popular": train.groupBy("movie_id").agg(F.count("*").cast("double").alias("score")),
+        "popular": in_few_parts(train).groupBy("movie_id").agg(F.count("*").cast("double").alias("score")),
         "movie effect": bias_model.regularized_movie_effects(train, 0.0, model.mu).withColumnRenamed("b_i", "score"),
         "regularized movie effect": model.movie_effects.withColumnRenamed("b_i", "score"),
     }

@@ -82,6 +82,20 @@ def test_taste_lists_equal_scoring_every_pair(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_taste_lists_are_the_same_for_any_number_of_users_at_once(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    effects = spark.createDataFrame([(u, g, float(rng.normal())) for u in range(30) for g in "ABCDE"], "user_id long, genre string, effect double")
+    best = spark.createDataFrame([(m, float(rng.normal())) for m in range(60)], "movie_id long, b_i double")
+    movies = spark.createDataFrame([(m, "|".join("ABCDE"[i] for i in range(5) if m >> i & 1)) for m in range(60)], "movie_id long, genres string")
+    users = spark.range(30).withColumnRenamed("id", "user_id").coalesce(1)
+    rated = spark.createDataFrame([(u, m) for u in range(30) for m in range(u % 7, 60, 7)], "user_id long, movie_id long")
+    lists = []
+    for scores in (1, 100, 2**19):
+        monkeypatch.setattr(taste, "SCORES_AT_ONCE", scores)
+        lists.append(sorted(map(tuple, taste.best_by_taste(effects, best, movies, users, rated, 4).collect())))
+    assert len(lists[0]) == 120 and lists[0] == lists[1] == lists[2]
+
+
 def test_interval_holds_the_rmse_and_widens_with_alike_errors(spark, small_dir):
     row = taste_jobs.rmse_interval(spark, small_dir).first()
     assert row["lo"] <= row["rmse"] <= row["hi"] and 0 <= row["share_below"] <= 1
