@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import store
+from ..session import in_few_parts, store, store_shared
 from .bias_model import BiasModel, check_lambda
 
 
@@ -47,7 +47,8 @@ def _fg(movies: DataFrame, lam: float) -> DataFrame:
 def base_statistics(ratings: DataFrame, lam: float) -> BiasStatistics:
     """Statistics of a table with one ``rating`` per (user_id, movie_id)."""
     lam = check_lambda(lam)
-    movies = ratings.groupBy("movie_id").agg(F.sum("rating").alias("S"), F.count(F.lit(1)).alias("n"))
+    # Written before the users' sums read it, so that the ratings are not summed per movie twice.
+    movies = store_shared(in_few_parts(ratings).groupBy("movie_id").agg(F.sum("rating").alias("S"), F.count(F.lit(1)).alias("n")))
     users = (ratings.join(_fg(movies, lam), "movie_id").groupBy("user_id")
              .agg(F.sum("rating").alias("R"), F.count(F.lit(1)).alias("n"), F.sum("f").alias("P"),
                   F.sum("g").alias("Q")))

@@ -52,7 +52,7 @@ def refresh_after_batch(current: DataFrame, root: str, lam: float):
     @cache
     def base() -> BiasStatistics:
         stats = base_statistics(current, lam)
-        return BiasStatistics(lam, store(stats.movies), store(stats.users))
+        return BiasStatistics(lam, stats.movies, store(stats.users))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -37,3 +37,9 @@ def test_base_statistics_alone_equal_a_fit(spark):
     base = spark.createDataFrame(BASE, "user_id long, movie_id long, rating double")
     got = bias_stats.model_of(bias_stats.base_statistics(base, 3.0))
     assert_same_rows(got.terms().toPandas(), bias_model.fit(base, 3.0).terms().toPandas())
+
+
+def test_ratings_are_summed_per_movie_once(spark):
+    base = spark.createDataFrame([(1, 1, 4.0), (1, 2, 3.0), (2, 1, 5.0)], "user_id long, movie_id long, rating double")
+    users = bias_stats.base_statistics(base, 3.0).users
+    assert users._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
