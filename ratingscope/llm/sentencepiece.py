@@ -24,6 +24,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,9 +147,17 @@ class Vocabulary:
         return out
 
 
-def text_of(ids: np.ndarray, raw: list[bytes]) -> str:
-    """The text of some ids; ``raw`` holds the bytes of every piece."""
-    return b"".join(map(raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+def texts_of(ids: pa.ListArray, raw: pa.BinaryArray) -> pa.StringArray:
+    """The text of each list of ids; ``raw`` holds the bytes of every piece."""
+    joined = raw.take(ids.flatten())  # the bytes of all lists lie one after another
+    ends = np.frombuffer(joined.buffers()[1], np.int32, len(joined) + 1)
+    bounds = ends[np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])]
+    whole = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), joined.buffers()[2]])
+    try:
+        texts = whole.cast(pa.string())
+    except pa.ArrowInvalid:  # ids of which some cut a character in two
+        texts = pa.array([x.decode("utf-8", "replace") for x in whole.to_pylist()], pa.string())
+    return pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(texts, 1), pa.scalar(None, pa.string()))
 
 
 def _fields(df: DataFrame) -> str:
@@ -181,11 +190,11 @@ def _decoding(sent: Broadcast, ids: int) -> Step:
     """Adds ``decoded`` to batches whose column ``ids`` holds ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        raw = pa.array(sent.value.raw, pa.binary())
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [None if row.as_py() is None else text_of(row.values.to_numpy(), sent.value.raw) for row in part.column(ids)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts_of(part.column(ids), raw)], [*part.schema.names, "decoded"])
 
     return run
 

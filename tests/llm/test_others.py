@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,16 @@ def test_encoding_round_trip_and_ids(spark):
     assert all(found[i]["ids"] == own.encode(t) for i, t in enumerate(texts) if t is not None)
 
 
+def test_ids_of_any_slice_become_texts():
+    raw = pa.array([b" a", b"bc", "é".encode()[:1], "é".encode()[1:], b""], pa.binary())
+    ids = pa.array([[1], [0, 1], None, [], [0, 2, 3], [4], [0, 2], [0]], pa.list_(pa.int32()))
+    want = ["c", "abc", None, "", "aé", "", "a\ufffd", "a"]   # the last but one is cut within a character
+    for first in range(len(want)):
+        assert sentencepiece.texts_of(ids.slice(first), raw).to_pylist() == want[first:]
+        assert sentencepiece.texts_of(ids.slice(first, 2), raw).to_pylist() == want[first:first + 2]
+    assert sentencepiece.texts_of(ids.slice(0, 0), raw).to_pylist() == []
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rng = random.Random(2)
     # A third of all rows are copies of one text.
