@@ -113,6 +113,24 @@ def test_a_split_is_written_without_sorting_it(spark, small_dir, monkeypatch):
     assert sum(counts.values()) == jobs.clean_ratings_table(ws).count() and min(counts.values()) > 0
 
 
+def test_ratings_stay_where_they_lie_when_users_are_looked_up(spark, small_dir):
+    """Ratings are kept in buckets of whole users: a sum per user or a join with users must not shuffle them."""
+    ws = jobs.Workspace(spark, small_dir)
+    ws.root += "-bucket-probe"
+    train, validation = jobs.train_table(ws), jobs.validation_table(ws)
+    assert "Exchange" not in plan_of(train.groupBy("user_id").count())
+    assert not ws.has("stratified_holdout")    # all ratings written once less
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        model = bias_model.fit(train, 3.0)
+        for rows in (train, validation, jobs.clean_ratings_table(ws)):
+            plan = plan_of(bias_model.predict(model, rows))
+            assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_title_days_are_counted_only_once_they_are_dealt(spark, small_dir):
     ratings, movies = read_table(spark, small_dir, "ratings"), read_table(spark, small_dir, "movies")
     assert aggregates_where_rows_are_read(plan_of(catalogue.top_title_days(ratings, movies))) == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ratingscope.operators import bias_model, splitting
+from ratingscope.operators import bias_model, residual_effects, splitting
 from ratingscope.session import in_few_parts
 
 
@@ -23,3 +23,21 @@ def test_sums_per_movie_are_taken_in_few_parts(spark):
     found = bias_model.movie_stats(ratings, 3.0)
     assert f"Coalesce {2 * cores}" in found._jdf.queryExecution().executedPlan().toString()
     assert sum(r["n_i"] for r in found.collect()) == 5000
+
+
+def test_genre_effects_sum_ratings_per_movie_before_the_catalogue_is_joined(spark):
+    ratings = spark.createDataFrame([(u, m, 1.0 + (u * m) % 4) for u in range(1, 9) for m in range(1, 6)], "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(1, "Drama"), (2, "Comedy"), (3, "Drama"), (4, None)], "movie_id long, genres string")
+    model = bias_model.fit(ratings, 2.0)
+    effects = residual_effects.genre_effects(ratings, movies, model, 2.0)
+    off = {}
+    for r in bias_model.predict(model, ratings).join(movies, "movie_id").filter("genres IS NOT NULL").collect():
+        off.setdefault(r["genres"], []).append(r["rating"] - r["pred"])
+    found = {r["genres"]: (r["n"], round(r["b_g"], 9)) for r in effects.collect()}
+    assert found == {g: (len(x), round(sum(x) / (len(x) + 2.0), 9)) for g, x in off.items()}
+    scored = residual_effects.predict_with_genre(model, effects, movies, ratings).collect()
+    genre = {1: "Drama", 2: "Comedy", 3: "Drama"}
+    assert len(scored) == 40
+    assert all(abs(r["pred_genre"] - r["pred"] - found.get(genre.get(r["movie_id"]), (0, 0.0))[1]) < 1e-8 for r in scored)
+    plan = effects._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("[movie_id#")    # the sum per movie lies below the join
