@@ -131,6 +131,13 @@ def test_ratings_stay_where_they_lie_when_users_are_looked_up(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_the_split_for_tuning_is_grouped_by_user_where_it_lies(spark, small_dir):
+    """The factor fit lists each user's ratings; neither these nor their times are sent anywhere for it."""
+    for part in jobs.inner_split_tables(jobs._ws(spark, small_dir)):
+        assert part.columns == ["user_id", "movie_id", "rating"]
+        assert "Exchange" not in plan_of(part.groupBy("user_id").agg(F.collect_list("movie_id")))
+
+
 def test_title_days_are_counted_only_once_they_are_dealt(spark, small_dir):
     ratings, movies = read_table(spark, small_dir, "ratings"), read_table(spark, small_dir, "movies")
     assert aggregates_where_rows_are_read(plan_of(catalogue.top_title_days(ratings, movies))) == 0
